@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) stating what the queries return.
+
+Each entry is a complete query over the raw feeds registered as views under
+their own names. The tests compare the Spark jobs with these. Percentages and
+means are computed in whole units with integer division, so the SQL rounds
+exactly as the jobs do.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
