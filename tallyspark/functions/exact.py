@@ -23,17 +23,19 @@ def _whole(c: Column) -> Column:
     return c.cast(WHOLE)
 
 
-def rounded_quotient(num: Column, den: Column, scale: int, result_type: str) -> Column:
+def rounded_quotient(num: Column, den: Column, scale: int, result_type: str, whole: str = WHOLE) -> Column:
     """``round(num / den, scale)``, half away from zero, computed exactly.
 
     ``num`` and ``den`` must hold whole numbers. The result is NULL when
-    either input is NULL or ``den`` is 0.
+    either input is NULL or ``den`` is 0. ``whole`` is the integer type used
+    for the arithmetic: ``decimal(38,0)`` by default, or ``bigint`` (much
+    faster) when the caller knows ``|num| * 2 * 10**scale`` fits in 63 bits.
     """
-    n, d = _whole(num), _whole(den)
+    n, d = num.cast(whole), den.cast(whole)
     twice_den = F.abs(d) * F.lit(2)
     units = F.call_function("div", F.abs(n) * F.lit(2 * 10**scale) + F.abs(d), twice_den)
     signed = F.when((n < 0) == (d < 0), units).otherwise(-units)
-    value = (_whole(signed) / F.lit(10**scale)).cast(result_type)
+    value = (signed.cast("decimal(38,0)") / F.lit(10**scale)).cast(result_type)
     return F.when(d != 0, value)
 
 
@@ -42,14 +44,20 @@ def cents(amount: Column) -> Column:
     return _whole(amount * F.lit(100))
 
 
-def pct_change(actual: Column, projected: Column, scale_in: int = 2) -> Column:
+def pct_change(actual: Column, projected: Column, scale_in: int = 2, row_level: bool = False) -> Column:
     """``(actual - projected) * 100 / projected`` rounded once to 2 places.
 
     Both inputs share ``scale_in`` fraction digits (2 for money, 0 for counts).
     The sign follows the signed projection; a zero projection gives NULL.
-    Result type ``decimal(18,2)``.
+    Result type ``decimal(18,2)``. ``row_level`` selects 64-bit arithmetic
+    for single ``decimal(10,2)`` amounts or ``int`` counts; totals use the
+    default 38-digit arithmetic.
     """
     factor = F.lit(10**scale_in)
+    if row_level:
+        # decimal(10,2) money or int counts: |a - p| * 100 * 200 stays far below 2**63
+        a, p = (actual * factor).cast("bigint"), (projected * factor).cast("bigint")
+        return rounded_quotient((a - p) * F.lit(100), p, 2, "decimal(18,2)", whole="bigint")
     a = _whole(actual * factor)
     p = _whole(projected * factor)
     return rounded_quotient((a - p) * F.lit(100), p, 2, "decimal(18,2)")

@@ -45,10 +45,10 @@ def reconcile(flash: DataFrame, actuals: DataFrame, locations: DataFrame,
     return matched.select(
         "date", "location_id", "location_name", pr, ar,
         (ar - pr).alias("revenue_variance"),
-        pct_change(ar, pr).alias("revenue_variance_pct"),
+        pct_change(ar, pr, row_level=True).alias("revenue_variance_pct"),
         pa, aa,
         (aa - pa).alias("attendance_variance"),
-        pct_change(aa, pa, scale_in=0).alias("attendance_variance_pct"),
+        pct_change(aa, pa, scale_in=0, row_level=True).alias("attendance_variance_pct"),
         *location_columns,
     )
 
