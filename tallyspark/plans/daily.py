@@ -59,12 +59,12 @@ def run_day(spark: SparkSession, raw_root: str, store_root: str, run_date, gate:
         raise ValueError("no locations are stored: load locations before running a day")
     kept_ids = locations.select(F.col("id").alias("location_id")).distinct()
 
-    staged = {}
+    staged, staged_counts = {}, {}
     incoming_flash = None
     for table in FACT_TABLES:
         rev, att = FACT_MEASURES[table]
         incoming = first_valid_arrivals(raw.table(table).where(F.col("date") == day), table, kept_ids)
-        stored_keys = store.read(table).where(F.col("date") == day).select(*FACT_KEY)
+        stored_keys = store.read_day(table, d).select(*FACT_KEY)
         new = incoming.join(stored_keys, list(FACT_KEY), "left_anti").withColumn("rolled", F.lit(False))
         if table == "daily_flash":
             incoming_flash = incoming.select("location_id")
@@ -78,23 +78,26 @@ def run_day(spark: SparkSession, raw_root: str, store_root: str, run_date, gate:
             new = new.unionByName(rolled)
         path = f"runs/{run_id}/{table}"
         store.replace(new, path, by_date=False)
-        staged[table] = store.read(path, schema=None)
-        store.append(staged[table].drop("rolled"), table)
+        staged[table] = store.read(path, schema=new.schema)
+        counts = staged[table].agg(F.count_if(~F.col("rolled")).alias("incoming"),
+                                   F.count_if(F.col("rolled")).alias("rolled")).first()
+        staged_counts[table] = counts
+        store.append_day(staged[table].drop("rolled"), table, counts["incoming"] + counts["rolled"])
 
-    flash_counts = staged["daily_flash"].agg(F.count_if(~F.col("rolled")).alias("f"),
-                                             F.count_if(F.col("rolled")).alias("r")).first()
-    actuals_appended = staged["daily_actuals"].count()
+    flash_counts = {"f": staged_counts["daily_flash"]["incoming"], "r": staged_counts["daily_flash"]["rolled"]}
+    actuals_appended = staged_counts["daily_actuals"]["incoming"]
 
-    flash_day = store.read("daily_flash").where(F.col("date") == day)
-    actuals_day = store.read("daily_actuals").where(F.col("date") == day)
+    flash_day = store.read_day("daily_flash", d)
+    actuals_day = store.read_day("daily_actuals", d)
     status = validate_days(flash_day, actuals_day, locations, date_frame(spark, [d])).first()
     anomalies = flagged_anomalies(daily_variance(flash_day, actuals_day, locations), ordered=False)
-    day_anomalies = reports.anomalies_for_date(anomalies, d)
+    day_anomalies = reports.anomalies_for_date(anomalies, d).persist()
+    n_anomalies = day_anomalies.count()
     digest = reports.anomaly_digest(day_anomalies, d).withColumn("date", day)
     store.append(digest.select("date", "line_no", "line"), DIGESTS, by_date=False)
+    day_anomalies.unpersist()
 
-    summary_row = (d, flash_counts["f"], actuals_appended, flash_counts["r"], status["status"],
-                   day_anomalies.count())
+    summary_row = (d, flash_counts["f"], actuals_appended, flash_counts["r"], status["status"], n_anomalies)
     summary = spark.createDataFrame([summary_row], SUMMARY_SCHEMA)
     log = summary.select("*", F.lit(run_id).alias("run_id"),
                          F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).alias("finished_at"))
