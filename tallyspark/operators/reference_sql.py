@@ -467,3 +467,219 @@ SELECT s.scenario_id, f.date, f.location_id,
          * (1 + CAST(CAST(s.attendance_deviation AS VARCHAR) AS DECIMAL(20,18)))) AS INTEGER)) END
          AS actual_attendance
 FROM {KEPT_FLASH} f, scenarios s"""
+
+# --- reports as text ---------------------------------------------------------------
+
+ANOMALY_DIGEST_SQL = VARIANCE_CTE + """
+, d AS (SELECT location_name, revenue_variance_pct, anomaly_type FROM fa WHERE date = DATE '2026-06-28'),
+n AS (SELECT count(*) AS n FROM d)
+SELECT 0 AS line_no, CASE WHEN n = 0 THEN 'No anomalies flagged for 2026-06-28.'
+                          ELSE CAST(n AS VARCHAR) || ' anomaly(ies) flagged for 2026-06-28:' END AS line FROM n
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY line) AS INTEGER), line FROM (
+  SELECT '  - ' || coalesce(location_name, 'None') || ': ' || CAST(revenue_variance_pct AS VARCHAR) || '% ('
+         || anomaly_type || ')' AS line FROM d)"""
+
+KPI_DISPLAY_LABELS_SQL = VARIANCE_CTE + f"""
+, k AS (SELECT CAST(coalesce(sum(actual_revenue), 0) AS DECIMAL(20,2)) AS ta,
+               CAST(coalesce(sum(projected_revenue), 0) AS DECIMAL(20,2)) AS tp,
+               {_mean_of('revenue_variance_pct')} AS m,
+               count(*) FILTER (WHERE abs(revenue_variance_pct) >= 15) AS n
+        FROM dv)
+SELECT '$' || format('{{:,}}', CAST(round_even(ta, 0) AS HUGEINT)) AS total_actual_label,
+       '$' || format('{{:,}}', CAST(round_even(tp, 0) AS HUGEINT)) AS total_projected_label,
+       coalesce(CAST(CAST(round_even(m, 1) AS DECIMAL(22,1)) AS VARCHAR), 'nan') || '%' AS avg_variance_label,
+       CAST(n AS VARCHAR) AS anomaly_days_label
+FROM k"""
+
+VALIDATION_MESSAGES_SQL = f"""
+WITH vd AS ({VALIDATE_DAYS_SQL})
+SELECT date, status,
+       CASE status
+         WHEN 'row_count_mismatch' THEN 'Row count mismatch for ' || strftime(date, '%Y-%m-%d') || ': expected '
+              || location_count || ' locations, got ' || flash_count || ' flash rows and ' || actuals_count
+              || ' actuals rows.'
+         WHEN 'invalid_revenue' THEN 'Found ' || invalid_count || ' invalid (null/negative) actual_revenue rows for '
+              || strftime(date, '%Y-%m-%d') || '.'
+         ELSE 'Validation passed for ' || strftime(date, '%Y-%m-%d') || ': ' || flash_count || ' flash rows, '
+              || actuals_count || ' actuals rows, all valid.' END AS message
+FROM vd"""
+
+# --- projections ---------------------------------------------------------------------
+
+_FACTOR = "CAST(CAST({} AS VARCHAR) AS DECIMAL(20,18))"
+
+
+def _latest_before(day: str) -> str:
+    return f"""
+lf AS (SELECT l.id AS location_id,
+              CASE WHEN k.date IS NULL THEN CAST(2500.00 AS DECIMAL(10,2)) ELSE k.projected_revenue END AS r,
+              CASE WHEN k.date IS NULL THEN 150 ELSE k.projected_attendance END AS a
+       FROM locations l LEFT JOIN (
+         SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY date DESC) AS n
+                        FROM {KEPT_FLASH} WHERE date < DATE '{day}') WHERE n = 1) k ON k.location_id = l.id)"""
+
+
+ROLL_FORWARD_PROJECTION_SQL = f"""
+WITH {_latest_before('2026-06-29')}
+SELECT DATE '2026-06-29' AS date, lf.location_id,
+       CAST(round(lf.r * {_FACTOR.format('d.revenue_factor')}, 2) AS DECIMAL(10,2)) AS projected_revenue,
+       CAST(trunc(CAST(lf.a AS DECIMAL(12,0)) * {_FACTOR.format('d.attendance_factor')}) AS INTEGER)
+         AS projected_attendance
+FROM lf JOIN plan_drivers d ON d.location_id = lf.location_id"""
+
+ROLL_FORWARD_HORIZON_SQL = f"""
+WITH RECURSIVE {_latest_before('2026-06-29')},
+b AS (SELECT lf.location_id, lf.r, lf.a, {_FACTOR.format('d.revenue_factor')} AS rf,
+             {_FACTOR.format('d.attendance_factor')} AS af
+      FROM lf JOIN plan_drivers d ON d.location_id = lf.location_id),
+h(location_id, step, r, a, rf, af) AS (
+  SELECT location_id, 0, r, a, rf, af FROM b
+  UNION ALL
+  SELECT location_id, step + 1, CAST(round(r * rf, 2) AS DECIMAL(10,2)),
+         CAST(trunc(CAST(a AS DECIMAL(12,0)) * af) AS INTEGER), rf, af
+  FROM h WHERE step < 14)
+SELECT location_id, CAST(step AS INTEGER) AS step, CAST(DATE '2026-06-29' + (step - 1) AS DATE) AS date,
+       r AS projected_revenue, a AS projected_attendance
+FROM h WHERE step >= 1"""
+
+TREND_PROJECTION_SQL = """
+WITH p AS (SELECT location_id, base_revenue, base_attendance,
+                  CAST(CAST(CAST(drift AS VARCHAR) AS DECIMAL(38,18)) * 1000000000000000000 AS HUGEINT) AS de18
+           FROM plan_drivers WHERE drift IS NOT NULL),
+k AS (SELECT p.*, CAST(unnest(range(0, 120)) AS HUGEINT) AS k FROM p),
+q AS (SELECT location_id, k, CAST(base_revenue * 100 AS HUGEINT) * (120 * CAST(1000000000000000000 AS HUGEINT) + k * de18)
+             AS num, base_attendance, 120 * CAST(1000000000000000000 AS HUGEINT) AS den, de18 FROM k)
+SELECT location_id, CAST(DATE '2026-03-01' + CAST(k AS INTEGER) AS DATE) AS date,
+       CAST(sign(num) * ((abs(num) * 2 + den) // (2 * den)) * 0.01 AS DECIMAL(10,2)) AS projected_revenue,
+       CAST(CAST(base_attendance AS HUGEINT) * (den + k * de18) // den AS INTEGER) AS projected_attendance
+FROM q"""
+
+SCENARIO_OUTCOMES_SQL = f"""
+WITH o AS (
+  SELECT s.scenario_id, f.projected_revenue,
+         CAST(round(f.projected_revenue * (1 + {_FACTOR.format('s.revenue_deviation')}), 2) AS DECIMAL(10,2)) AS r,
+         CASE WHEN f.projected_attendance IS NOT NULL THEN greatest(0, CAST(trunc(
+           CAST(f.projected_attendance AS DECIMAL(12,0)) * (1 + {_FACTOR.format('s.attendance_deviation')}))
+           AS INTEGER)) END AS a
+  FROM {KEPT_FLASH} f JOIN locations l ON l.id = f.location_id, scenarios s),
+p AS (SELECT *, {_pct('CAST(r * 100 AS BIGINT)', 'CAST(projected_revenue * 100 AS BIGINT)')} AS pct FROM o)
+SELECT s.scenario_id, s.name,
+       CAST(coalesce(sum(p.projected_revenue), 0) AS DECIMAL(20,2)) AS total_projected_revenue,
+       CAST(coalesce(sum(p.r), 0) AS DECIMAL(20,2)) AS total_outcome_revenue,
+       CAST(coalesce(sum(p.a), 0) AS BIGINT) AS total_outcome_attendance,
+       count(p.pct) FILTER (WHERE abs(p.pct) >= 15) AS flagged_days
+FROM scenarios s LEFT JOIN p ON p.scenario_id = s.scenario_id GROUP BY s.scenario_id, s.name"""
+
+ATTENDANCE_PER_ACTIVE_MEMBER_SQL = VARIANCE_CTE + """
+, m AS (SELECT DISTINCT id, location_id, join_date FROM members WHERE status = 'active' AND join_date IS NOT NULL),
+c AS (SELECT dv.date, dv.location_id, dv.actual_attendance, count(DISTINCT m.id) AS active_members
+      FROM dv LEFT JOIN m ON m.location_id = dv.location_id AND m.join_date <= dv.date
+      GROUP BY dv.date, dv.location_id, dv.actual_attendance)
+SELECT date, location_id, actual_attendance, active_members,
+       CASE WHEN active_members > 0 THEN CAST(actual_attendance AS DOUBLE) / active_members END AS visits_per_member
+FROM c"""
+
+# --- loads -------------------------------------------------------------------------------
+
+KEPT_LOCATIONS = """(SELECT * FROM locations WHERE id IS NOT NULL AND name IS NOT NULL AND city IS NOT NULL
+                     AND length(name) <= 100 AND length(city) <= 100)"""
+
+
+def _decided(table: str, rev: str, att: str, where: str = "TRUE") -> str:
+    return f"""(SELECT '{table}' AS table_name, date, location_id, {rev} AS revenue, {att} AS attendance, loaded_at,
+         CASE WHEN date IS NULL OR location_id IS NULL OR {rev} IS NULL OR {att} IS NULL THEN 'null_value'
+              WHEN location_id NOT IN (SELECT id FROM {KEPT_LOCATIONS}) THEN 'unknown_location'
+              WHEN row_number() OVER (PARTITION BY date, location_id,
+                     (date IS NULL OR location_id IS NULL OR {rev} IS NULL OR {att} IS NULL
+                      OR location_id NOT IN (SELECT id FROM {KEPT_LOCATIONS}))
+                   ORDER BY loaded_at, {rev}, {att}) > 1 THEN 'superseded' END AS reason
+       FROM {table} WHERE {where})"""
+
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT * FROM {_decided('daily_flash', 'projected_revenue', 'projected_attendance')} WHERE reason IS NOT NULL
+UNION ALL
+SELECT * FROM {_decided('daily_actuals', 'actual_revenue', 'actual_attendance')} WHERE reason IS NOT NULL"""
+
+HISTORY_BULK_LOAD_SQL = f"""
+WITH kl AS {KEPT_LOCATIONS},
+km AS (SELECT DISTINCT * FROM members WHERE id IS NOT NULL AND location_id IS NOT NULL AND join_date IS NOT NULL
+       AND status IS NOT NULL AND length(status) <= 20 AND location_id IN (SELECT id FROM kl))
+SELECT 'locations' AS table_name, (SELECT count(*) FROM locations) AS rows_read, (SELECT count(*) FROM kl) AS rows_written
+UNION ALL SELECT 'members', (SELECT count(*) FROM members), (SELECT count(*) FROM km)
+UNION ALL SELECT 'daily_flash', (SELECT count(*) FROM daily_flash),
+  (SELECT count(*) FROM {_decided('daily_flash', 'projected_revenue', 'projected_attendance')} WHERE reason IS NULL)
+UNION ALL SELECT 'daily_actuals', (SELECT count(*) FROM daily_actuals),
+  (SELECT count(*) FROM {_decided('daily_actuals', 'actual_revenue', 'actual_attendance')} WHERE reason IS NULL)"""
+
+_WINDOW_START = "TIMESTAMPTZ '2026-06-01 00:00:00+00'"
+_WINDOW_END = "TIMESTAMPTZ '2026-07-01 00:00:00+00'"
+
+
+def _window_ingest(table: str, rev: str, att: str) -> str:
+    stored = _decided(table, rev, att, f"loaded_at < {_WINDOW_START}")
+    incoming = _decided(table, rev, att, f"loaded_at >= {_WINDOW_START} AND loaded_at < {_WINDOW_END}")
+    return f"""SELECT i.table_name, i.date, i.location_id, i.revenue, i.attendance, i.loaded_at
+FROM {incoming} i WHERE i.reason IS NULL AND NOT EXISTS (
+  SELECT 1 FROM {stored} s WHERE s.reason IS NULL AND s.date = i.date AND s.location_id = i.location_id)"""
+
+
+DAILY_FACT_INGEST_SQL = (_window_ingest("daily_flash", "projected_revenue", "projected_attendance")
+                         + "\nUNION ALL\n" + _window_ingest("daily_actuals", "actual_revenue", "actual_attendance"))
+
+DASHBOARD_REFRESH_SQL = VARIANCE_CTE + """
+SELECT 'daily_variance' AS dataset, (SELECT count(*) FROM dv) AS row_count
+UNION ALL SELECT 'anomaly_table', (SELECT count(*) FROM fa)
+UNION ALL SELECT 'location_options', (SELECT count(DISTINCT location_name) FROM dv)
+UNION ALL SELECT 'summary_kpis', 1
+UNION ALL SELECT 'revenue_trend', (SELECT 2 * count(*) FROM dv)
+UNION ALL SELECT 'avg_variance_by_location', (SELECT count(DISTINCT location_name) FROM dv)"""
+
+VARIANCE_INCREMENTAL_MERGE_SQL = DAILY_VARIANCE_SQL
+
+# --- streams (final state once every row has arrived) ---------------------------------------
+
+STREAMING_FACT_INGEST_SQL = f"""
+SELECT 'daily_flash' AS table_name, date, location_id, projected_revenue AS revenue,
+       projected_attendance AS attendance, loaded_at FROM {KEPT_FLASH}
+UNION ALL
+SELECT 'daily_actuals', date, location_id, actual_revenue, actual_attendance, loaded_at FROM {KEPT_ACTUALS}"""
+
+STREAMING_ANOMALY_ALERTS_SQL = VARIANCE_CTE + """
+SELECT date, location_id, location_name, revenue_variance_pct, anomaly_type FROM fa"""
+
+STREAMING_DAILY_VALIDATION_SQL = f"""
+WITH vd AS ({VALIDATE_DAYS_SQL.replace(
+    "CAST(unnest(generate_series(DATE '2026-03-01', DATE '2026-06-29', INTERVAL 1 DAY)) AS DATE) AS date",
+    "DISTINCT date FROM (SELECT date FROM daily_flash UNION SELECT date FROM daily_actuals)")})
+SELECT * FROM vd"""
+
+DAILY_RUN_SQL = f"""
+WITH kl AS {KEPT_LOCATIONS},
+sf AS (SELECT * FROM {_decided('daily_flash', 'projected_revenue', 'projected_attendance')} WHERE reason IS NULL),
+sa AS (SELECT * FROM {_decided('daily_actuals', 'actual_revenue', 'actual_attendance')} WHERE reason IS NULL),
+inf AS (SELECT location_id, revenue, attendance FROM sf WHERE date = DATE '2026-06-28'),
+ina AS (SELECT location_id, revenue, attendance FROM sa WHERE date = DATE '2026-06-28'),
+lf AS (SELECT kl.id AS location_id,
+              CASE WHEN k.date IS NULL THEN CAST(2500.00 AS DECIMAL(10,2)) ELSE k.revenue END AS r,
+              CASE WHEN k.date IS NULL THEN 150 ELSE k.attendance END AS a
+       FROM kl LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY date DESC) AS n
+                                         FROM sf WHERE date < DATE '2026-06-28') WHERE n = 1) k ON k.location_id = kl.id),
+rolled AS (SELECT lf.location_id,
+                  CAST(round(lf.r * {_FACTOR.format('d.revenue_factor')}, 2) AS DECIMAL(10,2)) AS revenue,
+                  CAST(trunc(CAST(lf.a AS DECIMAL(12,0)) * {_FACTOR.format('d.attendance_factor')}) AS INTEGER) AS attendance
+           FROM lf JOIN plan_drivers d ON d.location_id = lf.location_id
+           WHERE lf.location_id NOT IN (SELECT location_id FROM inf)),
+dayf AS (SELECT * FROM inf UNION ALL SELECT * FROM rolled),
+pairs AS (SELECT {_pct('CAST(a.revenue * 100 AS BIGINT)', 'CAST(f.revenue * 100 AS BIGINT)')} AS pct
+          FROM dayf f JOIN ina a USING (location_id) JOIN kl ON kl.id = f.location_id),
+c AS (SELECT (SELECT count(*) FROM kl) AS lc, (SELECT count(DISTINCT location_id) FROM dayf) AS fc,
+             (SELECT count(DISTINCT location_id) FROM ina) AS ac,
+             (SELECT count(*) FROM ina WHERE revenue < 0) AS bad)
+SELECT DATE '2026-06-28' AS date, (SELECT count(*) FROM inf) AS flash_appended,
+       (SELECT count(*) FROM ina) AS actuals_appended, (SELECT count(*) FROM rolled) AS rolled_projections,
+       CASE WHEN fc <> lc OR ac <> lc THEN 'row_count_mismatch' WHEN bad > 0 THEN 'invalid_revenue' ELSE 'ok' END
+         AS status,
+       (SELECT count(*) FROM pairs WHERE abs(pct) >= 15) AS anomalies
+FROM c"""

@@ -66,6 +66,20 @@ CASES = {
     "fact_duplication_summary": ref.FACT_DUPLICATION_SUMMARY_SQL,
     "conform_schema": ref.CONFORM_SCHEMA_SQL,
     "apply_deviation": ref.APPLY_DEVIATION_SQL,
+    "anomaly_digest": ref.ANOMALY_DIGEST_SQL,
+    "kpi_display_labels": ref.KPI_DISPLAY_LABELS_SQL,
+    "validation_messages": ref.VALIDATION_MESSAGES_SQL,
+    "roll_forward_projection": ref.ROLL_FORWARD_PROJECTION_SQL,
+    "roll_forward_horizon": ref.ROLL_FORWARD_HORIZON_SQL,
+    "trend_projection": ref.TREND_PROJECTION_SQL,
+    "scenario_outcomes": ref.SCENARIO_OUTCOMES_SQL,
+    "attendance_per_active_member": ref.ATTENDANCE_PER_ACTIVE_MEMBER_SQL,
+    "quarantine_bad_rows": ref.QUARANTINE_BAD_ROWS_SQL,
+    "history_bulk_load": ref.HISTORY_BULK_LOAD_SQL,
+    "daily_fact_ingest": ref.DAILY_FACT_INGEST_SQL,
+    "dashboard_refresh": ref.DASHBOARD_REFRESH_SQL,
+    "variance_incremental_merge": ref.VARIANCE_INCREMENTAL_MERGE_SQL,
+    "daily_run": ref.DAILY_RUN_SQL,
 }
 
 
