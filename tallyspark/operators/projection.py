@@ -171,3 +171,44 @@ def scenario_outcomes(flash: DataFrame, scenarios: DataFrame, locations: DataFra
                     F.coalesce("r", F.lit(0)).cast("decimal(20,2)").alias("total_outcome_revenue"),
                     F.coalesce("a", F.lit(0)).cast("bigint").alias("total_outcome_attendance"),
                     F.coalesce("flagged_days", F.lit(0)).alias("flagged_days")))
+
+
+def roll_forward_chain(base: DataFrame, present: DataFrame, drivers: DataFrame, start_date, end_date) -> DataFrame:
+    """Rolled projections for every club-day of ``[start_date, end_date]`` that has none.
+
+    ``base`` holds each club's newest projection before ``start_date``
+    (``location_id, projected_revenue, projected_attendance``, as from
+    :func:`latest_flash`); ``present`` holds the projections that exist inside
+    the range. Walking the days in order, a day with a projection resets the
+    chain to it, and a day without one gets the previous day's value times the
+    club's factors (revenue rounded to cents, attendance truncated), which
+    later days then build on. Only clubs with a plan-driver row are rolled.
+
+    Each club's days are gathered into one array (bounded by the range
+    length) and walked inside one JVM ``aggregate`` expression.
+    """
+    rf, af = shortest_decimal(F.col("revenue_factor")), shortest_decimal(F.col("attendance_factor"))
+    clubs = base.join(drivers.select("location_id", "revenue_factor", "attendance_factor"), "location_id")
+    grid = clubs.select("location_id", F.col("projected_revenue").alias("r0"), F.col("projected_attendance").alias("a0"),
+                        rf.alias("rf"), af.alias("af"),
+                        F.explode(F.sequence(as_date(start_date), as_date(end_date))).alias("date"))
+    have = present.select("date", "location_id", F.col("projected_revenue").alias("pr"),
+                          F.col("projected_attendance").alias("pa"), F.lit(True).alias("has"))
+    cells = grid.join(have, ["date", "location_id"], "left")
+    per_club = (cells.groupBy("location_id", "r0", "a0", "rf", "af")
+                .agg(F.array_sort(F.collect_list(F.struct(
+                    "date", F.coalesce("has", F.lit(False)).alias("has"), "pr", "pa"))).alias("days")))
+    out_type = "array<struct<date:date,r:decimal(10,2),a:int>>"
+    start = F.struct(F.col("r0").alias("r"), F.col("a0").alias("a"), F.array().cast(out_type).alias("out"))
+
+    def step(acc, x):
+        nr = times_factor_round(acc["r"], F.col("rf"))
+        na = times_factor_trunc(acc["a"], F.col("af"))
+        rolled = F.struct(x["date"].alias("date"), nr.alias("r"), na.alias("a"))
+        return F.when(x["has"], F.struct(x["pr"].alias("r"), x["pa"].alias("a"), acc["out"].alias("out"))) \
+            .otherwise(F.struct(nr.alias("r"), na.alias("a"), F.concat(acc["out"], F.array(rolled)).alias("out")))
+
+    walked = per_club.select("location_id", F.aggregate("days", start, step)["out"].alias("out"))
+    return (walked.select("location_id", F.explode("out").alias("o"))
+            .select(F.col("o.date").alias("date"), "location_id",
+                    F.col("o.r").alias("projected_revenue"), F.col("o.a").alias("projected_attendance")))

@@ -683,3 +683,44 @@ SELECT DATE '2026-06-28' AS date, (SELECT count(*) FROM inf) AS flash_appended,
          AS status,
        (SELECT count(*) FROM pairs WHERE abs(pct) >= 15) AS anomalies
 FROM c"""
+
+BACKFILL_DAYS_SQL = f"""
+WITH RECURSIVE kl AS {KEPT_LOCATIONS},
+sf AS (SELECT * FROM {_decided('daily_flash', 'projected_revenue', 'projected_attendance')} WHERE reason IS NULL),
+sa AS (SELECT * FROM {_decided('daily_actuals', 'actual_revenue', 'actual_attendance')} WHERE reason IS NULL),
+days AS (SELECT CAST(unnest(generate_series(DATE '2026-06-01', DATE '2026-06-28', INTERVAL 1 DAY)) AS DATE) AS date),
+inf AS (SELECT date, location_id, revenue, attendance FROM sf WHERE date BETWEEN DATE '2026-06-01' AND DATE '2026-06-28'),
+ina AS (SELECT date, location_id, revenue, attendance FROM sa WHERE date BETWEEN DATE '2026-06-01' AND DATE '2026-06-28'),
+lf AS (SELECT kl.id AS location_id,
+              CASE WHEN k.date IS NULL THEN CAST(2500.00 AS DECIMAL(10,2)) ELSE k.revenue END AS r,
+              CASE WHEN k.date IS NULL THEN 150 ELSE k.attendance END AS a
+       FROM kl LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY date DESC) AS n
+                                         FROM sf WHERE date < DATE '2026-06-01') WHERE n = 1) k ON k.location_id = kl.id),
+clubs AS (SELECT lf.location_id, lf.r, lf.a, {_FACTOR.format('d.revenue_factor')} AS rf,
+                 {_FACTOR.format('d.attendance_factor')} AS af
+          FROM lf JOIN plan_drivers d ON d.location_id = lf.location_id),
+chain(location_id, date, r, a, rf, af, rolled) AS (
+  SELECT location_id, DATE '2026-05-31', r, a, rf, af, false FROM clubs
+  UNION ALL
+  SELECT c.location_id, CAST(c.date + 1 AS DATE),
+         CASE WHEN i.location_id IS NOT NULL THEN i.revenue ELSE CAST(round(c.r * c.rf, 2) AS DECIMAL(10,2)) END,
+         CASE WHEN i.location_id IS NOT NULL THEN i.attendance
+              ELSE CAST(trunc(CAST(c.a AS DECIMAL(12,0)) * c.af) AS INTEGER) END,
+         c.rf, c.af, i.location_id IS NULL
+  FROM chain c LEFT JOIN inf i ON i.location_id = c.location_id AND i.date = c.date + 1
+  WHERE c.date < DATE '2026-06-28'),
+rolled AS (SELECT date, location_id, r AS revenue, a AS attendance FROM chain WHERE rolled),
+dayf AS (SELECT * FROM inf UNION ALL SELECT * FROM rolled),
+pairs AS (SELECT f.date, {_pct('CAST(a.revenue * 100 AS BIGINT)', 'CAST(f.revenue * 100 AS BIGINT)')} AS pct
+          FROM dayf f JOIN ina a USING (date, location_id) JOIN kl ON kl.id = f.location_id)
+SELECT days.date,
+       (SELECT count(*) FROM inf WHERE inf.date = days.date) AS flash_appended,
+       (SELECT count(*) FROM ina WHERE ina.date = days.date) AS actuals_appended,
+       (SELECT count(*) FROM rolled WHERE rolled.date = days.date) AS rolled_projections,
+       CASE WHEN (SELECT count(DISTINCT location_id) FROM dayf WHERE dayf.date = days.date) <> (SELECT count(*) FROM kl)
+              OR (SELECT count(DISTINCT location_id) FROM ina WHERE ina.date = days.date) <> (SELECT count(*) FROM kl)
+            THEN 'row_count_mismatch'
+            WHEN (SELECT count(*) FROM ina WHERE ina.date = days.date AND revenue < 0) > 0 THEN 'invalid_revenue'
+            ELSE 'ok' END AS status,
+       (SELECT count(*) FROM pairs WHERE pairs.date = days.date AND abs(pct) >= 15) AS anomalies
+FROM days"""

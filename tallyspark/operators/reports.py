@@ -113,3 +113,31 @@ def avg_variance_by_location(variance: DataFrame) -> DataFrame:
             .groupBy("location_name")
             .agg(mean_of(F.col("revenue_variance_pct")).alias("avg_revenue_variance_pct"))
             .orderBy("location_name"))
+
+
+def anomaly_digest_by_date(anomalies: DataFrame, dates: list) -> DataFrame:
+    """:func:`anomaly_digest` for several business days at once: ``date, line_no, line``.
+
+    ``anomalies`` are flagged rows (with ``date``) of the given dates. Lines
+    are numbered 1..n within each date: one global consecutive numbering in
+    ``(date, line)`` order, minus each date's first number.
+    """
+    spark = anomalies.sparkSession
+    lines = anomalies.select(
+        "date",
+        F.concat(F.lit("  - "), F.coalesce(F.col("location_name"), F.lit("None")), F.lit(": "),
+                 F.col("revenue_variance_pct").cast("string"), F.lit("% ("),
+                 F.col("anomaly_type"), F.lit(")")).alias("line"))
+    numbered = consecutive_ids(lines, ["date", "line"], start=0, id_col="_id")
+    firsts = numbered.groupBy("date").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("n"))
+    body = (numbered.join(F.broadcast(firsts), "date")
+            .select("date", (F.col("_id") - F.col("_first") + 1).cast("int").alias("line_no"), "line"))
+    days = spark.createDataFrame([(d,) for d in dates], "date date")
+    d = F.date_format("date", "yyyy-MM-dd")
+    header = (days.join(F.broadcast(firsts), "date", "left")
+              .select("date", F.lit(0).alias("line_no"),
+                      F.when(F.coalesce(F.col("n"), F.lit(0)) == 0,
+                             F.concat(F.lit("No anomalies flagged for "), d, F.lit(".")))
+                      .otherwise(F.concat(F.col("n").cast("string"), F.lit(" anomaly(ies) flagged for "), d,
+                                          F.lit(":"))).alias("line")))
+    return header.unionByName(body)

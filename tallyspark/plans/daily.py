@@ -1,21 +1,28 @@
 """The daily job and its backfill.
 
-One business day, end to end, over a :class:`TableStore`:
+Business days are run over a :class:`TableStore`, one day or a run of
+consecutive days at a time:
 
 1. refuse to run (before any write) when no locations are stored;
-2. take the day's incoming rows of both feeds that pass the table rules, the
-   first delivery per key, skipping keys already stored (first write wins);
-3. give every stored club without an incoming projection one rolled forward
-   from its newest stored projection and its roll-forward factors;
+2. take the incoming rows of both feeds dated in the run that pass the table
+   rules, the first delivery per key, skipping keys already stored (first
+   write wins);
+3. give every stored club without a projection on a day one rolled forward
+   from its newest projection before that day (stored, incoming or rolled
+   earlier in the run) and its roll-forward factors;
 4. stage the new rows in this run's folder, then append them to the stored
-   fact tables (a retry of the day appends nothing twice);
-5. re-read the stored tables and validate the day;
-6. record the run summary in ``run_log`` and the anomaly report in ``digests``;
-7. raise :class:`DayValidationError` when the day is not valid (the appended
-   rows stay stored, as the load has already committed).
-
-Every step is a Spark job over the day's partitions; the number of jobs does
-not grow with the number of clubs, and only one summary row reaches the driver.
+   fact tables (a retry appends nothing twice);
+5. re-read the stored tables and validate each day;
+6. record one summary row per day in ``run_log`` and the anomaly report in
+   ``digests``;
+7. for a single-day run, raise :class:`DayValidationError` when the day is not
+   valid (the appended rows stay stored, as the load has already committed).
+
+A run of days is one pass: the newest stored projection per club is looked up
+once, the roll-forward chain of every club is walked inside one expression,
+and validation, anomalies and digests cover all days together. The number of
+Spark jobs therefore depends neither on the number of clubs nor on the number
+of days in a run, and only one summary row per day reaches the driver.
 """
 
 from __future__ import annotations
@@ -38,72 +45,85 @@ RUN_LOG = "run_log"
 DIGESTS = "digests"
 SUMMARY_SCHEMA = ("date date, flash_appended bigint, actuals_appended bigint, rolled_projections bigint, "
                   "status string, anomalies bigint")
-RUN_LOG_SCHEMA = SUMMARY_SCHEMA + ", run_id string, finished_at timestamp"
+SUMMARY_COLUMNS = ["date", "flash_appended", "actuals_appended", "rolled_projections", "status", "anomalies"]
+
+# Days run together by a backfill: each run is one pass and one commit.
+BACKFILL_CHUNK_DAYS = 7
 
 
 def _day(value) -> date:
     return value if isinstance(value, date) else date.fromisoformat(str(value))
 
 
-def run_day(spark: SparkSession, raw_root: str, store_root: str, run_date, gate: bool = True,
-            run_id: str | None = None) -> DataFrame:
-    """Run one business day; returns its one-row summary (see the module docstring)."""
+def run_days(spark: SparkSession, raw_root: str, store_root: str, days: list,
+             run_id: str | None = None) -> DataFrame:
+    """Run consecutive business days in one pass; returns one summary row per day."""
     raw = Feeds(spark, raw_root)
     store = TableStore(spark, store_root)
     run_id = run_id or new_run_id()
-    d = _day(run_date)
-    day = as_date(d)
+    days = sorted(_day(d) for d in days)
+    lo, hi = days[0], days[-1]
+    in_run = (F.col("date") >= as_date(lo)) & (F.col("date") <= as_date(hi))
 
     locations = store.read("locations")
     if locations.isEmpty():
         raise ValueError("no locations are stored: load locations before running a day")
     kept_ids = locations.select(F.col("id").alias("location_id")).distinct()
 
-    staged, staged_counts = {}, {}
-    incoming_flash = None
+    staged = {}
     for table in FACT_TABLES:
         rev, att = FACT_MEASURES[table]
-        incoming = first_valid_arrivals(raw.table(table).where(F.col("date") == day), table, kept_ids)
-        stored_keys = store.read_day(table, d).select(*FACT_KEY)
-        new = incoming.join(stored_keys, list(FACT_KEY), "left_anti").withColumn("rolled", F.lit(False))
+        stored = store.read(table)
+        stored_run = stored.where(in_run)
+        incoming = first_valid_arrivals(raw.table(table).where(in_run), table, kept_ids)
+        new = (incoming.join(stored_run.select(*FACT_KEY), list(FACT_KEY), "left_anti")
+               .withColumn("rolled", F.lit(False)))
         if table == "daily_flash":
-            incoming_flash = incoming.select("location_id")
-            history = store.read(table).where(F.col("date") < day)
-            latest = projection.latest_flash(history, locations, kept=True)
-            rolled = (projection.roll_forward_projection(latest, raw.plan_drivers, d)
-                      .join(incoming_flash, "location_id", "left_anti")
-                      .join(stored_keys, list(FACT_KEY), "left_anti")
+            base = projection.latest_flash(stored.where(F.col("date") < as_date(lo)), locations, kept=True)
+            present = stored_run.select(*FACT_KEY, rev, att).unionByName(new.select(*FACT_KEY, rev, att))
+            rolled = (projection.roll_forward_chain(base, present, raw.plan_drivers, lo, hi)
                       .select(*FACT_KEY, rev, att, F.current_timestamp().alias("loaded_at"),
                               F.lit(True).alias("rolled")))
             new = new.unionByName(rolled)
         path = f"runs/{run_id}/{table}"
         store.replace(new, path, by_date=False)
         staged[table] = store.read(path, schema=new.schema)
-        counts = staged[table].agg(F.count_if(~F.col("rolled")).alias("incoming"),
-                                   F.count_if(F.col("rolled")).alias("rolled")).first()
-        staged_counts[table] = counts
-        store.append_day(staged[table].drop("rolled"), table, counts["incoming"] + counts["rolled"])
-
-    flash_counts = {"f": staged_counts["daily_flash"]["incoming"], "r": staged_counts["daily_flash"]["rolled"]}
-    actuals_appended = staged_counts["daily_actuals"]["incoming"]
-
-    flash_day = store.read_day("daily_flash", d)
-    actuals_day = store.read_day("daily_actuals", d)
-    status = validate_days(flash_day, actuals_day, locations, date_frame(spark, [d])).first()
-    anomalies = flagged_anomalies(daily_variance(flash_day, actuals_day, locations), ordered=False)
-    day_anomalies = reports.anomalies_for_date(anomalies, d).persist()
-    n_anomalies = day_anomalies.count()
-    digest = reports.anomaly_digest(day_anomalies, d).withColumn("date", day)
+        store.append(staged[table].drop("rolled"), table)
+
+    per_day = {d: {"f": 0, "a": 0, "r": 0} for d in days}
+    for table, key in (("daily_flash", "f"), ("daily_actuals", "a")):
+        for r in (staged[table].groupBy("date")
+                  .agg(F.count_if(~F.col("rolled")).alias("n"), F.count_if(F.col("rolled")).alias("r"))
+                  .collect()):
+            per_day[r["date"]][key] = r["n"]
+            if key == "f":
+                per_day[r["date"]]["r"] = r["r"]
+
+    flash_run = store.read("daily_flash").where(in_run)
+    actuals_run = store.read("daily_actuals").where(in_run)
+    statuses = {r["date"]: r["status"]
+                for r in validate_days(flash_run, actuals_run, locations, date_frame(spark, days)).collect()}
+    anomalies = flagged_anomalies(daily_variance(flash_run, actuals_run, locations), ordered=False)
+    digest = reports.anomaly_digest_by_date(anomalies, days)
     store.append(digest.select("date", "line_no", "line"), DIGESTS, by_date=False)
-    day_anomalies.unpersist()
-
-    summary_row = (d, flash_counts["f"], actuals_appended, flash_counts["r"], status["status"], n_anomalies)
-    summary = spark.createDataFrame([summary_row], SUMMARY_SCHEMA)
-    log = summary.select("*", F.lit(run_id).alias("run_id"),
-                         F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).alias("finished_at"))
-    store.append(log, RUN_LOG, by_date=False)
-    if gate and status["status"] != "ok":
-        raise DayValidationError(f"validation failed for {d.isoformat()} ({status['status']})", [status])
+    counts = {r["date"]: r["n"] for r in anomalies.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    rows = [(d, per_day[d]["f"], per_day[d]["a"], per_day[d]["r"], statuses[d], counts.get(d, 0)) for d in days]
+    summary = spark.createDataFrame(rows, SUMMARY_SCHEMA)
+    finished = datetime.now(timezone.utc).replace(tzinfo=None)
+    store.append(summary.select("*", F.lit(run_id).alias("run_id"), F.lit(finished).alias("finished_at")),
+                 RUN_LOG, by_date=False)
+    return summary
+
+
+def run_day(spark: SparkSession, raw_root: str, store_root: str, run_date, gate: bool = True,
+            run_id: str | None = None) -> DataFrame:
+    """Run one business day; returns its summary row; raises when the day is not valid and ``gate``."""
+    d = _day(run_date)
+    summary = run_days(spark, raw_root, store_root, [d], run_id)
+    status = summary.first()["status"]
+    if gate and status != "ok":
+        raise DayValidationError(f"validation failed for {d.isoformat()} ({status})", summary.collect())
     return summary
 
 
@@ -112,26 +132,34 @@ def run_log(store: TableStore) -> DataFrame:
     log = store.read(RUN_LOG, schema=None)
     newest = Window.partitionBy("date").orderBy(F.col("finished_at").desc())
     return (log.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
-            .select("date", "flash_appended", "actuals_appended", "rolled_projections", "status", "anomalies"))
+            .select(*SUMMARY_COLUMNS))
 
 
-def backfill_days(spark: SparkSession, raw_root: str, store_root: str, start_date, end_date) -> DataFrame:
-    """Run :func:`run_day` for each date of ``[start_date, end_date]`` in order, without gating.
+def backfill_days(spark: SparkSession, raw_root: str, store_root: str, start_date, end_date,
+                  chunk_days: int = BACKFILL_CHUNK_DAYS) -> DataFrame:
+    """Run the daily job for each date of ``[start_date, end_date]`` in order, without gating.
 
-    Rolled projections of later days build on rows (rolled ones included)
-    stored by earlier days. Each finished date is recorded in ``run_log``; a
-    restart skips recorded dates and resumes at the next one, so no date is
-    appended twice. Returns the summaries of the range.
+    Dates are processed in ascending runs of ``chunk_days`` consecutive days,
+    each one pass (:func:`run_days`); rolled projections of later days build on
+    rows stored or rolled for earlier days. Finished dates are recorded in
+    ``run_log``; a restart skips them and resumes at the next date, and since
+    every append skips stored keys, no date is appended twice. Returns the
+    summaries of the range.
     """
     store = TableStore(spark, store_root)
     days = date_range(str(start_date), str(end_date))
+    lo, hi = as_date(days[0]), as_date(days[-1])
     done = set()
     if store.exists(RUN_LOG):
-        lo, hi = as_date(days[0]), as_date(days[-1])
         done = {r["date"] for r in store.read(RUN_LOG, schema=None)
                 .where((F.col("date") >= lo) & (F.col("date") <= hi)).select("date").distinct().collect()}
-    for d in days:
-        if d not in done:
-            run_day(spark, raw_root, store_root, d, gate=False)
-    lo, hi = as_date(days[0]), as_date(days[-1])
+    pending = [d for d in days if d not in done]
+    chunk: list = []
+    for d in pending:
+        if chunk and ((d - chunk[-1]).days != 1 or len(chunk) >= chunk_days):
+            run_days(spark, raw_root, store_root, chunk)
+            chunk = []
+        chunk.append(d)
+    if chunk:
+        run_days(spark, raw_root, store_root, chunk)
     return run_log(store).where((F.col("date") >= lo) & (F.col("date") <= hi)).orderBy("date")

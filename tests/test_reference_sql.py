@@ -80,6 +80,7 @@ CASES = {
     "dashboard_refresh": ref.DASHBOARD_REFRESH_SQL,
     "variance_incremental_merge": ref.VARIANCE_INCREMENTAL_MERGE_SQL,
     "daily_run": ref.DAILY_RUN_SQL,
+    "backfill_days": ref.BACKFILL_DAYS_SQL,
 }
 
 
