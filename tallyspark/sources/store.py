@@ -56,21 +56,6 @@ class TableStore:
         df = reader.parquet(self.path(name))
         return df.select(*schema.fieldNames()) if schema is not None else df
 
-    def read_day(self, name: str, day) -> DataFrame:
-        """Read one ``date`` partition of a date-partitioned table (empty if it has none).
-
-        Only that partition's folder is listed, so the cost does not grow with
-        the length of the stored history.
-        """
-        schema = self.schema(name)
-        path = self.path(name)
-        try:
-            df = (self.spark.read.schema(schema).option("basePath", path)
-                  .parquet(f"{path}/date={day.isoformat()}"))
-            return df.select(*schema.fieldNames())
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
     def exists(self, name: str) -> bool:
         try:
             self.spark.read.parquet(self.path(name)).schema
@@ -95,15 +80,6 @@ class TableStore:
         """Append rows (new files only; existing files are never touched)."""
         self._writer(df, name, "append", by_date).parquet(self.path(name))
 
-    def append_day(self, df: DataFrame, name: str, rows: int, rows_per_file: int = 2_000_000) -> None:
-        """Append one day's rows (a known count) to a date-partitioned table.
-
-        The row count sizes the write: one file per ``rows_per_file`` rows, so
-        a day lands in few files without a sampling pass.
-        """
-        files = max(1, -(-rows // rows_per_file))
-        df.repartition(files).write.mode("append").partitionBy("date").parquet(self.path(name))
-
     def replace_partitions(self, df: DataFrame, name: str) -> None:
         """Replace only the ``date`` partitions present in ``df``."""
         (by_date_layout(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
