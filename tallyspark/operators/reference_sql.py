@@ -724,3 +724,12 @@ SELECT days.date,
             ELSE 'ok' END AS status,
        (SELECT count(*) FROM pairs WHERE pairs.date = days.date AND abs(pct) >= 15) AS anomalies
 FROM days"""
+
+ANOMALY_ALERT_LATENCY_SQL = VARIANCE_CTE + """
+, ff AS (SELECT date, location_id, min(loaded_at) AS t FROM daily_flash GROUP BY 1, 2),
+fa1 AS (SELECT date, location_id, min(loaded_at) AS t FROM daily_actuals GROUP BY 1, 2)
+SELECT fa.date, fa.location_id, fa.anomaly_type, ff.t AS flash_loaded_at, fa1.t AS actual_loaded_at,
+       greatest(ff.t, fa1.t) AS decided_at,
+       CAST(floor((epoch_us(greatest(ff.t, fa1.t)) - CAST(epoch(CAST(fa.date AS TIMESTAMP)) AS BIGINT) * 1000000)
+                  / 3600000000) AS BIGINT) AS hours_after_day_start
+FROM fa JOIN ff USING (date, location_id) JOIN fa1 USING (date, location_id)"""

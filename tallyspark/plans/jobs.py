@@ -410,3 +410,9 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 def variance_incremental_merge(spark: SparkSession, root: str, cutoff=MERGE_CUTOFF) -> DataFrame:
     from tallyspark.plans import refresh
     return refresh.variance_incremental_merge(spark, root, _fresh_store(spark, "variance_merge"), cutoff)
+
+
+def anomaly_alert_latency(spark: SparkSession, root: str) -> DataFrame:
+    fd = Feeds(spark, root)
+    anomalies = variance.flagged_anomalies(_variance(spark, root), ordered=False)
+    return quality.anomaly_alert_latency(anomalies, fd.daily_flash, fd.daily_actuals)

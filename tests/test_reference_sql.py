@@ -81,6 +81,7 @@ CASES = {
     "variance_incremental_merge": ref.VARIANCE_INCREMENTAL_MERGE_SQL,
     "daily_run": ref.DAILY_RUN_SQL,
     "backfill_days": ref.BACKFILL_DAYS_SQL,
+    "anomaly_alert_latency": ref.ANOMALY_ALERT_LATENCY_SQL,
 }
 
 
