@@ -112,11 +112,18 @@ def history_bulk_load(spark: SparkSession, raw_root: str, store_root: str,
     refused = decided[0].unionByName(decided[1]).where(F.col("reason").isNotNull())
     store.replace(refused, QUARANTINE_FACTS, by_date=False)
 
-    summary = [(name, df.count()) for name, df in read_counts]
+    # One job counts every table from the cached decisions: delivered rows and kept rows.
+    parts = [df.agg(F.count(F.lit(1)).alias("rows_read"),
+                    F.count_if(F.col("reason").isNull()).alias("rows_written"))
+             .select(F.lit(name).alias("table_name"), "rows_read", "rows_written")
+             for name, df in read_counts]
+    summary = parts[0]
+    for p in parts[1:]:
+        summary = summary.unionByName(p)
+    rows = summary.collect()
     for _, df in read_counts:
         df.unpersist()
-    written = {name: store.read(name).count() for name, _ in summary}
-    return spark.createDataFrame([(name, n, written[name]) for name, n in summary],
+    return spark.createDataFrame([tuple(r) for r in rows],
                                  "table_name string, rows_read bigint, rows_written bigint")
 
 
