@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -35,12 +35,21 @@ def as_date(value) -> Column:
 
 
 def as_timestamp(value) -> Column:
-    """A UTC timestamp literal from a ``datetime`` or an ISO string."""
+    """A timestamp literal from a ``datetime`` or an ISO string, read as UTC.
+
+    A value without a zone offset is taken as UTC whatever the session time
+    zone is, so cutoffs mean the same instant on every cluster.
+    """
     if isinstance(value, Column):
         return value
     if isinstance(value, datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(timezone.utc).replace(tzinfo=None)
         value = value.isoformat(sep=" ")
-    return F.to_timestamp(F.lit(str(value)))
+    text = str(value).strip()
+    if not (text.endswith("Z") or "+" in text[10:] or text[10:].count("-") > 0):
+        text += "Z"
+    return F.lit(text).cast("timestamp")
 
 
 def as_decimal(value) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import analytics, arrivals, keys, members, projection, quality, reports, variance
+from tallyspark.functions.ordering import as_timestamp
 from tallyspark.sources.feeds import Feeds
 
 # Default business dates of the jobs: the data span starts on DATA_START, the
@@ -333,7 +334,7 @@ def scenario_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def insert_if_absent(spark: SparkSession, root: str, cutoff=MERGE_CUTOFF) -> DataFrame:
     actuals = Feeds(spark, root).daily_actuals
-    before = F.col("loaded_at") < F.to_timestamp(F.lit(cutoff))
+    before = F.col("loaded_at") < as_timestamp(cutoff)
     return keys.insert_if_absent(actuals.where(before), actuals.where(~before),
                                  "actual_revenue", "actual_attendance")
 
@@ -392,7 +393,7 @@ def daily_fact_ingest(spark: SparkSession, root: str, window_start="2026-06-01 0
                       window_end="2026-07-01 00:00:00") -> DataFrame:
     from tallyspark.plans import loads
     store_root = _store_before(spark, root, "daily_fact_ingest",
-                               F.col("loaded_at") < F.to_timestamp(F.lit(window_start)))
+                               F.col("loaded_at") < as_timestamp(window_start))
     return loads.daily_fact_ingest(spark, root, store_root, window_start, window_end)
 
 
