@@ -18,11 +18,6 @@ def arrival_order(revenue: str, attendance: str, ts: str = "loaded_at") -> list[
     return [F.col(ts).asc(), F.col(revenue).asc_nulls_last(), F.col(attendance).asc_nulls_last()]
 
 
-def latest_arrival_order(revenue: str, attendance: str, ts: str = "loaded_at") -> list[Column]:
-    """Last delivery first, with the same tie-break as :func:`arrival_order`."""
-    return [F.col(ts).desc(), F.col(revenue).asc_nulls_last(), F.col(attendance).asc_nulls_last()]
-
-
 def as_date(value) -> Column:
     """A date literal from a ``date`` or an ISO ``YYYY-MM-DD`` string."""
     if isinstance(value, Column):

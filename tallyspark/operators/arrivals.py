@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.ordering import arrival_order, latest_arrival_order
+from tallyspark.functions.ordering import arrival_order
 from tallyspark.sources.schemas import FACT_KEY, FACT_MEASURES
 
 _RANK = "_arrival_rank"
@@ -44,14 +44,13 @@ def kept_actuals(actuals: DataFrame) -> DataFrame:
 def first_arrival_facts(actuals: DataFrame) -> DataFrame:
     """Kept actuals with the number of deliveries of each key, copies included.
 
-    Both the rank and the count come from one window pass over the key.
+    The delivery count is a grouped count (pre-aggregated map side, so a key
+    re-sent many times never lands whole in one task); both sides come out
+    hash-partitioned on the key, so the join needs no further exchange.
     """
     rev, att = FACT_MEASURES["daily_actuals"]
-    by_key = Window.partitionBy(*FACT_KEY)
-    ranked = (actuals
-              .withColumn(_RANK, F.row_number().over(by_key.orderBy(*arrival_order(rev, att))))
-              .withColumn("deliveries", F.count(F.lit(1)).over(by_key)))
-    return (ranked.where(F.col(_RANK) == 1)
+    deliveries = actuals.groupBy(*FACT_KEY).agg(F.count(F.lit(1)).alias("deliveries"))
+    return (kept_actuals(actuals).join(deliveries, list(FACT_KEY))
             .select("date", "location_id", rev, att, "loaded_at", "deliveries"))
 
 
@@ -72,12 +71,12 @@ def unified_facts(flash: DataFrame, actuals: DataFrame) -> DataFrame:
 def restated_facts(flash: DataFrame, actuals: DataFrame) -> DataFrame:
     """Keys delivered with two or more distinct (revenue, attendance) pairs.
 
-    The union of both feeds is hash-partitioned once on ``(table_name, date,
-    location_id)``; the per-version and per-key aggregations below group on
-    supersets of that key, so they run without further exchanges.
+    Two grouped aggregations: per version (partially aggregated map side, so
+    re-sent copies collapse before the shuffle), then per key over the few
+    versions of each key.
     """
     key = ["table_name", *FACT_KEY]
-    rows = unified_facts(flash, actuals).repartition(*key)
+    rows = unified_facts(flash, actuals)
     first = F.struct(F.col("loaded_at"), F.col("revenue").isNull(), F.col("revenue"),
                      F.col("attendance").isNull(), F.col("attendance"))
     last = F.struct((-F.unix_micros("loaded_at")).alias("t"), F.col("revenue").isNull(),
@@ -98,12 +97,12 @@ def restated_facts(flash: DataFrame, actuals: DataFrame) -> DataFrame:
 def fact_duplication_summary(flash: DataFrame, actuals: DataFrame) -> DataFrame:
     """Per feed: rows, distinct keys, exact copies, repeated keys and restated keys.
 
-    One hash exchange on the key; whole-row, version and key groupings then
-    reuse that partitioning, and the final per-feed totals are a two-row
-    aggregate.
+    Whole-row, version and key groupings each pre-aggregate map side, so a
+    key re-sent many times collapses before it is shuffled; the final
+    per-feed totals are a two-row aggregate.
     """
     key = ["table_name", *FACT_KEY]
-    rows = unified_facts(flash, actuals).repartition(*key)
+    rows = unified_facts(flash, actuals)
     whole = rows.groupBy(*key, "revenue", "attendance", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
     versions = (whole.groupBy(*key, "revenue", "attendance")
                 .agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("copies")))

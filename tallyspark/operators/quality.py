@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.ordering import (
-    MICROS_PER_HOUR, arrival_order, as_date, utc_day, utc_midnight_micros,
+    MICROS_PER_HOUR, as_date, utc_day, utc_midnight_micros,
 )
 from tallyspark.functions.text import iso_day
-from tallyspark.operators.arrivals import kept_actuals, kept_flash, unified_facts
+from tallyspark.operators.arrivals import keep_first, kept_actuals, kept_flash, unified_facts
 from tallyspark.sources.schemas import DEFAULT_STATUS, FACT_KEY, FACT_MEASURES, MAX_LENGTH
 
 VALIDATION_COLUMNS = ["date", "location_count", "flash_count", "actuals_count", "invalid_count", "status"]
@@ -323,20 +323,39 @@ def quarantine_reasons(feed: DataFrame, table_name: str, location_ids: DataFrame
     measure), ``unknown_location`` (club code not among ``location_ids``),
     ``superseded`` (another passing row of the key came first, including an
     identical copy listed once already).
+
+    No step ranks all rows of a key in one task: the first delivery per key is
+    found with a group limit that drops copies before the shuffle; rows that
+    differ from it are superseded outright (a join on the key, which the
+    adaptive planner splits when one key is hot); and identical copies of it
+    are counted with a partially aggregated group-by, one accepted and the
+    rest regenerated as superseded rows.
     """
     rev, att = FACT_MEASURES[table_name]
+    key = list(FACT_KEY)
     known = location_ids.select(F.col("location_id"), F.lit(True).alias("_known")).distinct()
-    rows = feed.join(known, "location_id", "left")
     has_null = (F.col("date").isNull() | F.col("location_id").isNull()
                 | F.col(rev).isNull() | F.col(att).isNull())
-    base = (rows.withColumn("_reason", F.when(has_null, F.lit("null_value"))
-                            .when(F.col("_known").isNull(), F.lit("unknown_location"))))
-    w = Window.partitionBy(*FACT_KEY, F.col("_reason").isNull()).orderBy(*arrival_order(rev, att))
-    ranked = base.withColumn("_rank", F.row_number().over(w))
-    reason = F.when(F.col("_reason").isNotNull(), F.col("_reason")).when(F.col("_rank") > 1, F.lit("superseded"))
-    return ranked.select(F.lit(table_name).alias("table_name"), "date", "location_id",
-                         F.col(rev).alias("revenue"), F.col(att).alias("attendance"), "loaded_at",
-                         reason.alias("reason"))
+    checked = (feed.join(known, "location_id", "left")
+               .withColumn("reason", F.when(has_null, F.lit("null_value"))
+                           .when(F.col("_known").isNull(), F.lit("unknown_location"))))
+    cols = ["date", "location_id", rev, att, "loaded_at"]
+    failed = checked.where(F.col("reason").isNotNull()).select(*cols, "reason")
+    passing = checked.where(F.col("reason").isNull()).select(*cols)
+
+    first = keep_first(passing, rev, att).select(
+        *key, F.col(rev).alias("_r"), F.col(att).alias("_a"), F.col("loaded_at").alias("_t"))
+    joined = passing.join(first, key)
+    is_first = (F.col(rev) == F.col("_r")) & (F.col(att) == F.col("_a")) & (F.col("loaded_at") == F.col("_t"))
+    later = joined.where(~is_first).select(*cols, F.lit("superseded").alias("reason"))
+    copies = joined.where(is_first).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    accepted = copies.select(*cols, F.lit(None).cast("string").alias("reason"))
+    repeats = (copies.where(F.col("_n") > 1)
+               .select(*cols, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy"))
+               .select(*cols, F.lit("superseded").alias("reason")))
+    out = failed.unionByName(later).unionByName(accepted).unionByName(repeats)
+    return out.select(F.lit(table_name).alias("table_name"), "date", "location_id",
+                      F.col(rev).alias("revenue"), F.col(att).alias("attendance"), "loaded_at", "reason")
 
 
 def anomaly_alert_latency(anomalies: DataFrame, flash: DataFrame, actuals: DataFrame) -> DataFrame:

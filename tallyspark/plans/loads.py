@@ -17,7 +17,7 @@ table it is overwriting.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.ordering import as_timestamp
@@ -46,22 +46,24 @@ def location_decisions(locations: DataFrame) -> DataFrame:
 def member_decisions(members: DataFrame, location_ids: DataFrame) -> DataFrame:
     """Raw members with ``reason`` (NULL when kept); identical copies after the first are refused.
 
-    Copies are numbered within each set of identical rows (a group of one
-    member's re-sends), then checked against the kept locations. The location
-    lookup is a join on ``location_id`` against one row per kept club; with a
-    large dimension the adaptive planner splits a hot club's partition.
+    Identical rows are grouped and counted first (partial aggregation drops
+    re-sent copies before the shuffle, however many there are); the first of
+    each set is checked against the rules and the kept locations, and the
+    other copies are regenerated from the count as ``duplicate_copy`` rows.
     """
     cols = ["id", "location_id", "join_date", "status"]
-    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
+    sets = members.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     known = location_ids.select("location_id", F.lit(True).alias("_known"))
     has_null = F.col("id").isNull() | F.col("location_id").isNull() | F.col("join_date").isNull() \
         | F.col("status").isNull()
-    rows = members.withColumn("_copy", copy_no).join(known, "location_id", "left")
-    reason = (F.when(F.col("_copy") > 1, F.lit("duplicate_copy"))
-              .when(has_null, F.lit("null_value"))
+    reason = (F.when(has_null, F.lit("null_value"))
               .when(_too_long("members", "status"), F.lit("too_long"))
               .when(F.col("_known").isNull(), F.lit("unknown_location")))
-    return rows.withColumn("reason", reason).select(*cols, "reason")
+    firsts = sets.join(known, "location_id", "left").select(*cols, reason.alias("reason"))
+    copies = (sets.where(F.col("_n") > 1)
+              .select(*cols, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy"))
+              .select(*cols, F.lit("duplicate_copy").alias("reason")))
+    return firsts.unionByName(copies)
 
 
 def fact_decisions(feed: DataFrame, table_name: str, location_ids: DataFrame) -> DataFrame:
