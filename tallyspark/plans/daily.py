@@ -27,7 +27,7 @@ of days in a run, and only one summary row per day reaches the driver.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ from tallyspark.functions.ordering import as_date
 from tallyspark.operators import projection, reports
 from tallyspark.operators.quality import DayValidationError, date_frame, date_range, validate_days
 from tallyspark.operators.variance import daily_variance, flagged_anomalies
-from tallyspark.plans.loads import FACT_TABLES, first_valid_arrivals
+from tallyspark.plans.loads import FACT_TABLES, LATEST_SNAPSHOT, LATEST_SNAPSHOT_SCHEMA, first_valid_arrivals
 from tallyspark.sources.feeds import Feeds
 from tallyspark.sources.schemas import FACT_KEY, FACT_MEASURES
 from tallyspark.sources.store import TableStore, new_run_id
@@ -79,7 +79,7 @@ def run_days(spark: SparkSession, raw_root: str, store_root: str, days: list,
         new = (incoming.join(stored_run.select(*FACT_KEY), list(FACT_KEY), "left_anti")
                .withColumn("rolled", F.lit(False)))
         if table == "daily_flash":
-            base = projection.latest_flash(stored.where(F.col("date") < as_date(lo)), locations, kept=True)
+            base = latest_before(store, lo, locations, stored)
             present = stored_run.select(*FACT_KEY, rev, att).unionByName(new.select(*FACT_KEY, rev, att))
             rolled = (projection.roll_forward_chain(base, present, raw.plan_drivers, lo, hi)
                       .select(*FACT_KEY, rev, att, F.current_timestamp().alias("loaded_at"),
@@ -101,6 +101,7 @@ def run_days(spark: SparkSession, raw_root: str, store_root: str, days: list,
 
     flash_run = store.read("daily_flash").where(in_run)
     actuals_run = store.read("daily_actuals").where(in_run)
+    save_latest(store, hi, base, flash_run)
     statuses = {r["date"]: r["status"]
                 for r in validate_days(flash_run, actuals_run, locations, date_frame(spark, days)).collect()}
     anomalies = flagged_anomalies(daily_variance(flash_run, actuals_run, locations), ordered=False)
@@ -116,6 +117,40 @@ def run_days(spark: SparkSession, raw_root: str, store_root: str, days: list,
     return summary
 
 
+def spark_schema(store: TableStore, ddl: str):
+    """A DDL column list as a ``StructType``."""
+    return store.spark.createDataFrame([], ddl).schema
+
+
+def latest_before(store: TableStore, day: date, locations: DataFrame, stored_flash: DataFrame) -> DataFrame:
+    """Each stored club's newest projection dated before ``day`` (fallback values if none).
+
+    Read from the snapshot the previous run saved for ``day - 1`` when there
+    is one, so the daily job does not rescan the projection history; otherwise
+    computed from the stored history (and saved again by this run).
+    """
+    prev = day - timedelta(days=1)
+    if store.exists(LATEST_SNAPSHOT):
+        schema = spark_schema(store, LATEST_SNAPSHOT_SCHEMA)
+        snap = store.read(LATEST_SNAPSHOT, schema=schema).where(F.col("as_of") == as_date(prev))
+        if not snap.isEmpty():
+            return snap.select("location_id", "latest_date", "projected_revenue", "projected_attendance")
+    return projection.latest_flash(stored_flash.where(F.col("date") < as_date(day)), locations, kept=True)
+
+
+def save_latest(store: TableStore, last_day: date, base: DataFrame, flash_run: DataFrame) -> None:
+    """Save each club's newest projection up to ``last_day`` (one row per club) as a snapshot."""
+    candidates = (base.select("location_id", F.col("latest_date").alias("date"), "projected_revenue",
+                              "projected_attendance")
+                  .unionByName(flash_run.join(base.select("location_id"), "location_id", "left_semi")
+                               .select("location_id", "date", "projected_revenue", "projected_attendance")))
+    newest = Window.partitionBy("location_id").orderBy(F.col("date").desc_nulls_last())
+    snap = (candidates.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
+            .select("location_id", F.col("date").alias("latest_date"), "projected_revenue",
+                    "projected_attendance", as_date(last_day).alias("as_of")))
+    snap.write.mode("append").partitionBy("as_of").parquet(store.path(LATEST_SNAPSHOT))
+
+
 def run_day(spark: SparkSession, raw_root: str, store_root: str, run_date, gate: bool = True,
             run_id: str | None = None) -> DataFrame:
     """Run one business day; returns its summary row; raises when the day is not valid and ``gate``."""

@@ -28,6 +28,9 @@ from tallyspark.sources.schemas import FACT_KEY, FACT_MEASURES, MAX_LENGTH
 from tallyspark.sources.store import TableStore, new_run_id
 
 FACT_TABLES = ("daily_flash", "daily_actuals")
+LATEST_SNAPSHOT = "latest_flash"
+LATEST_SNAPSHOT_SCHEMA = ("location_id bigint, latest_date date, projected_revenue decimal(10,2), "
+                          "projected_attendance int, as_of date")
 QUARANTINE_FACTS = "quarantine/facts"
 
 
@@ -113,6 +116,9 @@ def history_bulk_load(spark: SparkSession, raw_root: str, store_root: str,
         read_counts.append((table, d))
     refused = decided[0].unionByName(decided[1]).where(F.col("reason").isNotNull())
     store.replace(refused, QUARANTINE_FACTS, by_date=False)
+    # Snapshots saved by earlier daily runs describe the replaced tables: clear them.
+    (spark.createDataFrame([], LATEST_SNAPSHOT_SCHEMA).write.mode("overwrite").partitionBy("as_of")
+     .parquet(store.path(LATEST_SNAPSHOT)))
 
     # One job counts every table from the cached decisions: delivered rows and kept rows.
     parts = [df.agg(F.count(F.lit(1)).alias("rows_read"),

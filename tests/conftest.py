@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
 import os
 import sys
 import tempfile
@@ -27,18 +25,3 @@ def data_dir() -> str:
 @pytest.fixture()
 def work_dir() -> str:
     return tempfile.mkdtemp(prefix="run-")
-
-
-def normalize(value):
-    """A comparable form of a result value (aware datetimes to naive UTC, floats rounded)."""
-    if isinstance(value, dt.datetime) and value.tzinfo is not None:
-        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(value, float):
-        return round(value, 9)
-    if isinstance(value, decimal.Decimal):
-        return value.normalize()
-    return value
-
-
-def as_multiset(rows) -> list:
-    return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)

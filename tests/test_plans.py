@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_multiset
+from result_compare import as_multiset
 from tallyspark.operators.quality import DayValidationError
 from tallyspark.plans import daily, jobs, loads, refresh
 from tallyspark.sources.store import TableStore

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from conftest import as_multiset
+from result_compare import as_multiset
 from tallyspark.operators import reference_sql as ref
 from tallyspark.plans import jobs
 
