@@ -86,7 +86,7 @@ def run_days(spark: SparkSession, raw_root: str, store_root: str, days: list,
                               F.lit(True).alias("rolled")))
             new = new.unionByName(rolled)
         path = f"runs/{run_id}/{table}"
-        store.replace(new, path, by_date=False)
+        store.create(new, path)
         staged[table] = store.read(path, schema=new.schema)
         store.append(staged[table].drop("rolled"), table)
 

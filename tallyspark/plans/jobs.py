@@ -17,9 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import analytics, arrivals, keys, members, projection, quality, reports, variance
 from tallyspark.functions.ordering import as_timestamp
+from tallyspark.operators import analytics, arrivals, keys, members, projection, quality, reports, variance
+from tallyspark.operators.quality import DayValidationError
+from tallyspark.plans import daily, loads, refresh
+from tallyspark.session import shared_work_dir
 from tallyspark.sources.feeds import Feeds
+from tallyspark.sources.store import TableStore, new_run_id
 
 # Default business dates of the jobs: the data span starts on DATA_START, the
 # reporting day is REPORT_DAY and the next run day is NEXT_DAY.
@@ -350,37 +354,28 @@ def assign_ids(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
 # (``spark.checkpoint.dir``) and returns what it stored, read back.
 
 def _fresh_store(spark: SparkSession, job: str) -> str:
-    from tallyspark.session import shared_work_dir
-    from tallyspark.sources.store import new_run_id
     return f"{shared_work_dir(spark)}/tallyspark/{job}-{new_run_id()}"
 
 
 def history_bulk_load(spark: SparkSession, root: str) -> DataFrame:
-    from tallyspark.plans import loads
     return loads.history_bulk_load(spark, root, _fresh_store(spark, "history_bulk_load"))
 
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
-    from tallyspark.plans import loads
-    from tallyspark.sources.store import TableStore
     fd = Feeds(spark, root)
     store = TableStore(spark, _fresh_store(spark, "quarantine"))
-    store.replace(loads.quarantine_bad_rows(fd.locations, fd.daily_flash, fd.daily_actuals),
-                  loads.QUARANTINE_FACTS, by_date=False)
+    store.create(loads.quarantine_bad_rows(fd.locations, fd.daily_flash, fd.daily_actuals),
+                 loads.QUARANTINE_FACTS)
     return store.read(loads.QUARANTINE_FACTS, schema=None)
 
 
 def _store_before(spark: SparkSession, root: str, job: str, fact_filter) -> str:
-    from tallyspark.plans import loads
     store_root = _fresh_store(spark, job)
     loads.history_bulk_load(spark, root, store_root, fact_filter=fact_filter)
     return store_root
 
 
 def daily_run(spark: SparkSession, root: str, run_date=REPORT_DAY) -> DataFrame:
-    from tallyspark.plans import daily
-    from tallyspark.operators.quality import DayValidationError
-    from tallyspark.sources.store import TableStore
     store_root = _store_before(spark, root, "daily_run", F.col("date") < F.lit(run_date).cast("date"))
     try:
         daily.run_day(spark, root, store_root, run_date, gate=True)
@@ -391,25 +386,21 @@ def daily_run(spark: SparkSession, root: str, run_date=REPORT_DAY) -> DataFrame:
 
 def daily_fact_ingest(spark: SparkSession, root: str, window_start="2026-06-01 00:00:00",
                       window_end="2026-07-01 00:00:00") -> DataFrame:
-    from tallyspark.plans import loads
     store_root = _store_before(spark, root, "daily_fact_ingest",
                                F.col("loaded_at") < as_timestamp(window_start))
     return loads.daily_fact_ingest(spark, root, store_root, window_start, window_end)
 
 
 def backfill_days(spark: SparkSession, root: str, start_date="2026-06-01", end_date=REPORT_DAY) -> DataFrame:
-    from tallyspark.plans import daily
     store_root = _store_before(spark, root, "backfill_days", F.col("date") < F.lit(start_date).cast("date"))
     return daily.backfill_days(spark, root, store_root, start_date, end_date)
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    from tallyspark.plans import refresh
     return refresh.dashboard_refresh(spark, root, _fresh_store(spark, "dashboard"))
 
 
 def variance_incremental_merge(spark: SparkSession, root: str, cutoff=MERGE_CUTOFF) -> DataFrame:
-    from tallyspark.plans import refresh
     return refresh.variance_incremental_merge(spark, root, _fresh_store(spark, "variance_merge"), cutoff)
 
 

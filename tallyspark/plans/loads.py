@@ -117,8 +117,7 @@ def history_bulk_load(spark: SparkSession, raw_root: str, store_root: str,
     refused = decided[0].unionByName(decided[1]).where(F.col("reason").isNotNull())
     store.replace(refused, QUARANTINE_FACTS, by_date=False)
     # Snapshots saved by earlier daily runs describe the replaced tables: clear them.
-    (spark.createDataFrame([], LATEST_SNAPSHOT_SCHEMA).write.mode("overwrite").partitionBy("as_of")
-     .parquet(store.path(LATEST_SNAPSHOT)))
+    store.replace(spark.createDataFrame([], LATEST_SNAPSHOT_SCHEMA), LATEST_SNAPSHOT, partition_by="as_of")
 
     # One job counts every table from the cached decisions: delivered rows and kept rows.
     parts = [df.agg(F.count(F.lit(1)).alias("rows_read"),
@@ -174,7 +173,7 @@ def daily_fact_ingest(spark: SparkSession, raw_root: str, store_root: str,
         new = first.join(stored, list(FACT_KEY), "left_anti")
         old = first.join(stored, list(FACT_KEY), "left_semi").withColumn("reason", F.lit("already_stored"))
         batch = f"batches/{run_id}/{table}"
-        store.replace(new.drop("reason"), batch, by_date=False)
+        store.create(new.drop("reason"), batch)
         store.append(decided.where(F.col("reason").isNotNull()).unionByName(old), QUARANTINE_FACTS, by_date=False)
         staged = store.read(batch, schema=None)
         store.append(_to_fact_layout(staged, table), table)

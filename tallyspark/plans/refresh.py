@@ -35,7 +35,7 @@ def dashboard_refresh(spark: SparkSession, raw_root: str, out_root: str, run_id:
     def path(name):
         return f"v={version}/{name}"
 
-    out.replace(daily_variance(fd.daily_flash, fd.daily_actuals, fd.locations), path("daily_variance"), by_date=False)
+    out.create(daily_variance(fd.daily_flash, fd.daily_actuals, fd.locations), path("daily_variance"))
     variance = out.read(path("daily_variance"), schema=None).select(*VARIANCE_COLUMNS)
     anomalies = flagged_anomalies(variance, ordered=False)
     derived = {
@@ -46,7 +46,7 @@ def dashboard_refresh(spark: SparkSession, raw_root: str, out_root: str, run_id:
         "avg_variance_by_location": reports.avg_variance_by_location(variance),
     }
     for name, df in derived.items():
-        out.replace(df, path(name), by_date=False)
+        out.create(df, path(name))
     counts = None
     for name in DASHBOARD_DATASETS:
         part = out.read(path(name), schema=None).agg(F.count(F.lit(1)).alias("row_count")) \

@@ -4,6 +4,13 @@ Fact tables are partitioned by ``date`` so a daily load appends one partition
 and every per-day read (key checks, validation, anomaly reports) prunes to the
 partitions it needs. All reads use the declared schema.
 
+Replacing a table never deletes anything: the new contents are written to a
+fresh version folder (``<root>/<name>/v<id>``) and, once the write has
+committed, the version is recorded in the append-only log ``<root>/_tables``.
+Readers follow the newest recorded version, so they never see a half-written
+table, and an interrupted replace leaves the previous version in force.
+Earlier versions stay on storage until an operator removes them.
+
 Writes go through Spark's file commit protocol: a failed write job leaves no
 visible files, so a retry of the same step either appends everything or
 nothing. Appends assume one writer per table at a time.
@@ -12,15 +19,18 @@ nothing. Appends assume one writer per table at a time.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.sources import schemas
 
 CORE_TABLES = ("locations", "members", "daily_flash", "daily_actuals")
 DATE_PARTITIONED = {"daily_flash", "daily_actuals"}
+VERSION_LOG = "_tables"
 
 
 def new_run_id() -> str:
@@ -35,14 +45,32 @@ def by_date_layout(df: DataFrame) -> DataFrame:
 
 
 class TableStore:
-    """Named Parquet tables under ``root``."""
+    """Named Parquet tables under ``root``.
+
+    A store object reads the version log once and then tracks the
+    replacements made through it; create a new one to see replacements made
+    by other processes.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: dict[str, str] | None = None
+
+    def _current_versions(self) -> dict[str, str]:
+        if self._versions is None:
+            try:
+                log = self.spark.read.parquet(f"{self.root}/{VERSION_LOG}")
+                newest = log.groupBy("name").agg(F.max_by("version", "written_at").alias("version"))
+                self._versions = {r["name"]: r["version"] for r in newest.collect()}
+            except AnalysisException:
+                self._versions = {}
+        return self._versions
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder holding the current contents of ``name``."""
+        version = self._current_versions().get(name)
+        return f"{self.root}/{name}/{version}" if version else f"{self.root}/{name}"
 
     def schema(self, name: str) -> T.StructType | None:
         return schemas.FEEDS.get(name)
@@ -57,6 +85,8 @@ class TableStore:
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     def exists(self, name: str) -> bool:
+        if name in self._current_versions():
+            return True
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
@@ -72,15 +102,28 @@ class TableStore:
             return by_date_layout(df).write.mode(mode).partitionBy("date")
         return df.write.mode(mode)
 
-    def replace(self, df: DataFrame, name: str, by_date: bool | None = None) -> None:
-        """Replace the whole table (fact tables are partitioned by ``date``)."""
-        self._writer(df, name, "overwrite", by_date).parquet(self.path(name))
+    def replace(self, df: DataFrame, name: str, by_date: bool | None = None,
+                partition_by: str | None = None) -> None:
+        """Replace the whole table with a new version (fact tables are partitioned by ``date``)."""
+        version = f"v{new_run_id()}"
+        writer = (df.write.mode("errorifexists").partitionBy(partition_by) if partition_by
+                  else self._writer(df, name, "errorifexists", by_date))
+        writer.parquet(f"{self.root}/{name}/{version}")
+        stamp = datetime.now(timezone.utc).replace(tzinfo=None)
+        entry = self.spark.createDataFrame([(name, version, stamp)],
+                                           "name string, version string, written_at timestamp")
+        entry.write.mode("append").parquet(f"{self.root}/{VERSION_LOG}")
+        self._current_versions()[name] = version
+
+    def create(self, df: DataFrame, name: str) -> None:
+        """Write a table under a name used only once (staging and run folders)."""
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
 
     def append(self, df: DataFrame, name: str, by_date: bool | None = None) -> None:
         """Append rows (new files only; existing files are never touched)."""
         self._writer(df, name, "append", by_date).parquet(self.path(name))
 
     def replace_partitions(self, df: DataFrame, name: str) -> None:
-        """Replace only the ``date`` partitions present in ``df``."""
+        """Rewrite only the ``date`` partitions present in ``df`` (dynamic partition overwrite)."""
         (by_date_layout(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(self.path(name)))

@@ -37,7 +37,9 @@ def test_bulk_load_replaces_tables_and_is_repeatable(spark, raw, work_dir):
     fl = summary["daily_flash"]
     assert quarantined.where(F.col("table_name") == "daily_flash").count() == fl[0] - fl[1]
     loads.history_bulk_load(spark, raw, work_dir)
-    assert {t: _snapshot(store, t) for t in summary} == first
+    reloaded = TableStore(spark, work_dir)
+    assert all(reloaded.path(t) != store.path(t) for t in summary)  # a new version, nothing overwritten
+    assert {t: _snapshot(reloaded, t) for t in summary} == first
 
 
 def test_daily_run_gates_logs_and_retries_without_duplicates(spark, raw, work_dir):
