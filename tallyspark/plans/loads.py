@@ -86,7 +86,8 @@ def history_bulk_load(spark: SparkSession, raw_root: str, store_root: str,
 
     Replaces every stored table (no earlier rows survive), writes refused rows
     to ``quarantine/`` with their reason, and returns ``table_name, rows_read,
-    rows_written``. ``fact_filter`` optionally limits which fact rows count as
+    rows_written``. The new versions are published together at the end, so
+    readers see either the previous tables or all of the reloaded ones. ``fact_filter`` optionally limits which fact rows count as
     delivered (for example, rows loaded before a cutoff). A rerun writes
     identical tables.
     """
@@ -95,14 +96,14 @@ def history_bulk_load(spark: SparkSession, raw_root: str, store_root: str,
     read_counts = []
 
     loc = location_decisions(raw.locations).persist(StorageLevel.MEMORY_AND_DISK)
-    store.replace(loc.where(F.col("reason").isNull()).drop("reason"), "locations")
-    store.replace(loc.where(F.col("reason").isNotNull()), "quarantine/locations")
+    store.replace(loc.where(F.col("reason").isNull()).drop("reason"), "locations", publish=False)
+    store.replace(loc.where(F.col("reason").isNotNull()), "quarantine/locations", publish=False)
     read_counts.append(("locations", loc))
     kept_ids = store.read("locations").select(F.col("id").alias("location_id")).distinct()
 
     mem = member_decisions(raw.members, kept_ids).persist(StorageLevel.MEMORY_AND_DISK)
-    store.replace(mem.where(F.col("reason").isNull()).drop("reason"), "members")
-    store.replace(mem.where(F.col("reason").isNotNull()), "quarantine/members")
+    store.replace(mem.where(F.col("reason").isNull()).drop("reason"), "members", publish=False)
+    store.replace(mem.where(F.col("reason").isNotNull()), "quarantine/members", publish=False)
     read_counts.append(("members", mem))
 
     decided = []
@@ -111,13 +112,16 @@ def history_bulk_load(spark: SparkSession, raw_root: str, store_root: str,
         if fact_filter is not None:
             feed = feed.where(fact_filter)
         d = fact_decisions(feed, table, kept_ids).persist(StorageLevel.MEMORY_AND_DISK)
-        store.replace(_to_fact_layout(d.where(F.col("reason").isNull()), table), table)
+        store.replace(_to_fact_layout(d.where(F.col("reason").isNull()), table), table, publish=False)
         decided.append(d)
         read_counts.append((table, d))
     refused = decided[0].unionByName(decided[1]).where(F.col("reason").isNotNull())
-    store.replace(refused, QUARANTINE_FACTS, by_date=False)
+    store.replace(refused, QUARANTINE_FACTS, by_date=False, publish=False)
     # Snapshots saved by earlier daily runs describe the replaced tables: clear them.
-    store.replace(spark.createDataFrame([], LATEST_SNAPSHOT_SCHEMA), LATEST_SNAPSHOT, partition_by="as_of")
+    store.replace(spark.createDataFrame([], LATEST_SNAPSHOT_SCHEMA), LATEST_SNAPSHOT, partition_by="as_of",
+                  publish=False)
+    # Readers switch to all reloaded tables at once.
+    store.publish()
 
     # One job counts every table from the cached decisions: delivered rows and kept rows.
     parts = [df.agg(F.count(F.lit(1)).alias("rows_read"),

@@ -56,6 +56,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._versions: dict[str, str] | None = None
+        self._pending: list[tuple[str, str]] = []
 
     def _current_versions(self) -> dict[str, str]:
         if self._versions is None:
@@ -103,17 +104,31 @@ class TableStore:
         return df.write.mode(mode)
 
     def replace(self, df: DataFrame, name: str, by_date: bool | None = None,
-                partition_by: str | None = None) -> None:
-        """Replace the whole table with a new version (fact tables are partitioned by ``date``)."""
+                partition_by: str | None = None, publish: bool = True) -> None:
+        """Replace the whole table with a new version (fact tables are partitioned by ``date``).
+
+        With ``publish=False`` the new version is visible through this store
+        object only, until :meth:`publish` records it; several tables replaced
+        this way switch over together.
+        """
         version = f"v{new_run_id()}"
         writer = (df.write.mode("errorifexists").partitionBy(partition_by) if partition_by
                   else self._writer(df, name, "errorifexists", by_date))
         writer.parquet(f"{self.root}/{name}/{version}")
-        stamp = datetime.now(timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(name, version, stamp)],
-                                           "name string, version string, written_at timestamp")
-        entry.write.mode("append").parquet(f"{self.root}/{VERSION_LOG}")
         self._current_versions()[name] = version
+        self._pending.append((name, version))
+        if publish:
+            self.publish()
+
+    def publish(self) -> None:
+        """Record every version written since the last publish, in one append to the log."""
+        if not self._pending:
+            return
+        stamp = datetime.now(timezone.utc).replace(tzinfo=None)
+        entries = self.spark.createDataFrame([(n, v, stamp) for n, v in self._pending],
+                                             "name string, version string, written_at timestamp")
+        entries.coalesce(1).write.mode("append").parquet(f"{self.root}/{VERSION_LOG}")
+        self._pending = []
 
     def create(self, df: DataFrame, name: str) -> None:
         """Write a table under a name used only once (staging and run folders)."""
