@@ -375,3 +375,41 @@ def anomaly_alert_latency(anomalies: DataFrame, flash: DataFrame, actuals: DataF
             .select("date", "location_id", "anomaly_type", "flash_loaded_at", "actual_loaded_at",
                     decided.alias("decided_at"),
                     F.floor(since / F.lit(MICROS_PER_HOUR)).cast("bigint").alias("hours_after_day_start")))
+
+
+# Declared types of the core tables' columns, used to conform caller data.
+CORE_TYPES = {
+    "locations": {"id": "bigint", "name": "string", "city": "string"},
+    "members": {"id": "bigint", "location_id": "bigint", "join_date": "date", "status": "string"},
+    "daily_flash": {"date": "date", "location_id": "bigint", "projected_revenue": "decimal(10,2)",
+                    "projected_attendance": "int"},
+    "daily_actuals": {"date": "date", "location_id": "bigint", "actual_revenue": "decimal(10,2)",
+                      "actual_attendance": "int"},
+}
+
+
+def conform_table(df: DataFrame, table: str) -> DataFrame:
+    """Cast a caller's rows to the declared types of ``table`` and mark rule breaks per row.
+
+    Each declared column is cast with ``try_cast`` (a value that does not fit,
+    such as revenue of 100000000.00 in ``decimal(10,2)``, becomes NULL and is
+    marked ``out_of_range``); ``status`` gets its default only when the column
+    is absent. ``violations`` lists ``column:kind`` for every NULL, over-long or
+    out-of-range value; an empty list means the row satisfies the table rules.
+    Other columns pass through unchanged.
+    """
+    types = CORE_TYPES[table]
+    if table == "members":
+        df = with_status_default(df)
+    marks, cast_cols = [], []
+    for c, t in types.items():
+        raw = F.col(c) if c in df.columns else F.lit(None)
+        cast = raw.try_cast(t)
+        cast_cols.append(cast.alias(c))
+        marks.append(F.when(raw.isNotNull() & cast.isNull(), F.lit(f"{c}:out_of_range"))
+                     .when(raw.isNull(), F.lit(f"{c}:null")))
+        limit = MAX_LENGTH.get((table, c))
+        if limit is not None:
+            marks.append(F.when(F.char_length(cast) > limit, F.lit(f"{c}:too_long")))
+    others = [c for c in df.columns if c not in types]
+    return df.select(*cast_cols, *others, F.filter(F.array(*marks), lambda m: m.isNotNull()).alias("violations"))

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.ordering import as_timestamp
 from tallyspark.operators.arrivals import keep_first
-from tallyspark.operators.quality import quarantine_reasons
+from tallyspark.operators.quality import conform_table, constraint_violations, quarantine_reasons
 from tallyspark.sources.feeds import Feeds
 from tallyspark.sources.schemas import FACT_KEY, FACT_MEASURES, MAX_LENGTH
-from tallyspark.sources.store import TableStore, new_run_id
+from tallyspark.sources.store import CORE_TABLES, TableStore, new_run_id
 
 FACT_TABLES = ("daily_flash", "daily_actuals")
 LATEST_SNAPSHOT = "latest_flash"
@@ -138,6 +138,36 @@ def history_bulk_load(spark: SparkSession, raw_root: str, store_root: str,
                                  "table_name string, rows_read bigint, rows_written bigint")
 
 
+def full_refresh(spark: SparkSession, tables: dict[str, DataFrame], store_root: str) -> DataFrame:
+    """Replace the four stored tables with the caller's rows; return ``table_name, row_count``.
+
+    Rows are first conformed to the declared types (:func:`conform_table`)
+    and the key rules are checked (:func:`constraint_violations`); any
+    violation raises before anything is written. The four new versions are
+    published together, so readers switch over at once.
+    """
+    conformed = {name: conform_table(tables[name], name) for name in CORE_TABLES}
+    broken = [f"{name}: {n} rows" for name, df in conformed.items()
+              for n in [df.where(F.size("violations") > 0).count()] if n]
+    keys = constraint_violations(*(conformed[n].drop("violations") for n in CORE_TABLES))
+    broken += [f"{r['table_name']} {r['constraint_name']}: {r['violations']}" for r in
+               keys.where(F.col("violations") > 0).collect()]
+    if broken:
+        raise ValueError("rows break the table rules: " + "; ".join(broken))
+    store = TableStore(spark, store_root)
+    for name in CORE_TABLES:
+        store.replace(conformed[name].drop("violations"), name, publish=False)
+    store.replace(spark.createDataFrame([], LATEST_SNAPSHOT_SCHEMA), LATEST_SNAPSHOT, partition_by="as_of",
+                  publish=False)
+    store.publish()
+    counts = None
+    for name in CORE_TABLES:
+        part = store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
 def quarantine_bad_rows(locations: DataFrame, flash: DataFrame, actuals: DataFrame) -> DataFrame:
     """Raw fact rows the bulk load refuses, each with the first reason that applies."""
     kept_ids = (location_decisions(locations).where(F.col("reason").isNull())

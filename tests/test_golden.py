@@ -221,3 +221,31 @@ def test_assign_ids_are_consecutive_in_key_order(spark):
     out = keys.assign_ids(df, ["date", "location_id"], start=10).orderBy("id").collect()
     assert [r["id"] for r in out] == list(range(10, 10 + len(rows)))
     assert [(r["date"], r["location_id"]) for r in out] == sorted(rows)
+
+
+def test_conform_table_marks_rows(spark):
+    # made-up rows: one too-long name, one revenue beyond decimal(10,2), one NULL status
+    locs = spark.createDataFrame([(1, "x" * 101, "C"), (2, "Ok", "D")], "id int, name string, city string")
+    marked = {r["id"]: r["violations"] for r in quality.conform_table(locs, "locations").collect()}
+    assert marked == {1: ["name:too_long"], 2: []}
+    facts = spark.createDataFrame([(_date("2024-01-01"), 1, D("100000000.00"), 5)],
+                                  "date date, location_id int, actual_revenue decimal(12,2), actual_attendance int")
+    row = quality.conform_table(facts, "daily_actuals").first()
+    assert row["violations"] == ["actual_revenue:out_of_range"] and row["actual_revenue"] is None
+    members = spark.createDataFrame([(1, 1, _date("2024-01-01"))], "id bigint, location_id bigint, join_date date")
+    assert quality.conform_table(members, "members").first()["status"] == "active"
+
+
+def test_full_refresh_replaces_and_counts(spark, tables, work_dir):
+    from tallyspark.plans import loads
+    flash, actuals, locations = tables
+    kept_f = flash.where(F.col("projected_revenue") != D("1.00")).drop("loaded_at")
+    kept_a = actuals.dropDuplicates().drop("loaded_at")
+    members = spark.createDataFrame([(1, 1, _date("2024-01-01"), "active")], schemas.MEMBERS)
+    out = {r[0]: r[1] for r in loads.full_refresh(
+        spark, {"locations": locations, "members": members, "daily_flash": kept_f, "daily_actuals": kept_a},
+        work_dir).collect()}
+    assert out == {"locations": 3, "members": 1, "daily_flash": 13, "daily_actuals": 13}
+    with pytest.raises(ValueError, match="unique"):
+        loads.full_refresh(spark, {"locations": locations, "members": members, "daily_flash": flash.drop("loaded_at"),
+                                   "daily_actuals": kept_a}, work_dir)
