@@ -134,7 +134,9 @@ def latest_before(store: TableStore, day: date, locations: DataFrame, stored_fla
         schema = spark_schema(store, LATEST_SNAPSHOT_SCHEMA)
         snap = store.read(LATEST_SNAPSHOT, schema=schema).where(F.col("as_of") == as_date(prev))
         if not snap.isEmpty():
-            return snap.select("location_id", "latest_date", "projected_revenue", "projected_attendance")
+            # a run resumed after a stop may have saved the same snapshot twice
+            return (snap.select("location_id", "latest_date", "projected_revenue", "projected_attendance")
+                    .dropDuplicates(["location_id"]))
     return projection.latest_flash(stored_flash.where(F.col("date") < as_date(day)), locations, kept=True)
 
 

@@ -119,3 +119,20 @@ def test_dashboard_refresh_publishes_all_datasets(spark, raw, work_dir):
     assert counts["summary_kpis"] == 1
     assert counts["revenue_trend"] == 2 * counts["daily_variance"]
     assert refresh.current_dashboard(spark, work_dir, "daily_variance").count() == counts["daily_variance"]
+
+
+def test_rerun_of_a_finished_chunk_adds_nothing(spark, raw, work_dir):
+    start = "2026-06-10"
+    loads.history_bulk_load(spark, raw, work_dir, fact_filter=F.col("date") < F.lit(start).cast("date"))
+    days = [dt.date(2026, 6, 10) + dt.timedelta(days=i) for i in range(3)]
+    daily.run_days(spark, raw, work_dir, days)
+    daily.run_days(spark, raw, work_dir, [dt.date(2026, 6, 13)])
+    store = TableStore(spark, work_dir)
+    before = store.read("daily_flash").count()
+    again = daily.run_days(spark, raw, work_dir, days).collect()  # a rerun, as after a stop before logging
+    assert all(r["flash_appended"] == 0 and r["rolled_projections"] == 0 and r["actuals_appended"] == 0
+               for r in again)
+    daily.run_days(spark, raw, work_dir, [dt.date(2026, 6, 13), dt.date(2026, 6, 14)])  # reads the twice-saved snapshot
+    stored = TableStore(spark, work_dir).read("daily_flash")
+    assert stored.groupBy("date", "location_id").count().where("count > 1").count() == 0
+    assert stored.count() >= before
