@@ -18,9 +18,11 @@ consecutive days at a time:
 7. for a single-day run, raise :class:`DayValidationError` when the day is not
    valid (the appended rows stay stored, as the load has already committed).
 
-A run of days is one pass: the newest stored projection per club is looked up
-once, the roll-forward chain of every club is walked inside one expression,
-and validation, anomalies and digests cover all days together. The number of
+A run of days is one pass: the newest projection per club before the run is
+read from the snapshot the previous run saved (or, after a reload, computed
+once from the stored history), the roll-forward chain of every club is walked
+inside one expression, and validation, anomalies and digests cover all days
+together. The number of
 Spark jobs therefore depends neither on the number of clubs nor on the number
 of days in a run, and only one summary row per day reaches the driver.
 """
