@@ -212,3 +212,24 @@ def roll_forward_chain(base: DataFrame, present: DataFrame, drivers: DataFrame,
     return (walked.select("location_id", F.explode("out").alias("o"))
             .select(F.col("o.date").alias("date"), "location_id",
                     F.col("o.r").alias("projected_revenue"), F.col("o.a").alias("projected_attendance")))
+
+
+def scenario_variance_by_location(flash: DataFrame, scenarios: DataFrame, locations: DataFrame,
+                                  threshold=DEFAULT_THRESHOLD) -> DataFrame:
+    """Per scenario and known club: what-if totals against the projections, and the days flagged.
+
+    ``revenue_variance_pct`` is the exact percentage of the totals (outcome
+    against projection); ``flagged_days`` counts club-days whose outcome would
+    be flagged at ``threshold``. Grouped with map-side partial aggregation.
+    """
+    known = locations.select(F.col("id").alias("location_id"))
+    outcomes = _with_outcomes(kept_flash(flash).join(known, "location_id", "left_semi"), scenarios)
+    pct = pct_change(F.col("actual_revenue"), F.col("projected_revenue"), row_level=True)
+    g = outcomes.groupBy("scenario_id", "location_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.coalesce(F.sum("projected_revenue"), F.lit(0)).cast("decimal(20,2)").alias("total_projected_revenue"),
+        F.coalesce(F.sum("actual_revenue"), F.lit(0)).cast("decimal(20,2)").alias("total_outcome_revenue"),
+        F.count_if(is_flagged(pct, threshold)).alias("flagged_days"))
+    tp, to = F.col("total_projected_revenue"), F.col("total_outcome_revenue")
+    return g.select("scenario_id", "location_id", "days", tp, to,
+                    pct_change(to, tp).alias("revenue_variance_pct"), "flagged_days")

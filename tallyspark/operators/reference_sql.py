@@ -733,3 +733,18 @@ SELECT fa.date, fa.location_id, fa.anomaly_type, ff.t AS flash_loaded_at, fa1.t
        CAST(floor((epoch_us(greatest(ff.t, fa1.t)) - CAST(epoch(CAST(fa.date AS TIMESTAMP)) AS BIGINT) * 1000000)
                   / 3600000000) AS BIGINT) AS hours_after_day_start
 FROM fa JOIN ff USING (date, location_id) JOIN fa1 USING (date, location_id)"""
+
+SCENARIO_VARIANCE_BY_LOCATION_SQL = f"""
+WITH o AS (
+  SELECT s.scenario_id, f.location_id, f.projected_revenue,
+         CAST(round(f.projected_revenue * (1 + {_FACTOR.format('s.revenue_deviation')}), 2) AS DECIMAL(10,2)) AS r
+  FROM {KEPT_FLASH} f JOIN locations l ON l.id = f.location_id, scenarios s),
+p AS (SELECT *, {_pct('CAST(r * 100 AS BIGINT)', 'CAST(projected_revenue * 100 AS BIGINT)')} AS pct FROM o),
+g AS (SELECT scenario_id, location_id, count(*) AS days,
+             CAST(coalesce(sum(projected_revenue), 0) AS DECIMAL(20,2)) AS tp,
+             CAST(coalesce(sum(r), 0) AS DECIMAL(20,2)) AS tr,
+             count(pct) FILTER (WHERE abs(pct) >= 15) AS flagged_days
+      FROM p GROUP BY scenario_id, location_id)
+SELECT scenario_id, location_id, days, tp AS total_projected_revenue, tr AS total_outcome_revenue,
+       {_pct('CAST(tr * 100 AS HUGEINT)', 'CAST(tp * 100 AS HUGEINT)')} AS revenue_variance_pct, flagged_days
+FROM g"""

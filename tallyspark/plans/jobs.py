@@ -408,3 +408,8 @@ def anomaly_alert_latency(spark: SparkSession, root: str) -> DataFrame:
     fd = Feeds(spark, root)
     anomalies = variance.flagged_anomalies(_variance(spark, root), ordered=False)
     return quality.anomaly_alert_latency(anomalies, fd.daily_flash, fd.daily_actuals)
+
+
+def scenario_variance_by_location(spark: SparkSession, root: str) -> DataFrame:
+    fd = Feeds(spark, root)
+    return projection.scenario_variance_by_location(fd.daily_flash, fd.scenarios, fd.locations)

@@ -82,6 +82,7 @@ CASES = {
     "daily_run": ref.DAILY_RUN_SQL,
     "backfill_days": ref.BACKFILL_DAYS_SQL,
     "anomaly_alert_latency": ref.ANOMALY_ALERT_LATENCY_SQL,
+    "scenario_variance_by_location": ref.SCENARIO_VARIANCE_BY_LOCATION_SQL,
 }
 
 
