@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, fingerprints, perspectives, simhash, token_store, topk
+from tallyspark.llm import bpe, fingerprints, perspectives, repeats, simhash, token_store, topk
 from tallyspark.llm.ordering import new_folder
 
 END_OF_TEXT = 2
@@ -63,3 +63,10 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     found = simhash.near_duplicates(table(spark, root, "documents"), words=3, max_bits=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur more than once in the corpus."""
+    return repeats.remove_repeats(table(spark, root, "documents"), 400).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
