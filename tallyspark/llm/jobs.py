@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, fingerprints, perspectives, repeats, simhash, token_store, topk
+from tallyspark.llm import bpe, fingerprints, mixing, perspectives, repeats, simhash, token_store, topk, toxicity, url_filter
 from tallyspark.llm.ordering import new_folder
 
 END_OF_TEXT = 2
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+# Each language with enough good text is a domain; poor text of any language is one more.
+DOMAIN_SHARES = {"en": 0.5, "de": 0.15, "fr": 0.15, "es": 0.12, "poor": 0.08}
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -70,3 +73,33 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return repeats.remove_repeats(table(spark, root, "documents"), 400).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page may be used, judged by its address."""
+    return url_filter.judge(table(spark, root, "pages"), URL_RULES)
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fifth of the documents, whose labels serve for measuring alone."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each document is toxic, learnt from the labels that are not held out."""
+    docs = table(spark, root, "documents")
+    model = toxicity.fit(toxicity.labelled_texts(docs, table(spark, root, "labels"), ~held_out(F.col("doc_id"))))
+    return toxicity.score(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def domain_rates(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """How often each document should be drawn to reach DOMAIN_SHARES, with domains learnt from the labelled documents."""
+    known = labels.select(labels["doc_id"].alias("doc_id"), labels["quality"].alias("quality"))
+    labelled = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text"), docs["lang"].alias("lang")).join(known, "doc_id").select(
+        "doc_id", "text", F.when(F.col("quality") == 0, "poor").otherwise(F.col("lang")).alias("domain"))
+    return mixing.mix(docs, mixing.fit(labelled, list(DOMAIN_SHARES)), DOMAIN_SHARES)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Sampling rates of all documents for the target shares of languages and poor text."""
+    return domain_rates(table(spark, root, "documents"), table(spark, root, "labels"))

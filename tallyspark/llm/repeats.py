@@ -26,6 +26,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.llm.ordering import stored
 from tallyspark.llm.suffixes import join_texts, repeats
@@ -192,8 +193,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return whole
 
 
-def remove_repeats(docs: DataFrame, least: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, n_bytes, removed, kept``: each text without the bytes of strings that start more than once.
+def remove_repeats(docs: DataFrame, least: int = 400, id_col: str = "doc_id", text_col: str = "text", others: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, n_bytes, removed, kept`` and the columns ``others``: each text without the bytes of strings that start more than once.
 
     A byte goes if it lies in any string of ``least`` bytes (in UTF-8) that also
     starts elsewhere in the corpus, the same text included; strings may overlap, and
@@ -202,13 +203,13 @@ def remove_repeats(docs: DataFrame, least: int = 400, id_col: str = "doc_id", te
     cut a character in two. A null text counts as empty. Rows may repeat, and then
     repeat each other; a row with a null id takes part like any other.
     """
-    source = docs.select(docs[id_col].cast("bigint").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    source = source.select(F.coalesce("id", F.lit(-1 << 63)).alias("doc"), F.xxhash64("text").alias("mark"), "text", F.col("id").isNull().alias("unnamed"))
+    source = docs.select(docs[id_col].cast("bigint").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"), F.struct(F.lit(0), *(docs[name] for name in others)).alias("others"))
+    source = source.select(F.coalesce("id", F.lit(-1 << 63)).alias("doc"), F.xxhash64("text").alias("mark"), "text", "others", F.col("id").isNull().alias("unnamed"))
     filed = stored(_file(source.select("doc", "mark", "text"), least), "stretches")
-    keys = (filed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), (F.min("region") != F.max("region")).alias("partly")).where("n > 1").select("key", "partly"))
+    keys = filed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), (F.min("region") != F.max("region")).alias("partly")).where("n > 1").select("key", "partly")
     repeated = stored(filed.join(keys, "key"), "repeated")
     partly = repeated.where("partly")
-    resolved = _resolve(stored(_with_text(partly, source, least), "partly"), least)
+    resolved = _resolve(stored(_with_text(partly, source.select("doc", "mark", "text"), least), "partly"), least)
     inside = (partly.join(resolved.select(F.col("root_key").alias("key"), F.col("root_region").alias("region"), "first", F.col("n_starts").alias("n")), ["key", "region"])
               .select("doc", "mark", (F.col("start") + F.col("first")).alias("start"), F.col("n").alias("n_starts")))
     spans = (repeated.where("not partly").select("doc", "mark", "start", "n_starts").union(inside)
@@ -217,7 +218,7 @@ def remove_repeats(docs: DataFrame, least: int = 400, id_col: str = "doc_id", te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for text, spans in zip(*(column for column in batch.columns[1:])):
+            for text, spans in zip(*batch.columns[2:]):
                 text, runs = text.as_py().encode(), []
                 if spans.is_valid:
                     for start, stop in sorted(zip(*(spans.values.field(i).to_pylist() for i in (0, 1)))):
@@ -229,8 +230,23 @@ def remove_repeats(docs: DataFrame, least: int = 400, id_col: str = "doc_id", te
                 sizes.append(len(text))
                 removed.append([{"start": a, "stop": b} for a, b in runs])
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
-                                              pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
+                                              pa.array(kept, pa.binary())], ["doc_id", "others", "n_bytes", "removed", "kept"])
 
-    return (source.join(spans, ["doc", "mark"], "left").select(F.when(~F.col("unnamed"), F.col("doc")).alias("doc_id"), "text", "spans")
-            .mapInArrow(run, "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,stop:bigint>>, kept binary"))
+    found = source.join(spans, ["doc", "mark"], "left").select(F.when(~F.col("unnamed"), F.col("doc")).alias("doc_id"), "others", "text", "spans")
+    kind = found.schema["others"].dataType.simpleString()
+    return (found.mapInArrow(run, f"doc_id bigint, others {kind}, n_bytes bigint, removed array<struct<start:bigint,stop:bigint>>, kept binary")
+            .select("doc_id", "n_bytes", "removed", "kept", *(F.col("others")[name].alias(name) for name in others)))
+
+
+def as_text(removed: DataFrame) -> DataFrame:
+    """``removed`` with ``kept`` as the string ``text``, without characters that a cut left in part."""
+    others = [name for name in removed.columns if name != "kept"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = pa.array([kept.as_py().decode("utf-8", "ignore") for kept in batch.column(0)], pa.string())
+            yield pa.RecordBatch.from_arrays([text, *batch.columns[1:]], ["text", *others])
+
+    ordered = removed.select("kept", *others)
+    return ordered.mapInArrow(run, T.StructType([T.StructField("text", T.StringType()), *ordered.schema.fields[1:]]))
