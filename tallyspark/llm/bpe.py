@@ -30,7 +30,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 # How byte-level tokenizers cut a text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-MEMO_WORDS = 600_000
+MEMO_WORDS = 250_000
 # Beyond this letter, libraries differ in which letters of late Unicode versions they know.
 LAST_SURE = "\u052f"
 CUT = ByteLevel(add_prefix_space=False)
@@ -60,11 +60,14 @@ class WordMemo(dict):
         ids = self[word] = self.encode(" " + word) if word and not word[0].isspace() else None
         return ids
 
+    def trim(self) -> None:
+        """Forgets everything once there are too many words."""
+        if len(self) > MEMO_WORDS:
+            self.clear()
+
     def text_ids(self, text: str) -> bytes:
         """Ids of a whole text. A run of white space is one piece, so a text in
         which a space meets other white space is encoded uncut."""
-        if len(self) > MEMO_WORDS:
-            self.clear()
         first, *rest = text.split(" ")
         parts = [self[word] for word in rest]
         return self.encode(text) if None in parts else self.encode(first) + b"".join(parts)
@@ -103,7 +106,7 @@ class Vocabulary:
         for age, token in enumerate(self.bytes):
             self.longest.add_word(token.decode("latin-1"), age)
         self.longest.make_automaton()
-        self.follows = functools.lru_cache(1 << 20)(self._follows)
+        self.follows = functools.lru_cache(1 << 17)(self._follows)
         self.sizes = [len(token) for token in self.bytes]
         self.shorter = [self._shorter(token) for token in self.bytes]
         self.words = WordMemo(self._plain_ids)
@@ -165,6 +168,7 @@ class Vocabulary:
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers; the names of
         special tokens in it stand for these tokens."""
+        self.words.trim()
         if self.special is None or not any(s in text for s in self.specials):
             return self.words.text_ids(text)
         return b"".join(self.specials[part].to_bytes(4, "little") if part in self.specials else self.words.text_ids(part)
@@ -200,6 +204,7 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
         for batch in batches:
             ids = pa.array([words.encode(text or "") for text in batch.column(1).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], [id_col, "ids"])
+        words.words.clear()  # the process lives on and serves other tasks
 
     return source.mapInArrow(run, f"`{id_col}` {source.schema[0].dataType.simpleString()}, ids binary")
 

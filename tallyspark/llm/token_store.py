@@ -15,6 +15,7 @@ The files are Parquet, one row per block.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -104,40 +105,71 @@ def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray,
     return left, right, np.array(sizes[vocabulary:], np.uint32), symbols
 
 
-@functools.lru_cache(2)
-def _single(vocabulary: int) -> list[bytes]:
-    ids = np.arange(vocabulary, dtype="<u4").tobytes()
-    return [ids[i:i + 4] for i in range(0, len(ids), 4)]
-
-
 class Block:
     """A stored block, for reading any stretch of its ids."""
 
     def __init__(self, vocabulary: int, left: bytes, right: bytes, sizes: bytes, symbols: bytes):
         self.symbols = np.frombuffer(symbols, "<u4")
-        self.expanded = list(_single(vocabulary))
+        rules: list[bytes] = []
+
+        def expanded(symbol: int) -> bytes:
+            return symbol.to_bytes(4, "little") if symbol < vocabulary else rules[symbol - vocabulary]
+
         for a, b in zip(np.frombuffer(left, "<u4").tolist(), np.frombuffer(right, "<u4").tolist()):
-            self.expanded.append(self.expanded[a] + self.expanded[b])
-        lengths = np.concatenate([np.ones(vocabulary, np.int64), np.frombuffer(sizes, "<u4")])
-        self.ends = np.cumsum(lengths[self.symbols]) if len(self.symbols) else np.zeros(0, np.int64)
+            rules.append(expanded(a) + expanded(b))
+        # Plain ids stand for themselves; the ids of all rules follow them.
+        self.table = np.concatenate([np.arange(vocabulary, dtype="<u4"), np.frombuffer(b"".join(rules), "<u4")])
+        self.sizes = np.concatenate([np.ones(vocabulary, np.int64), np.frombuffer(sizes, "<u4")])
+        self.places = np.cumsum(self.sizes) - self.sizes
+        self.ends = np.cumsum(self.sizes[self.symbols])
 
     def ids(self, start: int, stop: int) -> bytes:
         """Ids ``start`` to ``stop`` (little-endian unsigned 32-bit), expanding only the symbols that reach into them."""
         if start >= stop:
             return b""
         first, last = np.searchsorted(self.ends, [start, stop - 1], side="right")
-        found = b"".join(map(self.expanded.__getitem__, self.symbols[first:last + 1].tolist()))
-        skipped = start - (int(self.ends[first - 1]) if first else 0)
-        return found[4 * skipped:4 * (skipped + stop - start)]
+        symbols = self.symbols[first:last + 1]
+        begin, sizes = int(self.ends[first - 1]) if first else 0, self.sizes[symbols]
+        found = self.table[np.arange(begin, begin + sizes.sum()) + np.repeat(self.places[symbols] - self.ends[first:last + 1] + sizes, sizes)]
+        return found[start - begin:stop - begin].tobytes()
+
+
+class LibraryEncoder:
+    """Encodes with the tokenizers library, each word of a group of texts once."""
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.size = self.tokenizer.get_vocab_size()
+        self.specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.after_space = np.zeros(self.size, bool)  # the ids that begin with a space
+        self.after_space[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
+        self.memo = WordMemo(self.whole)
+
+    def whole(self, text: str) -> bytes:
+        return self._ids(text).tobytes()
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text. Words not seen before are encoded as one long text, in which a new word begins with each space."""
+        self.memo.trim()
+        plain = [not any(special in text for special in self.specials) for text in texts]
+        words = set(itertools.chain.from_iterable(text.split(" ")[1:] for text, ok in zip(texts, plain) if ok)) - self.memo.keys()
+        new = [word for word in words if word and not word[0].isspace()]
+        if new:
+            ids = self._ids(" " + " ".join(new))
+            starts = (4 * np.flatnonzero(self.after_space[ids])).tolist()
+            whole = ids.tobytes()
+            self.memo.update(zip(new, (whole[a:b] for a, b in zip(starts, [*starts[1:], len(whole)])), strict=True))
+        return [self.memo.text_ids(text) if ok else self.whole(text) for text, ok in zip(texts, plain)]
 
 
 @functools.lru_cache(2)
-def _library_encoder(tokenizer_json: str) -> tuple[WordMemo, list[str], int]:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    memo = WordMemo(lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
-    return memo, [t.content for t in tokenizer.get_added_tokens_decoder().values()], tokenizer.get_vocab_size()
+def _library_encoder(tokenizer_json: str) -> LibraryEncoder:
+    return LibraryEncoder(tokenizer_json)
 
 
 def write(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
@@ -152,21 +184,22 @@ def write(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, id_col
     end = int(end_id).to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, specials, vocabulary = _library_encoder(tokenizer_json)
+        encoder = _library_encoder(tokenizer_json)
+        vocabulary = max(encoder.size, end_id + 1)
         part, number, before = TaskContext.get().partitionId(), 0, 0
         names, sizes, parts, held = [], [], [], 0
 
         def block() -> pa.RecordBatch:
-            left, right, expanded, symbols = compress(np.frombuffer(b"".join(parts), "<u4"), max(vocabulary, end_id + 1))
-            row = dict(part=part, block=number, start_in_part=before, n_ids=held, doc_ids=names, doc_sizes=sizes, vocabulary=max(vocabulary, end_id + 1),
+            left, right, expanded, symbols = compress(np.frombuffer(b"".join(parts), "<u4"), vocabulary)
+            row = dict(part=part, block=number, start_in_part=before, n_ids=held, doc_ids=names, doc_sizes=sizes, vocabulary=vocabulary,
                        left_symbols=left.astype("<u4").tobytes(), right_symbols=right.astype("<u4").tobytes(),
                        expanded_sizes=expanded.astype("<u4").tobytes(), symbols=symbols.astype("<u4").tobytes())
             return pa.RecordBatch.from_pylist([row], schema=BLOCKS)
 
-        for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py() or ""
-                ids = memo.encode(text) if any(s in text for s in specials) else memo.text_ids(text)
+        groups = (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500))
+        for group in groups:
+            texts = [text or "" for text in group.column(1).to_pylist()]
+            for name, ids in zip(group.column(0).to_pylist(), encoder.encode(texts)):
                 parts += [ids, end]
                 names.append(name)
                 sizes.append(len(ids) // 4 + 1)
@@ -177,6 +210,7 @@ def write(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, id_col
                     names, sizes, parts, held = [], [], [], 0
         if names:
             yield block()
+        encoder.memo.clear()  # the process lives on and serves other tasks
 
     ordered = docs.select(docs[id_col].cast("bigint").alias("_id"), docs[text_col].alias("_text")).orderBy("_id")
     ordered.mapInArrow(run, SCHEMA).write.option("compression", "zstd").parquet(folder)
