@@ -11,12 +11,15 @@ from tallyspark.llm import bpe, fingerprints, mixing, perspectives, repeats, sim
 from tallyspark.llm.ordering import new_folder
 
 END_OF_TEXT = 2
+ROWS_PER_BATCH = 1000
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 # Each language with enough good text is a domain; poor text of any language is one more.
 DOMAIN_SHARES = {"en": 0.5, "de": 0.15, "fr": 0.15, "es": 0.12, "poor": 0.08}
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of ``root``. Texts can be long, so Python workers get few rows at a time from now on."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
