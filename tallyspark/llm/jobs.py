@@ -17,9 +17,9 @@ URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/":
 DOMAIN_SHARES = {"en": 0.5, "de": 0.15, "fr": 0.15, "es": 0.12, "poor": 0.08}
 
 
-def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def table(spark: SparkSession, root: str, name: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """A table of ``root``. Texts can be long, so Python workers get few rows at a time from now on."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
@@ -48,7 +48,7 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
 
 def best_matches(spark: SparkSession, root: str) -> DataFrame:
     """For every twentieth vector, the 20 other vectors with the highest inner product, on a scale of 64 steps per unit."""
-    rows = table(spark, root, "embeddings")
+    rows = table(spark, root, "embeddings", topk.BLOCK_ROWS)
     steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
     rows = rows.select("vec_id", F.when(finite, steps).alias("steps"))
