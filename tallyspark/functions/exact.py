@@ -82,19 +82,19 @@ def mean_of(values: Column, scale_in: int = 2, scale_out: int = 6,
 def shortest_decimal(x: Column) -> Column:
     """A double read as its shortest decimal form (0.1 stays 0.1, not 0.1000000000000000055).
 
-    The result is ``decimal(20,18)``: factors and deviations are small numbers,
-    and a magnitude of 100 or more raises rather than losing digits.
+    The result is ``decimal(25,18)``: its product with a ``decimal(12,2)`` amount
+    still has every digit, and a magnitude of ten million or more raises.
     """
     return x.cast(FACTOR)
 
 
-FACTOR = "decimal(20,18)"
+FACTOR = "decimal(25,18)"
 
 
 def times_factor_round(amount: Column, factor: Column, result_type: str = "decimal(10,2)") -> Column:
     """``amount * factor`` rounded half away from zero to 2 places, exactly.
 
-    ``amount`` is a 2-place decimal and ``factor`` a ``decimal(20,18)``; the
+    ``amount`` is a 2-place decimal and ``factor`` a ``decimal(25,18)``; the
     product keeps all 20 fraction digits, so only the final rounding happens.
     """
     product = amount.cast("decimal(12,2)") * factor.cast(FACTOR)

@@ -10,10 +10,10 @@ pre-aggregates map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.exact import exact_mean, mean_of, pct_change
+from tallyspark.functions.exact import cents, exact_mean, mean_of, pct_change, rounded_quotient, scaled_by_ratio_round
 from tallyspark.functions.ordering import as_date, as_decimal
 from tallyspark.operators.variance import DEFAULT_THRESHOLD, anomaly_label, is_flagged
 
@@ -229,12 +229,12 @@ def actual_revenue_forecast(variance: DataFrame, projections: DataFrame, train_b
                             min_days: int = 2) -> DataFrame:
     """Forecast actual revenue from a projection and the club's weekday gap.
 
-    Training rows are reconciled rows dated before ``train_before``. For each
-    club and weekday the model is the mean revenue variance percentage (the
-    typical gap between projection and actual on that weekday); with fewer
-    than ``min_days`` training rows it falls back to the club's mean over all
-    weekdays, and with no training rows to no adjustment. Each projection
-    dated on or after ``train_before`` then gets
+    Training rows are reconciled rows with both revenues dated before
+    ``train_before``. For each club and weekday the gap is the percentage by
+    which total actual revenue exceeded total projected revenue, so a day
+    with a tiny projection weighs little. With fewer than ``min_days`` days,
+    or nothing projected, the club's gap over all weekdays counts, and
+    without that, no gap. Each projection dated on or after ``train_before`` gets
 
         forecast_revenue = projected_revenue * (1 + gap_pct / 100)
 
@@ -242,23 +242,42 @@ def actual_revenue_forecast(variance: DataFrame, projections: DataFrame, train_b
     rows (``date, location_id, projected_revenue``).
     """
     cutoff = as_date(train_before)
-    train = variance.where((F.col("date") < cutoff) & F.col(PCT).isNotNull())
+    both = F.col("projected_revenue").isNotNull() & F.col("actual_revenue").isNotNull()
     weekday = (F.weekday("date") + 1).cast("int")
-    by_day = (train.groupBy("location_id", weekday.alias("weekday"))
-              .agg(F.count(F.lit(1)).alias("wd_days"), mean_of(F.col(PCT)).alias("wd_gap")))
-    by_club = train.groupBy("location_id").agg(F.count(F.lit(1)).alias("club_days"),
-                                               mean_of(F.col(PCT)).alias("club_gap"))
-    later = (projections.where(F.col("date") >= cutoff)
-             .select("date", "location_id", "projected_revenue", weekday.alias("weekday")))
-    joined = (later.join(by_day, ["location_id", "weekday"], "left")
-              .join(by_club, "location_id", "left"))
-    gap = (F.when(F.col("wd_days") >= min_days, F.col("wd_gap"))
-           .when(F.col("club_days") > 0, F.col("club_gap"))
-           .otherwise(F.lit(0).cast("decimal(22,6)")))
-    basis = (F.when(F.col("wd_days") >= min_days, F.lit("club_weekday"))
-             .when(F.col("club_days") > 0, F.lit("club")).otherwise(F.lit("none")))
-    factor = F.lit(1).cast("decimal(20,6)") + gap.cast("decimal(20,6)") / F.lit(100)
-    forecast = F.round(F.col("projected_revenue") * factor.cast("decimal(20,8)"), 2).cast("decimal(12,2)")
+    by_day = (variance.where((F.col("date") < cutoff) & both).groupBy("location_id", weekday.alias("weekday"))
+              .agg(F.count(F.lit(1)).alias("days"), F.sum("projected_revenue").alias("p"), F.sum("actual_revenue").alias("a")))
+    club = Window.partitionBy("location_id")  # seven rows at most
+
+    def gap_of(actual: Column, projected: Column) -> Column:
+        return rounded_quotient(cents(actual - projected) * F.lit(100), cents(projected), 6, "decimal(22,6)")
+
+    gaps = by_day.select("location_id", "weekday", F.when(F.col("days") >= min_days, gap_of(F.col("a"), F.col("p"))).alias("wd_gap"),
+                         gap_of(F.sum("a").over(club), F.sum("p").over(club)).alias("club_gap"))
+    per_club = gaps.groupBy("location_id").agg(
+        F.max("club_gap").alias("club_gap"), F.map_from_entries(F.collect_list(F.struct("weekday", "wd_gap"))).alias("wd_gaps"))
+    joined = (projections.where(F.col("date") >= cutoff)
+              .select("date", "location_id", "projected_revenue", weekday.alias("weekday")).join(per_club, "location_id", "left"))
+    wd_gap = F.try_element_at("wd_gaps", F.col("weekday"))
+    gap = F.coalesce(wd_gap, F.col("club_gap"), F.lit(0).cast("decimal(22,6)"))
+    basis = (F.when(wd_gap.isNotNull(), F.lit("club_weekday"))
+             .when(F.col("club_gap").isNotNull(), F.lit("club")).otherwise(F.lit("none")))
+    factor = (F.lit(100).cast("decimal(22,6)") + gap).cast("decimal(23,6)")
+    forecast = F.round(F.col("projected_revenue") * factor / F.lit(100), 2).cast("decimal(30,2)")
     return joined.select("date", "location_id", "weekday", "projected_revenue",
-                         gap.cast("decimal(22,6)").alias("expected_gap_pct"), basis.alias("basis"),
-                         forecast.alias("forecast_revenue"))
+                         gap.alias("expected_gap_pct"), basis.alias("basis"), forecast.alias("forecast_revenue"))
+
+
+def revenue_variance_causes(variance: DataFrame) -> DataFrame:
+    """Per club and month, the revenue variance split into more or fewer visits and more or less revenue per visit.
+
+    The visits effect of a day is the change in visits at the projected revenue per
+    visit, rounded half away from zero to cents; the spend effect is the rest.
+    Days that lack a revenue or attendance, or with no projected visits, do not count.
+    """
+    pa, aa = F.col("projected_attendance"), F.col("actual_attendance")
+    rows = variance.where(F.col("revenue_variance").isNotNull() & aa.isNotNull() & (pa != 0))
+    visits = scaled_by_ratio_round(F.col("projected_revenue"), aa.cast("bigint") - pa, pa, "decimal(20,2)")
+    return (rows.withColumn("_visits", visits).groupBy("location_id", F.trunc("date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("days"), F.sum("revenue_variance").cast("decimal(21,2)").alias("revenue_variance"),
+                 F.sum("_visits").cast("decimal(22,2)").alias("visits_effect"),
+                 F.sum(F.col("revenue_variance") - F.col("_visits")).cast("decimal(22,2)").alias("spend_effect")))

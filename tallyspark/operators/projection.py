@@ -25,9 +25,6 @@ from tallyspark.functions.exact import pct_change
 FALLBACK_REVENUE = Decimal("2500.00")
 FALLBACK_ATTENDANCE = 150
 
-# Largest scenario table accepted; scenarios are inlined into the plan.
-MAX_SCENARIOS = 10_000
-
 
 def latest_flash(flash: DataFrame, locations: DataFrame, before=None, kept: bool = False) -> DataFrame:
     """Each known club's newest kept projection (strictly before ``before`` if given).
@@ -113,35 +110,17 @@ def trend_projection(drivers: DataFrame, start_date, days: int = 120) -> DataFra
         scaled_by_ratio_trunc(F.col("base_attendance"), num, den).alias("projected_attendance"))
 
 
-def _scenario_array(scenarios: DataFrame):
-    """The scenario table as a literal array of structs, after checking its size.
-
-    Scenarios are a small, fixed list of what-if cases; inlining them keeps
-    the product with the projections a per-row ``explode`` instead of a join.
-    """
-    rows = scenarios.select("scenario_id", "name", "revenue_deviation", "attendance_deviation").take(MAX_SCENARIOS + 1)
-    if len(rows) > MAX_SCENARIOS:
-        raise ValueError(f"more than {MAX_SCENARIOS} scenarios")
-    items = [F.struct(F.lit(r["scenario_id"]).cast("bigint").alias("scenario_id"),
-                      F.lit(r["name"]).cast("string").alias("name"),
-                      F.lit(None if r["revenue_deviation"] is None else repr(float(r["revenue_deviation"])))
-                      .cast(FACTOR).alias("rdev"),
-                      F.lit(None if r["attendance_deviation"] is None else repr(float(r["attendance_deviation"])))
-                      .cast(FACTOR).alias("adev"))
-             for r in rows]
-    empty = "array<struct<scenario_id:bigint,name:string,rdev:decimal(20,18),adev:decimal(20,18)>>"
-    return F.array(*items) if items else F.array().cast(empty)
-
-
 def _with_outcomes(kept: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Every projection under every scenario. The planner sends the smaller side to the other."""
     one = F.lit(1).cast(FACTOR)
-    rows = kept.select("date", "location_id", "projected_revenue", "projected_attendance",
-                       F.explode(_scenario_array(scenarios)).alias("s"))
-    att = times_factor_trunc(F.col("projected_attendance"), one + F.col("s.adev"))
+    cases = scenarios.select("scenario_id", F.col("name").alias("scenario_name"),
+                             (one + shortest_decimal(F.col("revenue_deviation"))).alias("_revenue_factor"),
+                             (one + shortest_decimal(F.col("attendance_deviation"))).alias("_attendance_factor"))
+    rows = kept.select("date", "location_id", "projected_revenue", "projected_attendance").crossJoin(cases)
+    att = times_factor_trunc(F.col("projected_attendance"), F.col("_attendance_factor"))
     return rows.select(
-        F.col("s.scenario_id").alias("scenario_id"), F.col("s.name").alias("scenario_name"),
-        "date", "location_id", "projected_revenue", "projected_attendance",
-        times_factor_round(F.col("projected_revenue"), one + F.col("s.rdev")).alias("actual_revenue"),
+        "scenario_id", "scenario_name", "date", "location_id", "projected_revenue", "projected_attendance",
+        times_factor_round(F.col("projected_revenue"), F.col("_revenue_factor")).alias("actual_revenue"),
         F.when(att.isNotNull(), F.greatest(att, F.lit(0))).alias("actual_attendance"))
 
 
@@ -161,7 +140,7 @@ def scenario_outcomes(flash: DataFrame, scenarios: DataFrame, locations: DataFra
     known = locations.select(F.col("id").alias("location_id"))
     kept = kept_flash(flash).join(known, "location_id", "left_semi")
     outcomes = _with_outcomes(kept, scenarios)
-    pct = pct_change(F.col("actual_revenue"), F.col("projected_revenue"))
+    pct = pct_change(F.col("actual_revenue"), F.col("projected_revenue"), row_level=True)
     totals = outcomes.groupBy("scenario_id").agg(
         F.sum("projected_revenue").alias("p"), F.sum("actual_revenue").alias("r"),
         F.sum("actual_attendance").alias("a"), F.count_if(is_flagged(pct, threshold)).alias("flagged_days"))

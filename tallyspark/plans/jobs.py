@@ -413,3 +413,21 @@ def anomaly_alert_latency(spark: SparkSession, root: str) -> DataFrame:
 def scenario_variance_by_location(spark: SparkSession, root: str) -> DataFrame:
     fd = Feeds(spark, root)
     return projection.scenario_variance_by_location(fd.daily_flash, fd.scenarios, fd.locations)
+
+
+def revenue_variance_causes(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.revenue_variance_causes(_variance(spark, root))
+
+
+def full_refresh(spark: SparkSession, root: str, start_date=DATA_START, days: int = 90, scenario_id: int = 20) -> DataFrame:
+    """Replace the stored tables with a projection series and its what-if actuals under one scenario."""
+    fd = Feeds(spark, root)
+    kept = loads.location_decisions(fd.locations).where(F.col("reason").isNull()).drop("reason")
+    ids = kept.select(F.col("id").alias("location_id")).distinct()
+    series = (projection.trend_projection(fd.plan_drivers, start_date, days).join(ids, "location_id", "left_semi")
+              .withColumn("loaded_at", F.col("date").cast("timestamp")))
+    outcomes = projection.apply_deviation(series, fd.scenarios.where(F.col("scenario_id") == scenario_id))
+    tables = {"locations": kept, "daily_flash": series,
+              "members": loads.member_decisions(fd.members, ids).where(F.col("reason").isNull()).drop("reason"),
+              "daily_actuals": outcomes.drop("scenario_id").withColumn("loaded_at", F.col("date").cast("timestamp"))}
+    return loads.full_refresh(spark, tables, _fresh_store(spark, "full_refresh"))
