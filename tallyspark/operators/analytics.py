@@ -72,9 +72,8 @@ def top_locations_by_abs_variance(variance: DataFrame, k: int = 10) -> DataFrame
     The ranking is a top-k (``orderBy`` + ``limit`` plans as a per-partition
     top-k and a merge); only the ``k`` survivors are numbered.
     """
-    per_club = (_scored(variance).groupBy("location_id")
-                .agg(F.any_value("location_name").alias("location_name"),
-                     F.count(F.lit(1)).alias("scored_days"),
+    per_club = (_scored(variance).groupBy("location_id", "location_name")
+                .agg(F.count(F.lit(1)).alias("scored_days"),
                      mean_of(F.abs(F.col(PCT))).alias("mean_abs_pct")))
     order = [F.col("mean_abs_pct").desc(), F.col("location_id").asc()]
     top = per_club.orderBy(*order).limit(k)

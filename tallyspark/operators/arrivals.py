@@ -77,12 +77,13 @@ def restated_facts(flash: DataFrame, actuals: DataFrame) -> DataFrame:
     """
     key = ["table_name", *FACT_KEY]
     rows = unified_facts(flash, actuals)
-    first = F.struct(F.col("loaded_at"), F.col("revenue").isNull(), F.col("revenue"),
+    first = F.struct(F.col("first_at"), F.col("revenue").isNull(), F.col("revenue"),
                      F.col("attendance").isNull(), F.col("attendance"))
-    last = F.struct((-F.unix_micros("loaded_at")).alias("t"), F.col("revenue").isNull(),
+    last = F.struct((-F.unix_micros("last_at")).alias("t"), F.col("revenue").isNull(),
                     F.col("revenue"), F.col("attendance").isNull(), F.col("attendance"))
     versions = (rows.groupBy(*key, "revenue", "attendance")
-                .agg(F.min(first).alias("first"), F.min(last).alias("last")))
+                .agg(F.min("loaded_at").alias("first_at"), F.max("loaded_at").alias("last_at"))
+                .select(*key, first.alias("first"), last.alias("last")))
     per_key = (versions.groupBy(*key)
                .agg(F.count(F.lit(1)).alias("versions"),
                     F.min("first").alias("first"), F.min("last").alias("last")))

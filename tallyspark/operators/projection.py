@@ -161,13 +161,15 @@ def roll_forward_chain(base: DataFrame, present: DataFrame, drivers: DataFrame,
     the range. Walking the days in order, a day with a projection resets the
     chain to it, and a day without one gets the previous day's value times the
     club's factors (revenue rounded to cents, attendance truncated), which
-    later days then build on. Only clubs with a plan-driver row are rolled.
+    later days then build on. A club without a plan-driver row keeps its values: its factors are 1.
 
     Each club's days are gathered into one array (bounded by the range
     length) and walked inside one JVM ``aggregate`` expression.
     """
-    rf, af = shortest_decimal(F.col("revenue_factor")), shortest_decimal(F.col("attendance_factor"))
-    clubs = base.join(drivers.select("location_id", "revenue_factor", "attendance_factor"), "location_id")
+    factors = drivers.select("location_id", F.lit(True).alias("driven"), "revenue_factor", "attendance_factor")
+    clubs = base.join(factors, "location_id", "left")
+    rf, af = (F.when(F.col("driven"), shortest_decimal(F.col(c))).otherwise(F.lit(1).cast(FACTOR))
+              for c in ("revenue_factor", "attendance_factor"))
     grid = clubs.select("location_id", F.col("projected_revenue").alias("r0"), F.col("projected_attendance").alias("a0"),
                         rf.alias("rf"), af.alias("af"),
                         F.explode(F.sequence(as_date(start_date), as_date(end_date))).alias("date"))

@@ -316,6 +316,10 @@ def late_arrivals(actuals: DataFrame, min_lag_days: int = 2) -> DataFrame:
             .where(F.col("lag_days") >= min_lag_days))
 
 
+# Tasks over which the rows of one club are dealt when clubs are looked up.
+CLUB_SHARES = 16
+
+
 def quarantine_reasons(feed: DataFrame, table_name: str, location_ids: DataFrame) -> DataFrame:
     """Every raw fact row with the load decision: NULL ``reason`` means accepted.
 
@@ -324,38 +328,31 @@ def quarantine_reasons(feed: DataFrame, table_name: str, location_ids: DataFrame
     ``superseded`` (another passing row of the key came first, including an
     identical copy listed once already).
 
-    No step ranks all rows of a key in one task: the first delivery per key is
-    found with a group limit that drops copies before the shuffle; rows that
-    differ from it are superseded outright (a join on the key, which the
-    adaptive planner splits when one key is hot); and identical copies of it
-    are counted with a partially aggregated group-by, one accepted and the
-    rest regenerated as superseded rows.
+    Identical rows are counted first, so copies collapse before the shuffle.
+    The first delivery per key (a group limit that also works before the
+    shuffle) meets the counted rows on all columns, and clubs are looked up with
+    the rows of each club dealt over several tasks, so neither a much-restated
+    key nor a large club gathers in one task. Copies are given back at the end.
     """
     rev, att = FACT_MEASURES[table_name]
-    key = list(FACT_KEY)
-    known = location_ids.select(F.col("location_id"), F.lit(True).alias("_known")).distinct()
+    cols = [*FACT_KEY, rev, att, "loaded_at"]
     has_null = (F.col("date").isNull() | F.col("location_id").isNull()
                 | F.col(rev).isNull() | F.col(att).isNull())
-    checked = (feed.join(known, "location_id", "left")
-               .withColumn("reason", F.when(has_null, F.lit("null_value"))
-                           .when(F.col("_known").isNull(), F.lit("unknown_location"))))
-    cols = ["date", "location_id", rev, att, "loaded_at"]
-    failed = checked.where(F.col("reason").isNotNull()).select(*cols, "reason")
-    passing = checked.where(F.col("reason").isNull()).select(*cols)
-
-    first = keep_first(passing, rev, att).select(
-        *key, F.col(rev).alias("_r"), F.col(att).alias("_a"), F.col("loaded_at").alias("_t"))
-    joined = passing.join(first, key)
-    is_first = (F.col(rev) == F.col("_r")) & (F.col(att) == F.col("_a")) & (F.col("loaded_at") == F.col("_t"))
-    later = joined.where(~is_first).select(*cols, F.lit("superseded").alias("reason"))
-    copies = joined.where(is_first).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    accepted = copies.select(*cols, F.lit(None).cast("string").alias("reason"))
-    repeats = (copies.where(F.col("_n") > 1)
-               .select(*cols, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy"))
-               .select(*cols, F.lit("superseded").alias("reason")))
-    out = failed.unionByName(later).unionByName(accepted).unionByName(repeats)
-    return out.select(F.lit(table_name).alias("table_name"), "date", "location_id",
-                      F.col(rev).alias("revenue"), F.col(att).alias("attendance"), "loaded_at", "reason")
+    counted = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    first = keep_first(feed.where(~has_null), rev, att).select(*(F.col(c).alias(f"_{c}") for c in cols))
+    known = (location_ids.select("location_id").distinct()
+             .select("location_id", F.explode(F.sequence(F.lit(0), F.lit(CLUB_SHARES - 1))).alias("_share"),
+                     F.lit(True).alias("_known")))
+    same = [F.col(c) == F.col(f"_{c}") for c in cols[:-1]] + [F.col("loaded_at").eqNullSafe(F.col("_loaded_at"))]
+    checked = (counted.join(first, same, "left").select(*cols, "_n", F.col("_date").isNotNull().alias("_first"))
+               .withColumn("_share", F.pmod(F.xxhash64("date", rev, att, "loaded_at"), F.lit(CLUB_SHARES)).cast("int"))
+               .join(known, ["location_id", "_share"], "left")
+               .select(*cols, "_first", "_known", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy")))
+    reason = (F.when(has_null, F.lit("null_value"))
+              .when(F.col("_known").isNull(), F.lit("unknown_location"))
+              .when(~F.col("_first") | (F.col("_copy") > 1), F.lit("superseded")))
+    return checked.select(F.lit(table_name).alias("table_name"), "date", "location_id",
+                          F.col(rev).alias("revenue"), F.col(att).alias("attendance"), "loaded_at", reason.alias("reason"))
 
 
 def anomaly_alert_latency(anomalies: DataFrame, flash: DataFrame, actuals: DataFrame) -> DataFrame:

@@ -655,6 +655,9 @@ WITH vd AS ({VALIDATE_DAYS_SQL.replace(
     "DISTINCT date FROM (SELECT date FROM daily_flash UNION SELECT date FROM daily_actuals)")})
 SELECT * FROM vd"""
 
+# A club without a plan-driver row has no factors of its own: both are 1.
+_OWN_FACTOR = f"(CASE WHEN d.location_id IS NULL THEN CAST(1 AS DECIMAL(20,18)) ELSE {_FACTOR} END)"
+
 DAILY_RUN_SQL = f"""
 WITH kl AS {KEPT_LOCATIONS},
 sf AS (SELECT * FROM {_decided('daily_flash', 'projected_revenue', 'projected_attendance')} WHERE reason IS NULL),
@@ -667,9 +670,9 @@ lf AS (SELECT kl.id AS location_id,
        FROM kl LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY date DESC) AS n
                                          FROM sf WHERE date < DATE '2026-06-28') WHERE n = 1) k ON k.location_id = kl.id),
 rolled AS (SELECT lf.location_id,
-                  CAST(round(lf.r * {_FACTOR.format('d.revenue_factor')}, 2) AS DECIMAL(10,2)) AS revenue,
-                  CAST(trunc(CAST(lf.a AS DECIMAL(12,0)) * {_FACTOR.format('d.attendance_factor')}) AS INTEGER) AS attendance
-           FROM lf JOIN plan_drivers d ON d.location_id = lf.location_id
+                  CAST(round(lf.r * {_OWN_FACTOR.format('d.revenue_factor')}, 2) AS DECIMAL(10,2)) AS revenue,
+                  CAST(trunc(CAST(lf.a AS DECIMAL(12,0)) * {_OWN_FACTOR.format('d.attendance_factor')}) AS INTEGER) AS attendance
+           FROM lf LEFT JOIN plan_drivers d ON d.location_id = lf.location_id
            WHERE lf.location_id NOT IN (SELECT location_id FROM inf)),
 dayf AS (SELECT * FROM inf UNION ALL SELECT * FROM rolled),
 pairs AS (SELECT {_pct('CAST(a.revenue * 100 AS BIGINT)', 'CAST(f.revenue * 100 AS BIGINT)')} AS pct
@@ -696,9 +699,9 @@ lf AS (SELECT kl.id AS location_id,
               CASE WHEN k.date IS NULL THEN 150 ELSE k.attendance END AS a
        FROM kl LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY date DESC) AS n
                                          FROM sf WHERE date < DATE '2026-06-01') WHERE n = 1) k ON k.location_id = kl.id),
-clubs AS (SELECT lf.location_id, lf.r, lf.a, {_FACTOR.format('d.revenue_factor')} AS rf,
-                 {_FACTOR.format('d.attendance_factor')} AS af
-          FROM lf JOIN plan_drivers d ON d.location_id = lf.location_id),
+clubs AS (SELECT lf.location_id, lf.r, lf.a, {_OWN_FACTOR.format('d.revenue_factor')} AS rf,
+                 {_OWN_FACTOR.format('d.attendance_factor')} AS af
+          FROM lf LEFT JOIN plan_drivers d ON d.location_id = lf.location_id),
 chain(location_id, date, r, a, rf, af, rolled) AS (
   SELECT location_id, DATE '2026-05-31', r, a, rf, af, false FROM clubs
   UNION ALL

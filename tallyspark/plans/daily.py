@@ -11,7 +11,7 @@ consecutive days at a time:
    from its newest projection before that day (stored, incoming or rolled
    earlier in the run) and its roll-forward factors;
 4. stage the new rows in this run's folder, then append them to the stored
-   fact tables (a retry appends nothing twice);
+   fact tables (a retry goes on with the staged rows and appends none twice);
 5. re-read the stored tables and validate each day;
 6. record one summary row per day in ``run_log`` and the anomaly report in
    ``digests``;
@@ -29,6 +29,8 @@ of days in a run, and only one summary row per day reaches the driver.
 
 from __future__ import annotations
 
+import functools
+import itertools
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,6 +40,7 @@ from tallyspark.functions.ordering import as_date
 from tallyspark.operators import projection, reports
 from tallyspark.operators.quality import DayValidationError, date_frame, date_range, validate_days
 from tallyspark.operators.variance import daily_variance, flagged_anomalies
+from tallyspark.plans import runs
 from tallyspark.plans.loads import FACT_TABLES, LATEST_SNAPSHOT, LATEST_SNAPSHOT_SCHEMA, first_valid_arrivals
 from tallyspark.sources.feeds import Feeds
 from tallyspark.sources.schemas import FACT_KEY, FACT_MEASURES
@@ -57,49 +60,84 @@ def _day(value) -> date:
     return value if isinstance(value, date) else date.fromisoformat(str(value))
 
 
-def run_days(spark: SparkSession, raw_root: str, store_root: str, days: list,
-             run_id: str | None = None) -> DataFrame:
-    """Run consecutive business days in one pass; returns one summary row per day."""
-    raw = Feeds(spark, raw_root)
+def _done(store: TableStore, table: str, days: list[date]) -> set[tuple[date, str]]:
+    """The ``(date, run_id)`` pairs of ``days`` that ``table`` holds rows of."""
+    if not store.exists(table):
+        return set()
+    rows = store.read(table, schema=None).where(F.col("date").isin(days)).select("date", "run_id").distinct()
+    return {(r["date"], r["run_id"]) for r in rows.collect()}
+
+
+def run_days(spark: SparkSession, raw_root: str, store_root: str, days: list) -> DataFrame:
+    """Run consecutive business days in one pass; returns one summary row per day.
+
+    Days that an earlier call staged are finished from its staged rows, or, if
+    it has logged them, answered from the log. Rows delivered after a day was
+    staged come in through the delivery-window ingest.
+    """
     store = TableStore(spark, store_root)
-    run_id = run_id or new_run_id()
     days = sorted(_day(d) for d in days)
+    staged_by = runs.staged(store, [d.isoformat() for d in days])
+    logged = _done(store, RUN_LOG, days)
+
+    def state(day: date) -> tuple[str | None, bool]:
+        run_id = staged_by.get(day.isoformat())
+        return run_id, (day, run_id) in logged
+
+    parts = []
+    for (run_id, finished), group in itertools.groupby(days, state):
+        group = list(group)
+        if finished:
+            parts.append(store.read(RUN_LOG, schema=None).where((F.col("run_id") == run_id) & F.col("date").isin(group))
+                         .select(*SUMMARY_COLUMNS))
+        else:
+            parts.append(_run_group(spark, raw_root, store, group, run_id))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def _stage(raw: Feeds, store: TableStore, days: list[date], base: DataFrame, locations: DataFrame, run_id: str) -> None:
+    """Write the new rows of both fact tables, rolled projections included, to the folder of the run."""
     lo, hi = days[0], days[-1]
-    in_run = (F.col("date") >= as_date(lo)) & (F.col("date") <= as_date(hi))
-
-    locations = store.read("locations")
-    if locations.isEmpty():
-        raise ValueError("no locations are stored: load locations before running a day")
+    in_run = F.col("date").between(as_date(lo), as_date(hi))
     kept_ids = locations.select(F.col("id").alias("location_id")).distinct()
-
-    staged = {}
     for table in FACT_TABLES:
         rev, att = FACT_MEASURES[table]
-        stored = store.read(table)
-        stored_run = stored.where(in_run)
+        stored_run = store.read(table).where(in_run)
         incoming = first_valid_arrivals(raw.table(table).where(in_run), table, kept_ids)
         new = (incoming.join(stored_run.select(*FACT_KEY), list(FACT_KEY), "left_anti")
                .withColumn("rolled", F.lit(False)))
         if table == "daily_flash":
-            base = latest_before(store, lo, locations, stored)
             present = stored_run.select(*FACT_KEY, rev, att).unionByName(new.select(*FACT_KEY, rev, att))
             rolled = (projection.roll_forward_chain(base, present, raw.plan_drivers, lo, hi)
                       .select(*FACT_KEY, rev, att, F.current_timestamp().alias("loaded_at"),
                               F.lit(True).alias("rolled")))
             new = new.unionByName(rolled)
-        path = f"runs/{run_id}/{table}"
-        store.create(new, path)
-        staged[table] = store.read(path, schema=new.schema)
-        store.append(staged[table].drop("rolled"), table)
+        store.create(new, f"runs/{run_id}/{table}")
+    runs.record(store, [d.isoformat() for d in days], run_id)
+
+
+def _run_group(spark: SparkSession, raw_root: str, store: TableStore, days: list[date], run_id: str | None) -> DataFrame:
+    """Stage the days, unless ``run_id`` has done so, then append, validate, report and log them."""
+    lo, hi = days[0], days[-1]
+    in_run = F.col("date").between(as_date(lo), as_date(hi))
+    locations = store.read("locations")
+    if locations.isEmpty():
+        raise ValueError("no locations are stored: load locations before running a day")
+    base = latest_before(store, lo, locations, store.read("daily_flash"))
+    resumed = run_id is not None
+    if not resumed:
+        run_id = new_run_id()
+        _stage(Feeds(spark, raw_root), store, days, base, locations, run_id)
 
     per_day = {d: {"f": 0, "a": 0, "r": 0} for d in days}
     for table, key in (("daily_flash", "f"), ("daily_actuals", "a")):
-        for r in (staged[table].groupBy("date")
+        staged = store.read(f"runs/{run_id}/{table}", schema=None).where(in_run)
+        runs.append_missing(store, staged.drop("rolled"), table, resumed)
+        for r in (staged.groupBy("date")
                   .agg(F.count_if(~F.col("rolled")).alias("n"), F.count_if(F.col("rolled")).alias("r"))
                   .collect()):
             per_day[r["date"]][key] = r["n"]
-            if key == "f":
-                per_day[r["date"]]["r"] = r["r"]
+            per_day[r["date"]]["r"] += r["r"]
 
     flash_run = store.read("daily_flash").where(in_run)
     actuals_run = store.read("daily_actuals").where(in_run)
@@ -107,14 +145,17 @@ def run_days(spark: SparkSession, raw_root: str, store_root: str, days: list,
     statuses = {r["date"]: r["status"]
                 for r in validate_days(flash_run, actuals_run, locations, date_frame(spark, days)).collect()}
     anomalies = flagged_anomalies(daily_variance(flash_run, actuals_run, locations), ordered=False)
-    digest = reports.anomaly_digest_by_date(anomalies, days)
-    store.append(digest.select("date", "line_no", "line"), DIGESTS, by_date=False)
+    reported = _done(store, DIGESTS, days)
+    unreported = [d for d in days if (d, run_id) not in reported]
+    if unreported:
+        digest = reports.anomaly_digest_by_date(anomalies.where(F.col("date").isin(unreported)), unreported)
+        store.append(digest.select("date", "line_no", "line", F.lit(run_id).alias("run_id")), DIGESTS, by_date=False)
     counts = {r["date"]: r["n"] for r in anomalies.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     rows = [(d, per_day[d]["f"], per_day[d]["a"], per_day[d]["r"], statuses[d], counts.get(d, 0)) for d in days]
     summary = spark.createDataFrame(rows, SUMMARY_SCHEMA)
     finished = datetime.now(timezone.utc).replace(tzinfo=None)
-    store.append(summary.select("*", F.lit(run_id).alias("run_id"), F.lit(finished).alias("finished_at")),
+    store.append(summary.select("*", F.lit(run_id).alias("run_id"), F.lit(finished).alias("finished_at")).coalesce(1),
                  RUN_LOG, by_date=False)
     return summary
 
@@ -155,11 +196,10 @@ def save_latest(store: TableStore, last_day: date, base: DataFrame, flash_run: D
     snap.write.mode("append").partitionBy("as_of").parquet(store.path(LATEST_SNAPSHOT))
 
 
-def run_day(spark: SparkSession, raw_root: str, store_root: str, run_date, gate: bool = True,
-            run_id: str | None = None) -> DataFrame:
+def run_day(spark: SparkSession, raw_root: str, store_root: str, run_date, gate: bool = True) -> DataFrame:
     """Run one business day; returns its summary row; raises when the day is not valid and ``gate``."""
     d = _day(run_date)
-    summary = run_days(spark, raw_root, store_root, [d], run_id)
+    summary = run_days(spark, raw_root, store_root, [d])
     status = summary.first()["status"]
     if gate and status != "ok":
         raise DayValidationError(f"validation failed for {d.isoformat()} ({status})", summary.collect())
@@ -180,25 +220,13 @@ def backfill_days(spark: SparkSession, raw_root: str, store_root: str, start_dat
 
     Dates are processed in ascending runs of ``chunk_days`` consecutive days,
     each one pass (:func:`run_days`); rolled projections of later days build on
-    rows stored or rolled for earlier days. Finished dates are recorded in
-    ``run_log``; a restart skips them and resumes at the next date, and since
-    every append skips stored keys, no date is appended twice. Returns the
-    summaries of the range.
+    rows stored or rolled for earlier days. A restart answers finished dates
+    from the log and goes on with the staged rows of the run that was stopped,
+    so no date is appended, reported or logged twice. Returns the summaries of
+    the range.
     """
-    store = TableStore(spark, store_root)
     days = date_range(str(start_date), str(end_date))
-    lo, hi = as_date(days[0]), as_date(days[-1])
-    done = set()
-    if store.exists(RUN_LOG):
-        done = {r["date"] for r in store.read(RUN_LOG, schema=None)
-                .where((F.col("date") >= lo) & (F.col("date") <= hi)).select("date").distinct().collect()}
-    pending = [d for d in days if d not in done]
-    chunk: list = []
-    for d in pending:
-        if chunk and ((d - chunk[-1]).days != 1 or len(chunk) >= chunk_days):
-            run_days(spark, raw_root, store_root, chunk)
-            chunk = []
-        chunk.append(d)
-    if chunk:
-        run_days(spark, raw_root, store_root, chunk)
-    return run_log(store).where((F.col("date") >= lo) & (F.col("date") <= hi)).orderBy("date")
+    for at in range(0, len(days), chunk_days):
+        run_days(spark, raw_root, store_root, days[at:at + chunk_days])
+    return (run_log(TableStore(spark, store_root))
+            .where(F.col("date").between(as_date(days[0]), as_date(days[-1]))).orderBy("date"))

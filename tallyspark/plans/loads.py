@@ -16,13 +16,15 @@ table it is overwriting.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.ordering import as_timestamp
 from tallyspark.operators.arrivals import keep_first
 from tallyspark.operators.quality import conform_table, constraint_violations, quarantine_reasons
+from tallyspark.plans import runs
 from tallyspark.sources.feeds import Feeds
 from tallyspark.sources.schemas import FACT_KEY, FACT_MEASURES, MAX_LENGTH
 from tallyspark.sources.store import CORE_TABLES, TableStore, new_run_id
@@ -93,49 +95,43 @@ def history_bulk_load(spark: SparkSession, raw_root: str, store_root: str,
     """
     raw = Feeds(spark, raw_root)
     store = TableStore(spark, store_root)
-    read_counts = []
-
-    loc = location_decisions(raw.locations).persist(StorageLevel.MEMORY_AND_DISK)
-    store.replace(loc.where(F.col("reason").isNull()).drop("reason"), "locations", publish=False)
-    store.replace(loc.where(F.col("reason").isNotNull()), "quarantine/locations", publish=False)
-    read_counts.append(("locations", loc))
+    run_id = new_run_id()
+    counts = []
+
+    def decide(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Write all decisions on a feed once, and read back the kept and the refused rows."""
+        store.create(rows, f"decisions/{run_id}/{name}")
+        decided = store.read(f"decisions/{run_id}/{name}", schema=None)
+        counts.append(decided.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("reason").isNull()).alias("rows_written"))
+                      .select(F.lit(name).alias("table_name"), "rows_read", "rows_written"))
+        return decided.where(F.col("reason").isNull()), decided.where(F.col("reason").isNotNull())
+
+    kept, refused = decide("locations", location_decisions(raw.locations))
+    store.replace(kept.drop("reason"), "locations", publish=False)
+    store.replace(refused, "quarantine/locations", publish=False)
     kept_ids = store.read("locations").select(F.col("id").alias("location_id")).distinct()
 
-    mem = member_decisions(raw.members, kept_ids).persist(StorageLevel.MEMORY_AND_DISK)
-    store.replace(mem.where(F.col("reason").isNull()).drop("reason"), "members", publish=False)
-    store.replace(mem.where(F.col("reason").isNotNull()), "quarantine/members", publish=False)
-    read_counts.append(("members", mem))
+    kept, refused = decide("members", member_decisions(raw.members, kept_ids))
+    store.replace(kept.drop("reason"), "members", publish=False)
+    store.replace(refused, "quarantine/members", publish=False)
 
-    decided = []
+    refused_facts = []
     for table in FACT_TABLES:
         feed = raw.table(table)
         if fact_filter is not None:
             feed = feed.where(fact_filter)
-        d = fact_decisions(feed, table, kept_ids).persist(StorageLevel.MEMORY_AND_DISK)
-        store.replace(_to_fact_layout(d.where(F.col("reason").isNull()), table), table, publish=False)
-        decided.append(d)
-        read_counts.append((table, d))
-    refused = decided[0].unionByName(decided[1]).where(F.col("reason").isNotNull())
-    store.replace(refused, QUARANTINE_FACTS, by_date=False, publish=False)
-    # Snapshots saved by earlier daily runs describe the replaced tables: clear them.
+        kept, refused = decide(table, fact_decisions(feed, table, kept_ids))
+        store.replace(_to_fact_layout(kept, table), table, publish=False)
+        refused_facts.append(refused)
+    store.replace(refused_facts[0].unionByName(refused_facts[1]).withColumn("run_id", F.lit(run_id)),
+                  QUARANTINE_FACTS, by_date=False, publish=False)
+    # Snapshots and staged rows of earlier runs describe the replaced tables.
     store.replace(spark.createDataFrame([], LATEST_SNAPSHOT_SCHEMA), LATEST_SNAPSHOT, partition_by="as_of",
                   publish=False)
+    runs.forget(store)
     # Readers switch to all reloaded tables at once.
     store.publish()
-
-    # One job counts every table from the cached decisions: delivered rows and kept rows.
-    parts = [df.agg(F.count(F.lit(1)).alias("rows_read"),
-                    F.count_if(F.col("reason").isNull()).alias("rows_written"))
-             .select(F.lit(name).alias("table_name"), "rows_read", "rows_written")
-             for name, df in read_counts]
-    summary = parts[0]
-    for p in parts[1:]:
-        summary = summary.unionByName(p)
-    rows = summary.collect()
-    for _, df in read_counts:
-        df.unpersist()
-    return spark.createDataFrame([tuple(r) for r in rows],
-                                 "table_name string, rows_read bigint, rows_written bigint")
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 def full_refresh(spark: SparkSession, tables: dict[str, DataFrame], store_root: str) -> DataFrame:
@@ -159,6 +155,7 @@ def full_refresh(spark: SparkSession, tables: dict[str, DataFrame], store_root:
         store.replace(conformed[name].drop("violations"), name, publish=False)
     store.replace(spark.createDataFrame([], LATEST_SNAPSHOT_SCHEMA), LATEST_SNAPSHOT, partition_by="as_of",
                   publish=False)
+    runs.forget(store)
     store.publish()
     counts = None
     for name in CORE_TABLES:
@@ -181,38 +178,46 @@ def _stored_keys(store: TableStore, table: str, dates: DataFrame) -> DataFrame:
     return store.read(table).select(*FACT_KEY).join(dates, "date", "left_semi")
 
 
-def daily_fact_ingest(spark: SparkSession, raw_root: str, store_root: str,
-                      window_start, window_end, run_id: str | None = None) -> DataFrame:
+def _stage_window(raw: Feeds, store: TableStore, in_window: Column, run_id: str) -> None:
+    """Write the window's decisions to the folder of the run: NULL ``reason`` for the rows to append."""
+    kept_ids = store.read("locations").select(F.col("id").alias("location_id")).distinct()
+    for table in FACT_TABLES:
+        decided = fact_decisions(raw.table(table).where(in_window), table, kept_ids)
+        dates = raw.table(table).where(in_window).select("date").distinct()
+        stored = _stored_keys(store, table, dates).withColumn("_stored", F.lit(True))
+        reason = F.when(F.col("reason").isNull() & F.col("_stored"), F.lit("already_stored")).otherwise(F.col("reason"))
+        store.create(decided.join(stored, list(FACT_KEY), "left").withColumn("reason", reason).drop("_stored"),
+                     f"batches/{run_id}/{table}")
+
+
+def daily_fact_ingest(spark: SparkSession, raw_root: str, store_root: str, window_start, window_end) -> DataFrame:
     """Land one delivery window of both feeds into the stored fact tables.
 
     Incoming rows are those loaded in ``[window_start, window_end)``. Rows
     with a NULL key or measure, or an unknown club, are quarantined; per key
     the first delivery is taken, and keys already stored are skipped (also
-    quarantined, as ``already_stored``). The rows to append are first written
-    to a batch folder for this run, then appended from there, so a rerun of
-    the window, or a resume after a stop, appends nothing twice. Returns the
-    appended rows in the common layout with ``table_name``.
+    quarantined, as ``already_stored``). All decisions are first written to a
+    folder of the window's run. A rerun of the window, or a resume after a
+    stop, goes on from there: it appends and quarantines nothing twice and
+    returns the same rows, those that the window appended, in the common
+    layout with ``table_name``.
     """
-    raw = Feeds(spark, raw_root)
     store = TableStore(spark, store_root)
-    run_id = run_id or new_run_id()
-    kept_ids = store.read("locations").select(F.col("id").alias("location_id")).distinct()
-    in_window = (F.col("loaded_at") >= as_timestamp(window_start)) & (F.col("loaded_at") < as_timestamp(window_end))
-    batch_paths = []
-    for table in FACT_TABLES:
-        rev, att = FACT_MEASURES[table]
-        decided = fact_decisions(raw.table(table).where(in_window), table, kept_ids)
-        first = decided.where(F.col("reason").isNull())
-        stored = _stored_keys(store, table, first.select("date").distinct())
-        new = first.join(stored, list(FACT_KEY), "left_anti")
-        old = first.join(stored, list(FACT_KEY), "left_semi").withColumn("reason", F.lit("already_stored"))
-        batch = f"batches/{run_id}/{table}"
-        store.create(new.drop("reason"), batch)
-        store.append(decided.where(F.col("reason").isNotNull()).unionByName(old), QUARANTINE_FACTS, by_date=False)
-        staged = store.read(batch, schema=None)
-        store.append(_to_fact_layout(staged, table), table)
-        batch_paths.append(staged)
-    return batch_paths[0].unionByName(batch_paths[1]).select(
+    window = f"{window_start} to {window_end}"
+    run_id = runs.staged(store, [window]).get(window)
+    resumed = run_id is not None
+    if not resumed:
+        run_id = new_run_id()
+        in_window = (F.col("loaded_at") >= as_timestamp(window_start)) & (F.col("loaded_at") < as_timestamp(window_end))
+        _stage_window(Feeds(spark, raw_root), store, in_window, run_id)
+        runs.record(store, [window], run_id)
+    staged = {table: store.read(f"batches/{run_id}/{table}", schema=None) for table in FACT_TABLES}
+    for table, rows in staged.items():
+        runs.append_missing(store, _to_fact_layout(rows.where(F.col("reason").isNull()), table), table, resumed)
+    both = functools.reduce(DataFrame.unionByName, staged.values())
+    if not resumed or store.read(QUARANTINE_FACTS, schema=None).where(F.col("run_id") == run_id).isEmpty():
+        store.append(both.where(F.col("reason").isNotNull()).withColumn("run_id", F.lit(run_id)), QUARANTINE_FACTS, by_date=False)
+    return both.where(F.col("reason").isNull()).select(
         "table_name", "date", "location_id", "revenue", "attendance", "loaded_at")
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
 from result_compare import as_multiset
+from tallyspark.operators import projection
 from tallyspark.operators.quality import DayValidationError
 from tallyspark.plans import daily, jobs, loads, refresh
 from tallyspark.sources.store import TableStore
@@ -60,7 +62,8 @@ def test_daily_run_gates_logs_and_retries_without_duplicates(spark, raw, work_di
         daily.run_day(spark, raw, work_dir, day)
     assert store.read("daily_flash").where(F.col("date") == F.lit(day)).count() == flash_rows
     digest = store.read(daily.DIGESTS, schema=None).where(F.col("date") == F.lit(day))
-    assert digest.where(F.col("line_no") == 0).count() == 2  # one report per run
+    assert digest.where(F.col("line_no") == 0).count() == 1  # a retry reports nothing twice
+    assert store.read(daily.RUN_LOG, schema=None).count() == 1
 
 
 class _no_error:
@@ -96,9 +99,12 @@ def test_window_ingest_is_idempotent(spark, raw, work_dir):
     loads.history_bulk_load(spark, raw, work_dir, fact_filter=F.col("loaded_at") < F.to_timestamp(F.lit(start)))
     appended = loads.daily_fact_ingest(spark, raw, work_dir, start, end).count()
     assert appended > 0
-    again = loads.daily_fact_ingest(spark, raw, work_dir, start, end).count()
-    assert again == 0
     store = TableStore(spark, work_dir)
+    tables = [*loads.FACT_TABLES, loads.QUARANTINE_FACTS]
+    before = [store.read(t).count() for t in tables]
+    again = loads.daily_fact_ingest(spark, raw, work_dir, start, end).count()
+    assert again == appended
+    assert [store.read(t).count() for t in tables] == before
     for t in loads.FACT_TABLES:
         assert store.read(t).groupBy("date", "location_id").count().where("count > 1").count() == 0
 
@@ -121,18 +127,40 @@ def test_dashboard_refresh_publishes_all_datasets(spark, raw, work_dir):
     assert refresh.current_dashboard(spark, work_dir, "daily_variance").count() == counts["daily_variance"]
 
 
-def test_rerun_of_a_finished_chunk_adds_nothing(spark, raw, work_dir):
-    start = "2026-06-10"
-    loads.history_bulk_load(spark, raw, work_dir, fact_filter=F.col("date") < F.lit(start).cast("date"))
+def test_stopped_days_resume_with_the_same_summaries(spark, raw, work_dir, monkeypatch):
     days = [dt.date(2026, 6, 10) + dt.timedelta(days=i) for i in range(3)]
-    daily.run_days(spark, raw, work_dir, days)
-    daily.run_days(spark, raw, work_dir, [dt.date(2026, 6, 13)])
-    store = TableStore(spark, work_dir)
-    before = store.read("daily_flash").count()
-    again = daily.run_days(spark, raw, work_dir, days).collect()  # a rerun, as after a stop before logging
-    assert all(r["flash_appended"] == 0 and r["rolled_projections"] == 0 and r["actuals_appended"] == 0
-               for r in again)
-    daily.run_days(spark, raw, work_dir, [dt.date(2026, 6, 13), dt.date(2026, 6, 14)])  # reads the twice-saved snapshot
-    stored = TableStore(spark, work_dir).read("daily_flash")
-    assert stored.groupBy("date", "location_id").count().where("count > 1").count() == 0
-    assert stored.count() >= before
+    append = TableStore.append
+
+    def run(folder: str, stop_before: str | None):
+        loads.history_bulk_load(spark, raw, folder, fact_filter=F.col("date") < F.lit(days[0]))
+        if stop_before:
+            def stopping(self, df, name, by_date=None):
+                if name == stop_before:
+                    raise RuntimeError("stopped")
+                append(self, df, name, by_date)
+            monkeypatch.setattr(TableStore, "append", stopping)
+            with pytest.raises(RuntimeError, match="stopped"):
+                daily.backfill_days(spark, raw, folder, days[0], days[-1])
+            monkeypatch.setattr(TableStore, "append", append)
+        summary = daily.backfill_days(spark, raw, folder, days[0], days[-1]).collect()
+        store = TableStore(spark, folder)
+        assert store.read(daily.RUN_LOG, schema=None).count() == len(days)
+        digest = store.read(daily.DIGESTS, schema=None)
+        assert digest.where(F.col("line_no") == 0).count() == len(days)
+        keys = [as_multiset(store.read(t).select("date", "location_id").collect()) for t in loads.FACT_TABLES]
+        return summary, keys
+
+    whole = run(f"{work_dir}/whole", None)
+    for table in ("daily_actuals", daily.DIGESTS, daily.RUN_LOG):
+        assert run(f"{work_dir}/{table}", table) == whole
+
+
+def test_club_without_drivers_keeps_its_projection(spark):
+    # made-up rows: club 1 has factors, club 2 has none
+    base = spark.createDataFrame([(1, D("100.00"), 10), (2, D("80.00"), 8)],
+                                 "location_id bigint, projected_revenue decimal(10,2), projected_attendance int")
+    drivers = spark.createDataFrame([(1, 1.1, 0.95)], "location_id bigint, revenue_factor double, attendance_factor double")
+    none = spark.createDataFrame([], "date date, location_id bigint, projected_revenue decimal(10,2), projected_attendance int")
+    rolled = projection.roll_forward_chain(base, none, drivers, "2026-06-01", "2026-06-02")
+    assert {(r["location_id"], r["date"].day): (r["projected_revenue"], r["projected_attendance"]) for r in rolled.collect()} == {
+        (1, 1): (D("110.00"), 9), (1, 2): (D("121.00"), 8), (2, 1): (D("80.00"), 8), (2, 2): (D("80.00"), 8)}
