@@ -125,16 +125,16 @@ ANSWER = "root_key bigint, root_region bigint, first bigint, n_starts bigint"
 
 
 def _compare(rows: DataFrame, least: int) -> DataFrame:
-    """Starts in each stretch whose strings also start in another one under its key."""
+    """Starts in each stretch whose strings also start in another one under its key. Those with ``several`` copies are only compared with."""
     tasks = rows.count() // PER_TASK + 1
 
     def run(table: pa.Table) -> pa.Table:
         texts, counts = table["text"].to_pylist(), table["n_starts"].to_pylist()
         found, at, out = repeats(join_texts(texts), least), 0, []
         for i, (text, count, several) in enumerate(zip(texts, counts, table["several"].to_pylist())):
-            own = np.ones(count, bool) if several else found[at:at + count]
-            edges = np.flatnonzero(np.diff(np.concatenate([[False], own, [False]]))).tolist()
-            out += [(i, a, b - a) for a, b in zip(edges[::2], edges[1::2])]
+            if not several:
+                edges = np.flatnonzero(np.diff(np.concatenate([[False], found[at:at + count], [False]]))).tolist()
+                out += [(i, a, b - a) for a, b in zip(edges[::2], edges[1::2])]
             at += len(text) + 1
         rows, firsts, sizes = (pa.array(x, pa.int64()) for x in (zip(*out) if out else ((), (), ())))
         return pa.table({"root_key": table["root_key"].take(rows), "root_region": table["root_region"].take(rows),
@@ -167,7 +167,8 @@ ROW = ["root_key", "root_region", "first", "key", "region", "n_starts", "ahead",
 def _resolve(stretches: DataFrame, least: int) -> DataFrame:
     """The repeated starts of each stretch, as places in it."""
     rows = stretches.select(F.col("key").alias("root_key"), F.col("region").alias("root_region"), F.lit(0).cast("bigint").alias("first"), "*")
-    answers = []
+    # What has equal copies repeats from end to end, whatever else it meets. From here on it is a partner for the rest.
+    answers = [rows.where("several").select("root_key", "root_region", "first", "n_starts")]
     for width in FINER:
         crowded = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWDED).select("key")
         if crowded.isEmpty():
@@ -175,7 +176,7 @@ def _resolve(stretches: DataFrame, least: int) -> DataFrame:
         answers.append(_compare(rows.join(crowded, "key", "left_anti"), least))
         cut = stored(_finer(rows.join(crowded, "key", "left_semi"), least, width), "finer")
         equal = cut.groupBy("key", "region").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("root_key", "root_region", "first")).alias("at"))
-        answers.append(cut.join(equal.where("n > 1").select("key", "region"), ["key", "region"]).select("root_key", "root_region", "first", "n_starts"))
+        answers.append(cut.where("not several").join(equal.where("n > 1").select("key", "region"), ["key", "region"]).select("root_key", "root_region", "first", "n_starts"))
         partly = equal.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("key")
         one = equal.select(F.col("at.*"), "key", "region", (F.col("n") > 1).alias("more")).join(partly, "key")
         rows = stored(cut.join(one, ["root_key", "root_region", "first", "key", "region"])

@@ -101,6 +101,9 @@ def test_repeats_go_and_nothing_else(spark, monkeypatch, crowded):
     letters = lambda n: "".join(pick.choices("abcdefgh é\n", k=n))
     shared = letters(500)
     texts = [None, "", "short", letters(900), *(letters(pick.randint(0, 300)) + shared[pick.randint(0, 90):] + letters(200) for _ in range(8)), "ab" * 400, shared]
+    for footer in (letters(250) for _ in range(4)):
+        signed = [letters(500) + footer for _ in range(5)]
+        texts += [*signed, *signed[:2]]
     out = {r.doc_id: r for r in repeats.remove_repeats(documents(spark, texts), 400).collect()}
     data = [(text or "").encode() for text in texts]
     count = Counter(text[i:i + 400] for text in data for i in range(len(text) - 399))
