@@ -54,8 +54,8 @@ class Model:
         """How much shorter the toxic dictionary makes a text's windows: most, the three most, mean, number of windows, all clear gains."""
         data = text.lower().encode()
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
-        gains = np.sort([len(ordinary.compress(data[i:i + WINDOW])) - len(toxic.compress(data[i:i + WINDOW]))
-                         for i in range(0, max(1, len(data) - WINDOW // 4), WINDOW)])
+        last = max(0, len(data) - WINDOW)  # a whole window ends the text, so no byte is left out
+        gains = np.sort([len(ordinary.compress(data[i:i + WINDOW])) - len(toxic.compress(data[i:i + WINDOW])) for i in (*range(0, last, WINDOW), last)])
         return [gains[-1] / 10, gains[-3:].mean() / 10, gains.mean() / 10, np.log1p(len(gains)), np.log1p(np.maximum(gains - 4, 0).sum()), 1.0]
 
     def score(self, text: str) -> float:

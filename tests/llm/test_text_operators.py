@@ -133,6 +133,13 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     assert nothing.score("") == nothing.score("any text") == 0.5
 
 
+def test_toxic_words_count_up_to_the_end_of_a_text():
+    model = toxicity.Model(b" vilestword foulestword       ", b" plain ordinary       ", (1.0,) * 6)  # made-up words
+    for size in (0, 500, 520, 600, 1100):
+        start = "".join(random.Random(size).choices("abcdefgh ", k=size))
+        assert model.features(start + " vilestword foulestword")[0] > model.features(start + " qzjxkvwpym tnrqzlkjxwv")[0]
+
+
 def test_rates_reach_the_targets(spark):
     texts = ["the cat and the dog " * 5] * 30 + ["der hund und die katze " * 5] * 10 + [None, ""]
     docs = documents(spark, texts)
