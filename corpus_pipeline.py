@@ -24,10 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    found = simhash.near_duplicates(docs, words=3, max_bits=2)
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.select(COLUMNS).join(copies, "doc_id", "left_anti").select(COLUMNS)
+    """One row of each group of near-duplicates: the one with the smallest id. Rows may share an id or have none."""
+    rows = stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "rows")
+    found = stored(simhash.near_duplicates(rows, words=3, max_bits=2, id_col="row").select(F.col("doc_id").alias("row"), "component_id"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = found.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first.alias("row"))
+    copies = found.select("row").join(kept.select("row"), "row", "left_anti")
+    return rows.join(copies, "row", "left_anti").select(COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tallyspark.llm import (bpe, fingerprints, jobs, mixing, perspectives, repeats, simhash, suffixes, token_store, topk, toxicity,
                             url_filter)
 from tallyspark.llm.ordering import new_folder
@@ -169,3 +170,11 @@ def test_addresses_by_rule_and_by_words(spark):
     out = {r.page_id: r for r in url_filter.judge(pages, rules).collect()}
     assert [(out[i].host, out[i].path, out[i].rule) for i in range(len(urls))] == list(urls.values())
     assert all(r.verdict == rules[r.rule] if r.rule else r.verdict in ("allow", "block") for r in out.values())
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    text, other = (" ".join(f"{start}{i}" for i in range(100)) for start in ("one", "two"))
+    rows = [(5, text), (5, text), (None, text), (7, text), (None, other), (None, other), (5, "something else entirely")]
+    docs = spark.createDataFrame([(i, text, "en", "made up", len(text)) for i, text in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(5, text), (None, other), (5, "something else entirely")])
