@@ -2,13 +2,14 @@
 
 A document rarely belongs to one domain alone. A classifier learnt from a labelled
 table gives each document a probability for every domain, and the rates are chosen so
-that the expected words of each domain match the targets. They solve a least-squares
-problem with nonnegative rates by projected gradient steps, all starting from rate 1,
-so the rates stay as even as the targets allow.
+that the expected words of each domain match the targets. Of all nonnegative rates that
+do, they are the ones with the least squared distance from 1, so they stay as even as the
+targets allow. Such a rate is 1 plus the document's probabilities times one number for each
+domain, its pull, or 0 if that is negative. Newton's method finds the pulls.
 
 Documents with equal probabilities get equal rates. So probabilities are rounded to
-steps of 1/STEPS and the words of equal documents are added up first; the steps then
-run on these sums, and a document's rate follows from the gradients alone.
+steps of 1/STEPS and the words of equal documents are added up first; Newton's method then
+runs on these sums, and a document's rate follows from the pulls alone.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from tallyspark.llm.ordering import stored
 BUCKETS = 4096
 EVIDENCE = 10  # a longer text is no surer of its domain than this many letter groups make it
 STEPS = 32
+FIRM = 1e-9  # keeps the pulls finite where no rates meet the targets
 TRAIN_ROWS = 20_000
 
 
@@ -90,56 +92,66 @@ def memberships(docs: DataFrame, classifier: Classifier) -> DataFrame:
     return docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]).mapInArrow(run, "doc_id bigint, n_words bigint, steps array<bigint>")
 
 
-def _rates(steps: pa.Array, domains: int, gradients: list[np.ndarray]) -> np.ndarray:
-    shares = steps.flatten().to_numpy().reshape(-1, domains) / STEPS
-    rates = np.ones(len(shares))
-    for gradient in gradients:
-        rates = np.maximum(0, rates - shares @ gradient)
-    return rates
+def _rates(steps: pa.Array, pull: np.ndarray) -> np.ndarray:
+    return np.maximum(0, 1 + steps.flatten().to_numpy().reshape(-1, len(pull)) / STEPS @ pull)
 
 
-def mix(docs: DataFrame, classifier: Classifier, targets: dict[str, float], most_steps: int = 40, close: float = 0.002) -> DataFrame:
+def mix(docs: DataFrame, classifier: Classifier, targets: dict[str, float], close: float = 1e-5) -> DataFrame:
     """``doc_id, n_words, memberships, rate, copies`` of every document.
 
     ``rate`` is how often a document should appear on average, so that the expected
     words of each domain make up its share in ``targets`` while their sum stays. ``copies``
     is the rate rounded up or down by a hash of the id, right on average. Steps end
-    once each share is within ``close`` of its target, or after ``most_steps``: a
-    domain that no document belongs to cannot be reached. A null text counts as empty.
+    once each share is within ``close`` of its target, or when they no longer bring the shares
+    nearer. A domain that no document belongs to cannot be reached. A null text counts as empty.
     Without words, every rate is 1.
     """
     wanted = np.array([targets.get(domain, 0.0) for domain in classifier.domains])
     wanted = wanted / wanted.sum()
     members = stored(memberships(docs, classifier), "memberships")
     cells = stored(members.groupBy("steps").agg(F.sum("n_words").alias("n_words")).where("n_words > 0").coalesce(8), "cells")
-    size, gradients = len(wanted), []
+    size = len(wanted)
+    pull = np.zeros(size)
 
-    def summed(gradients: list[np.ndarray]) -> np.ndarray:
-        """Expected words by domain, and the sums of products of the domains' shares."""
+    def summed(pull: np.ndarray) -> np.ndarray:
+        """Half the words times their squared rates, expected words by domain, and the sums of products of the shares of documents in use."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                shares, words = batch.column(0).flatten().to_numpy().reshape(-1, size) / STEPS, batch.column(1).to_numpy()
-                expected = (shares * (words * _rates(batch.column(0), size, gradients))[:, None]).sum(axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([expected, ((shares.T * words) @ shares).ravel()])], pa.list_(pa.float64()))], ["sums"])
+                shares, words, rates = batch.column(0).flatten().to_numpy().reshape(-1, size) / STEPS, batch.column(1).to_numpy(), _rates(batch.column(0), pull)
+                sums = [[words @ rates**2 / 2], words * rates @ shares, ((shares.T * (words * (rates > 0))) @ shares).ravel()]
+                yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(sums)], pa.list_(pa.float64()))], ["sums"])
 
         parts = cells.select("steps", "n_words").mapInArrow(run, "sums array<double>")
         total = parts.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
         return np.array([n for _, n in sorted(map(tuple, total))])
 
-    now = summed([])
+    now = summed(pull)
     if len(now):
-        whole = now[:size].sum()
-        products = now[size:].reshape(size, size) / whole
-        step = 1 / max(np.linalg.eigvalsh(products / np.sqrt(np.outer(wanted + 0.01, wanted + 0.01)))[-1], 1e-9)
-        while np.abs(now[:size] / whole - wanted).max() > close and len(gradients) < most_steps:
-            gradients.append(step * (now[:size] / whole - wanted) / (wanted + 0.01))
-            now = summed(gradients)
+        whole = now[1:size + 1].sum()
+        wanted = np.where(now[1:size + 1] > 0, wanted, 0)
+
+        def measured(pull: np.ndarray, sums: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+            """The function whose lowest point gives the rates, its slope (how far the shares are off) and its curvature."""
+            sums = sums / whole
+            return (sums[0] - wanted @ pull + FIRM * pull @ pull / 2, sums[1:size + 1] - wanted + FIRM * pull,
+                    sums[size + 1:].reshape(size, size) + FIRM * np.eye(size))
+
+        height, slope, curve = measured(pull, now)
+        part = 1.0
+        while np.abs(slope).max() > close and part > 1e-9:
+            step, part = np.linalg.solve(curve, slope), 1.0
+            while part > 1e-9:
+                tried = measured(pull - part * step, summed(pull - part * step))
+                if tried[0] <= height - 1e-4 * part * (slope @ step):
+                    pull, (height, slope, curve) = pull - part * step, tried
+                    break
+                part /= 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shares = pa.array([[x / STEPS for x in steps] for steps in batch.column(2).to_pylist()], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), shares, pa.array(_rates(batch.column(2), size, gradients))], ["doc_id", "n_words", "memberships", "rate"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), shares, pa.array(_rates(batch.column(2), pull))], ["doc_id", "n_words", "memberships", "rate"])
 
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     return (members.mapInArrow(run, "doc_id bigint, n_words bigint, memberships array<double>, rate double")

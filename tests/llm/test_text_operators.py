@@ -150,6 +150,14 @@ def test_rates_reach_the_targets(spark):
     assert len(out) == 42 and np.allclose(words / words.sum(), [0.4, 0.6], atol=0.01) and min(r.rate for r in out) >= 0
 
 
+def test_scarce_domains_reach_their_targets(spark):
+    docs = documents(spark, ["the cat and the dog " * 5] * 1996 + ["der hund und die katze " * 5] * 4)
+    labelled = docs.select("doc_id", "text", F.when(F.col("doc_id") < 1996, "en").otherwise("de").alias("domain"))
+    out = mixing.mix(docs, mixing.fit(labelled, ["en", "de", "fr"]), {"en": 0.88, "de": 0.12}).collect()
+    words = np.array([[m * r.n_words * r.rate for m in r.memberships] for r in out]).sum(axis=0)
+    assert np.allclose(words / sum(r.n_words for r in out), [0.88, 0.12, 0], atol=0.001)
+
+
 def test_every_speaker_gets_a_turn_as_assistant(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (2, None, None, "alone"), (3, 0, "system", "x")]  # made up
     out = {(r.conv_id, r.speaker): r for r in perspectives.rotate(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()}
