@@ -32,7 +32,6 @@ from tallyspark.llm.ordering import stored
 from tallyspark.llm.suffixes import join_texts, repeats
 
 GRAM = 8
-WIDTH = 200  # strings of one anchor that are filed together, by their distance from it
 FINER = (25, 4, 1)
 CROWDED = 1000  # different stretches under one key
 PER_TASK = 1500  # stretches sorted together
@@ -78,7 +77,7 @@ def file_text(text: bytes, least: int) -> list[tuple]:
         anchors = _anchors(text, begin, end, least)
         cuts = [0, *(np.flatnonzero(np.diff(anchors)) + 1).tolist(), len(anchors)]
         for a, b, anchor in zip(cuts, cuts[1:], anchors[cuts[:-1]].tolist()):
-            found += _stretches(view, begin + a, b - a, anchor, least, WIDTH)
+            found += _stretches(view, begin + a, b - a, anchor, least, least // 2)
     return found
 
 
@@ -194,14 +193,16 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return whole
 
 
-def remove_repeats(docs: DataFrame, least: int = 400, id_col: str = "doc_id", text_col: str = "text", others: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, least: int = 400, id_col: str = "doc_id", text_col: str = "text", others: tuple[str, ...] = (),
+                   words: int = 0, long: int = 0) -> DataFrame:
     """``doc_id, n_bytes, removed, kept`` and the columns ``others``: each text without the bytes of strings that start more than once.
 
     A byte goes if it lies in any string of ``least`` bytes (in UTF-8) that also
     starts elsewhere in the corpus, the same text included; strings may overlap, and
     all are judged on the texts as given. ``removed`` lists the longest runs of
     removed bytes (``start``, ``stop``), ``kept`` is the rest as binary, which can
-    cut a character in two. A null text counts as empty. Rows may repeat, and then
+    cut a character in two. Runs of fewer than ``words`` words stay if they are also shorter
+    than ``long`` bytes; words cut at the ends of a run count. A null text counts as empty. Rows may repeat, and then
     repeat each other; a row with a null id takes part like any other.
     """
     source = docs.select(docs[id_col].cast("bigint").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"), F.struct(F.lit(0), *(docs[name] for name in others)).alias("others"))
@@ -227,6 +228,7 @@ def remove_repeats(docs: DataFrame, least: int = 400, id_col: str = "doc_id", te
                             runs[-1][1] = max(stop, runs[-1][1])
                         else:
                             runs.append([start, stop])
+                    runs = [(a, b) for a, b in runs if b - a >= long or len(text[a:b].decode("utf-8", "ignore").split()) >= words]
                 edges = [0, *(x for run in runs for x in run), len(text)]
                 sizes.append(len(text))
                 removed.append([{"start": a, "stop": b} for a, b in runs])

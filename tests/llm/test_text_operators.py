@@ -180,6 +180,13 @@ def test_addresses_by_rule_and_by_words(spark):
     assert all(r.verdict == rules[r.rule] if r.rule else r.verdict in ("allow", "block") for r in out.values())
 
 
+def test_repeated_passages_of_51_short_words_go(spark):
+    passage, short = " ".join("abcdefghijklmnopq"[i * i % 17] for i in range(51)), "these few words are long enough to be found again but they are not a passage of over fifty words at all"
+    docs = documents(spark, [f"first {passage} one", f"second {passage} two", f"third {short} three", f"fourth {short} four"])
+    out = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    assert passage not in out[0] and passage not in out[1] and short in out[2] and short in out[3]
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     text, other = (" ".join(f"{start}{i}" for i in range(100)) for start in ("one", "two"))
     rows = [(5, text), (5, text), (None, text), (7, text), (None, other), (None, other), (5, "something else entirely")]
