@@ -169,6 +169,16 @@ def test_every_speaker_gets_a_turn_as_assistant(spark):
     assert sorted(r.n_turns for r in perspectives.rotate(long).collect()) == [22, 64, 64]
 
 
+def test_long_conversations_are_whole_for_everyone(spark):
+    turns = [(1, 0, "system", "Be kind."), *((1, i, "ann" if i < 5 else "bob", f"t{i}") for i in range(1, 10))]  # made up
+    out = {(r.speaker, r.part): r for r in perspectives.rotate(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"), 4).collect()}
+    assert set(out) == {(name, part) for name in ("ann", "bob") for part in range(3)}
+    assert all(r.text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n") and r.text.count("Be kind.") == 1 for r in out.values())
+    for name in ("ann", "bob"):
+        assert all(f"t{i}<|im_end|>" in out[name, i // 4].text for i in range(1, 10))
+    assert out["ann", 2].mask == [] and out["ann", 2].n_turns == 2
+
+
 def test_addresses_by_rule_and_by_words(spark):
     assert url_filter.segment("cheapcars", {"cheap": 5, "cars": 5, "car": 9, "heap": 2}, 100) == ["cheap", "cars"]
     rules = jobs.URL_RULES
