@@ -90,7 +90,7 @@ def judge(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_
     named = pages.select(pages[id_col].alias("page_id"), host(pages[url_col]).alias("host"), path(pages[url_col]).alias("path"))
     ruled = named.withColumn("rule", rule(rules, F.col("host"), F.col("path")))
     names = F.regexp_extract_all(F.lower(F.concat_ws("/", "host", "path")), F.lit("[a-z]+"), F.lit(0))
-    ruled = stored(ruled.withColumn("names", F.transform(names, lambda name: F.substring(name, 1, 63))), "addresses")
+    ruled = stored(ruled.withColumn("names", names), "addresses")
     said = F.create_map(*(F.lit(x) for item in rules.items() for x in item))[F.col("rule")] if rules else F.lit(None)
     # Addresses with the same names are judged once.
     kinds = stored(ruled.groupBy("names").agg(F.count_if(said == "allow").alias("allow"), F.count_if(said == "block").alias("block")), "names")

@@ -190,6 +190,12 @@ def test_addresses_by_rule_and_by_words(spark):
     assert all(r.verdict == rules[r.rule] if r.rule else r.verdict in ("allow", "block") for r in out.values())
 
 
+def test_words_count_up_to_the_end_of_a_long_name(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/" + "cheapcars" * 8 + "casino", "<p>cheap cars casino</p>")], "page_id bigint, url string, html string")
+    words = Counter(url_filter.judge(pages, {}).first().words)
+    assert words["cheap"] == words["cars"] == 8 and words["casino"] == 1
+
+
 def test_repeated_passages_of_51_short_words_go(spark):
     passage, short = " ".join("abcdefghijklmnopq"[i * i % 17] for i in range(51)), "these few words are long enough to be found again but they are not a passage of over fifty words at all"
     docs = documents(spark, [f"first {passage} one", f"second {passage} two", f"third {short} three", f"fourth {short} four"])
