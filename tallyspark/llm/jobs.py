@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, fingerprints, mixing, perspectives, repeats, simhash, token_store, topk, toxicity, url_filter
+from tallyspark.llm import bpe, filter_audit, fingerprints, hard_negatives, mixing, perspectives, quality, repeats, simhash, token_store, topk, toxicity, url_filter
 from tallyspark.llm.ordering import new_folder
 
 END_OF_TEXT = 2
@@ -106,3 +106,33 @@ def domain_rates(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Sampling rates of all documents for the target shares of languages and poor text."""
     return domain_rates(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source in every order, with the good and toxic documents among it."""
+    faults = filter_audit.text_faults(table(spark, root, "documents"))
+    labels = table(spark, root, "labels").groupBy("doc_id").agg(F.bool_or(F.col("quality") == 1).alias("good_lost"), F.bool_or(F.col("toxic") == 1).alias("toxic_lost"))
+    rows = faults.withColumn("source", F.coalesce("source", F.lit(""))).join(labels, "doc_id", "left")
+    found = filter_audit.edges(rows, "ABCDE", "source", ["good_lost", "toxic_lost"])
+    return filter_audit.orders(found, "ABCDE")
+
+
+def label_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, on a scale of 256 steps per unit. A seventh of the labels is moved on by one, as mislabelled rows would be."""
+    rows = table(spark, root, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
+    steps = F.when(finite, F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double")))
+    return hard_negatives.mine(rows.select("vec_id", label.alias("label"), steps.alias("steps")), F.col("vec_id") % 50 == 0, "vec_id", "steps", "label")
+
+
+def kept_for_measuring(doc_id: Column) -> Column:
+    """A quarter of the documents, whose quality labels serve for measuring alone."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is good, by the votes of labelled documents that are not held out."""
+    docs = table(spark, root, "documents")
+    model = quality.fit(quality.labelled_texts(docs, table(spark, root, "labels"), "quality", ~kept_for_measuring(F.col("doc_id"))))
+    return quality.score(docs, model).select("doc_id", kept_for_measuring(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
