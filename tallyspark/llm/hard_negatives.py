@@ -97,7 +97,7 @@ def feasible(query: np.ndarray, least: float, vectors: np.ndarray, lists: np.nda
     return found
 
 
-def _search(queries: DataFrame, buckets: DataFrame, slots: int, width: int, same: bool, k: int) -> DataFrame:
+def _search(queries: DataFrame, buckets: DataFrame, n_slots: int, width: int, same: bool, k: int) -> DataFrame:
     """``anchor, part, candidate, score``: the ``k`` highest scores from ``low`` to ``high`` in each bucket for each query.
 
     A query is an anchor with one of its ranges of scores; ``part`` numbers them. Candidates have the
@@ -138,9 +138,11 @@ def _search(queries: DataFrame, buckets: DataFrame, slots: int, width: int, same
 
     parts = max(1, math.ceil(queries.count() / QUERY_ROWS))
     ordered = queries.select("anchor", "part", "label", "low", "high", "vector").repartition("anchor").sortWithinPartitions("anchor").coalesce(parts)
-    slots = F.sequence(F.lit(0).cast("bigint"), F.lit(slots - 1).cast("bigint"))
+    slots = F.sequence(F.lit(0).cast("bigint"), F.lit(n_slots - 1).cast("bigint"))
     blocks = _packed(ordered, sought, QUERY_ROWS, _queries).select(F.col("rows").alias("asked"), F.explode(slots).alias("slot"))
-    return blocks.join(buckets, "slot").select("asked", "rows", "lists").mapInArrow(run, "anchor bigint, part bigint, candidate bigint, score double")
+    # Packed vectors take far more memory than their files: never a case for an automatic broadcast.
+    placed = buckets.withColumn("slot", F.pmod("name", F.lit(n_slots).cast("bigint"))).hint("merge")
+    return blocks.join(placed, "slot").select("asked", "rows", "lists").mapInArrow(run, "anchor bigint, part bigint, candidate bigint, score double")
 
 
 def _candidate(width: int) -> np.dtype:
@@ -154,7 +156,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 def _first_then_all(queries: DataFrame, buckets: DataFrame, slots: int, longest: int, width: int, same: bool, k: int) -> DataFrame:
     """The ``k`` best of all buckets: those in the bucket named ``longest`` raise what the others have to reach."""
-    seen = _search(queries, buckets.where(F.col("name") == longest).withColumn("slot", F.lit(0).cast("bigint")), 1, width, same, k)
+    seen = _search(queries, buckets.where(F.col("name") == longest), 1, width, same, k)
     reached = _best(seen, k).where(F.col("rank") == k).select("anchor", "part", F.col("score").alias("reached"))
     raised = stored(queries.join(reached, ["anchor", "part"], "left").withColumn("low", F.greatest("low", "reached")).drop("reached"), "queries")
     return _best(_search(raised, buckets, slots, width, same, k), k)
@@ -185,7 +187,7 @@ def mine(vectors: DataFrame, is_anchor: Column, id_col: str, vector_col: str, la
     slots = max(1, math.ceil(usable.count() / BUCKET_ROWS))
     by_length = usable.withColumn("length", length).repartitionByRange(F.desc("length"), "id").sortWithinPartitions(F.desc("length"), "id").coalesce(slots)
     buckets = stored(_packed(by_length.select("id", "label", "vector"), _candidate(width), BUCKET_ROWS, _bucket)
-                     .withColumn("name", F.xxhash64("rows")).withColumn("slot", F.pmod("name", F.lit(slots).cast("bigint"))), "buckets")
+                     .withColumn("name", F.xxhash64("rows")), "buckets")
     longest = buckets.agg(F.max_by("name", "longest")).first()[0] or 0
 
     anchors = stored(usable.where("is_anchor").groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select(
