@@ -13,8 +13,13 @@ def money_label(amount: Column) -> Column:
 
 
 def percent_label(pct: Column) -> Column:
-    """The value rounded half to even to one place, then '%'; NULL gives 'nan%'."""
-    return F.concat(F.coalesce(F.bround(pct, 1).cast("string"), F.lit("nan")), F.lit("%"))
+    """The value rounded half to even to one place, then '%'; NULL gives 'nan%'.
+
+    A value below zero keeps its '-' when it rounds to zero: -0.04 gives '-0.0%'.
+    """
+    rounded = F.bround(pct, 1)
+    lost_sign = F.when((pct < 0) & (rounded == 0), "-").otherwise("")
+    return F.concat(F.coalesce(F.concat(lost_sign, rounded.cast("string")), F.lit("nan")), F.lit("%"))
 
 
 def iso_day(d: Column) -> Column:

@@ -174,25 +174,29 @@ def _orphans_per_code(child: DataFrame, location_ids: DataFrame, date_col: str |
 def constraint_violations(locations: DataFrame, members: DataFrame,
                           flash: DataFrame, actuals: DataFrame) -> DataFrame:
     """Primary-key, unique-key and foreign-key violation counts: exactly seven rows."""
-    ids = locations.select(F.col("id").alias("location_id")).where(F.col("location_id").isNotNull())
-    ids = ids.distinct()
+    ids = locations.select(F.col("id").alias("location_id")).where(F.col("location_id").isNotNull()).distinct()
+
+    def per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+        # Both checks of a table start from this grouping, whose shuffle Spark runs once.
+        return df.groupBy(*dict.fromkeys([*keys, "location_id"])).agg(F.count(F.lit(1)).alias("row_count"))
 
-    def beyond_first(df: DataFrame, cols: list[str]) -> DataFrame:
+    def beyond_first(rows: DataFrame, keys: list[str]) -> DataFrame:
         # rows beyond the first per key value, plus rows with a NULL key
-        return df.select(*cols).agg((F.count(F.lit(1)) - F.count_distinct(*cols)).alias("violations"))
-
-    def orphans(df: DataFrame) -> DataFrame:
-        return _orphans_per_code(df, ids, None).agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("violations"))
-
-    parts = [
-        ("locations", "primary_key", beyond_first(locations, ["id"])),
-        ("members", "primary_key", beyond_first(members, ["id"])),
-        ("members", "foreign_key", orphans(members)),
-        ("daily_flash", "unique", beyond_first(flash, list(FACT_KEY))),
-        ("daily_flash", "foreign_key", orphans(flash)),
-        ("daily_actuals", "unique", beyond_first(actuals, list(FACT_KEY))),
-        ("daily_actuals", "foreign_key", orphans(actuals)),
-    ]
+        return rows.agg((F.coalesce(F.sum("row_count"), F.lit(0)) - F.count_distinct(*keys)).alias("violations"))
+
+    def orphans(rows: DataFrame) -> DataFrame:
+        # A filter or an anti-join would be moved below the shared grouping, which would then run twice.
+        per_code = rows.groupBy("location_id").agg(F.sum("row_count").alias("row_count"))
+        marked = per_code.join(ids.withColumn("known", F.lit(True)), "location_id", "left")
+        orphan = F.when(F.col("location_id").isNotNull() & F.col("known").isNull(), F.col("row_count"))
+        return marked.agg(F.coalesce(F.sum(orphan), F.lit(0)).alias("violations"))
+
+    location_rows = locations.groupBy("id").agg(F.count(F.lit(1)).alias("row_count"))
+    parts = [("locations", "primary_key", beyond_first(location_rows, ["id"]))]
+    for table, df, keys, constraint in (("members", members, ["id"], "primary_key"), ("daily_flash", flash, list(FACT_KEY), "unique"),
+                                        ("daily_actuals", actuals, list(FACT_KEY), "unique")):
+        rows = per_key(df, keys)
+        parts += [(table, constraint, beyond_first(rows, keys)), (table, "foreign_key", orphans(rows))]
     out = None
     for table, constraint, df in parts:
         row = df.select(F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"),

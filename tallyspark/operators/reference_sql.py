@@ -486,9 +486,9 @@ KPI_DISPLAY_LABELS_SQL = VARIANCE_CTE + f"""
                {_mean_of('revenue_variance_pct')} AS m,
                count(*) FILTER (WHERE abs(revenue_variance_pct) >= 15) AS n
         FROM dv)
-SELECT '$' || format('{{:,}}', CAST(round_even(ta, 0) AS HUGEINT)) AS total_actual_label,
-       '$' || format('{{:,}}', CAST(round_even(tp, 0) AS HUGEINT)) AS total_projected_label,
-       coalesce(CAST(CAST(round_even(m, 1) AS DECIMAL(22,1)) AS VARCHAR), 'nan') || '%' AS avg_variance_label,
+SELECT '$' || CASE WHEN ta < 0 THEN '-' ELSE '' END || format('{{:,}}', abs(CAST(round_even(ta, 0) AS HUGEINT))) AS total_actual_label,
+       '$' || CASE WHEN tp < 0 THEN '-' ELSE '' END || format('{{:,}}', abs(CAST(round_even(tp, 0) AS HUGEINT))) AS total_projected_label,
+       coalesce(CASE WHEN m < 0 THEN '-' ELSE '' END || CAST(abs(CAST(round_even(m, 1) AS DECIMAL(22,1))) AS VARCHAR), 'nan') || '%' AS avg_variance_label,
        CAST(n AS VARCHAR) AS anomaly_days_label
 FROM k"""
 

@@ -29,7 +29,8 @@ def anomaly_digest(day_anomalies: DataFrame, run_date) -> DataFrame:
     ``day_anomalies`` are :func:`anomalies_for_date` rows. Line 0 is the count
     line (or the "none" line); lines 1..n describe one anomaly each. Lines are
     numbered with :func:`consecutive_ids`, so no step gathers the day's
-    anomalies into one task.
+    anomalies into one task. The day's lines are computed once, for that numbering,
+    and counted where it has stored them.
     """
     day = as_date(run_date).cast("string")
     lines = day_anomalies.select(
@@ -37,7 +38,7 @@ def anomaly_digest(day_anomalies: DataFrame, run_date) -> DataFrame:
                  F.col("revenue_variance_pct").cast("string"), F.lit("% ("),
                  F.col("anomaly_type"), F.lit(")")).alias("line"))
     numbered = consecutive_ids(lines, ["line"], start=1, id_col="line_no")
-    header = (day_anomalies.agg(F.count(F.lit(1)).alias("n"))
+    header = (numbered.agg(F.count(F.lit(1)).alias("n"))
               .select(F.lit(0).alias("line_no"),
                       F.when(F.col("n") == 0, F.concat(F.lit("No anomalies flagged for "), day, F.lit(".")))
                       .otherwise(F.concat(F.col("n").cast("string"), F.lit(" anomaly(ies) flagged for "),

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from result_compare import as_multiset
-from tallyspark.operators import analytics, projection, variance
+from tallyspark.operators import analytics, projection, reports, variance
 from tallyspark.plans import jobs, views
 
 FLASH = "date date, location_id bigint, projected_revenue decimal(10,2), projected_attendance int, loaded_at timestamp"
@@ -71,3 +71,12 @@ def test_full_refresh_stores_a_series_and_its_outcomes(spark, data_dir):
     counts = {r["table_name"]: r["row_count"] for r in jobs.full_refresh(spark, f"{data_dir}/sf0.001").collect()}
     assert set(counts) == {"locations", "members", "daily_flash", "daily_actuals"}
     assert counts["daily_flash"] == counts["daily_actuals"] > 0 and counts["daily_flash"] % 90 == 0
+
+
+def test_labels_keep_the_sign_of_small_losses(spark):
+    kpis = spark.createDataFrame([(m, a, 1) for m, a in (("-0.04", "-0.40"), ("-0.40", "-1234567.50"), ("0", "0"), ("0.04", "0.40"), (None, "1234567.50"), ("-0.05", "-0.50"), ("-0.15", "0.50"))], "m string, a string, anomaly_days bigint")
+    kpis = kpis.select(F.col("m").cast("decimal(22,6)").alias("avg_revenue_variance_pct"), F.col("a").cast("decimal(20,2)").alias("total_actual_revenue"),
+                       F.lit(0).cast("decimal(20,2)").alias("total_projected_revenue"), "anomaly_days")
+    out = reports.kpi_display_labels(kpis).collect()
+    assert [r["avg_variance_label"] for r in out] == ["-0.0%", "-0.4%", "0.0%", "0.0%", "nan%", "-0.0%", "-0.2%"]
+    assert [r["total_actual_label"] for r in out] == ["$-0", "$-1,234,568", "$0", "$0", "$1,234,568", "$-0", "$0"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,3 +44,23 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     text = plan_text(jobs.members_by_status(spark, f"{data_dir}/sf0.001"))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("join_date" not in line for line in schemas)
+
+
+def scans(df, table: str) -> int:
+    """How often the final plan reads a feed."""
+    df.collect()
+    text = plan_text(df)
+    tree = text.split("== Final Plan ==")[-1].split("== Initial Plan ==")[0]
+    details = dict(re.findall(r"\n\((\d+)\) Scan parquet.*?\nLocation: (.*?)\n", text, re.DOTALL))
+    return sum(f"/{table}.parquet" in details.get(number, "") for number in re.findall(r"Scan parquet\s+\((\d+)\)", tree))
+
+
+def test_constraint_checks_read_each_large_feed_once(spark, data_dir):
+    df = jobs.constraint_violations(spark, f"{data_dir}/sf0.001")
+    assert [scans(df, table) for table in ("members", "daily_flash", "daily_actuals")] == [1, 1, 1]
+
+
+def test_digest_reconciles_once(spark, data_dir):
+    """What is returned counts stored lines: no feed is read again after the numbering."""
+    df = jobs.anomaly_digest(spark, f"{data_dir}/sf0.001")
+    assert [scans(df, table) for table in ("daily_flash", "daily_actuals", "locations")] == [0, 0, 0]
