@@ -131,3 +131,25 @@ def distinct_members_approx(members: DataFrame, relative_error: float = 0.01) ->
     return members.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("id", rsd=relative_error).cast("double").alias("approx_members"))
+
+
+# White space as Unicode defines it, at either end.
+_OUTER_SPACE = r"(?U)^\s+|\s+\z"
+
+
+def member_cleanup(members: DataFrame, locations: DataFrame) -> DataFrame:
+    """One row per member with its status repaired, and the first reason why it can't be used.
+
+    Only outer white space and the case of A-Z are repaired; anything else that is no known status becomes
+    NULL. Re-sent copies collapse before they are shuffled.
+    """
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    plain = F.translate(F.regexp_replace("status", _OUTER_SPACE, ""), upper, upper.lower())
+    once = members.groupBy("id").agg(F.min(F.struct("location_id", "join_date", "status")).alias("row")).select("id", "row.*")
+    repaired = once.withColumn("delivered", F.col("status")).withColumn("status", F.when(plain.isin(*KNOWN_STATUSES), plain))
+    clubs = locations.select(F.col("id").alias("location_id"), F.lit(True).alias("known")).distinct()
+    issue = (F.when(F.col("known").isNull(), "unknown_location").when(F.col("join_date").isNull(), "no_join_date")
+             .when(F.col("status").isNull(), "unclear_status"))
+    return repaired.join(clubs, "location_id", "left").select(
+        "id", "location_id", "join_date", "status",
+        F.coalesce(F.col("status") != F.col("delivered"), F.lit(False)).alias("repaired"), issue.alias("issue"))

@@ -751,3 +751,96 @@ g AS (SELECT scenario_id, location_id, count(*) AS days,
 SELECT scenario_id, location_id, days, tp AS total_projected_revenue, tr AS total_outcome_revenue,
        {_pct('CAST(tr * 100 AS HUGEINT)', 'CAST(tp * 100 AS HUGEINT)')} AS revenue_variance_pct, flagged_days
 FROM g"""
+
+RECONCILIATION_HISTORY_SQL = f"""
+WITH f AS (SELECT * FROM daily_flash QUALIFY row_number() OVER (PARTITION BY date, location_id, loaded_at
+             ORDER BY projected_revenue NULLS LAST, projected_attendance NULLS LAST) = 1),
+a AS (SELECT * FROM daily_actuals QUALIFY row_number() OVER (PARTITION BY date, location_id, loaded_at
+             ORDER BY actual_revenue NULLS LAST, actual_attendance NULLS LAST) = 1),
+moments AS (SELECT date, location_id, loaded_at AS moment FROM f UNION SELECT date, location_id, loaded_at FROM a),
+states AS (SELECT m.*, f.projected_revenue AS pr, f.projected_attendance AS pa, a.actual_revenue AS ar, a.actual_attendance AS aa
+  FROM moments m ASOF JOIN f ON m.date = f.date AND m.location_id = f.location_id AND m.moment >= f.loaded_at
+  ASOF JOIN a ON m.date = a.date AND m.location_id = a.location_id AND m.moment >= a.loaded_at),
+marked AS (SELECT *, row_number() OVER w = 1 OR pr IS DISTINCT FROM lag(pr) OVER w OR pa IS DISTINCT FROM lag(pa) OVER w
+             OR ar IS DISTINCT FROM lag(ar) OVER w OR aa IS DISTINCT FROM lag(aa) OVER w AS starts
+  FROM states WHERE location_id IN (SELECT id FROM locations) WINDOW w AS (PARTITION BY date, location_id ORDER BY moment))
+SELECT date, location_id, moment AS known_from, lead(moment) OVER (PARTITION BY date, location_id ORDER BY moment) AS known_to,
+       pr AS projected_revenue, ar AS actual_revenue, pa AS projected_attendance, aa AS actual_attendance,
+       {_pct('CAST(ar * 100 AS BIGINT)', 'CAST(pr * 100 AS BIGINT)')} AS revenue_variance_pct
+FROM marked WHERE starts"""
+
+
+def _typed(pct: str) -> str:
+    return f"CASE WHEN {pct} >= 15 THEN 'over_projection' WHEN {pct} <= -15 THEN 'under_projection' END"
+
+
+def _last(table: str, rev: str, att: str) -> str:
+    return (f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY date, location_id "
+            f"ORDER BY loaded_at DESC, {rev} ASC NULLS LAST, {att} ASC NULLS LAST) = 1)")
+
+
+RESTATEMENT_IMPACT_SQL = VARIANCE_CTE + f"""
+, latest AS (SELECT f.date, f.location_id, {_pct('CAST(a.actual_revenue * 100 AS BIGINT)', 'CAST(f.projected_revenue * 100 AS BIGINT)')} AS pct
+   FROM {_last('daily_flash', 'projected_revenue', 'projected_attendance')} f
+   JOIN {_last('daily_actuals', 'actual_revenue', 'actual_attendance')} a USING (date, location_id))
+SELECT * FROM (SELECT date, location_id, revenue_variance_pct AS first_variance_pct, pct AS last_variance_pct,
+                      {_typed('revenue_variance_pct')} AS first_anomaly_type, {_typed('pct')} AS last_anomaly_type
+               FROM dv JOIN latest USING (date, location_id))
+WHERE first_anomaly_type IS DISTINCT FROM last_anomaly_type"""
+
+MONTH_END_CLOSE_SQL = f"""
+WITH may_flash AS (SELECT * FROM daily_flash WHERE date BETWEEN '2026-05-01' AND '2026-05-31'),
+may_actuals AS (SELECT * FROM daily_actuals WHERE date BETWEEN '2026-05-01' AND '2026-05-31'),
+in_time_flash AS (SELECT * FROM may_flash WHERE loaded_at < TIMESTAMPTZ '2026-06-03 00:00:00+00'),
+in_time_actuals AS (SELECT * FROM may_actuals WHERE loaded_at < TIMESTAMPTZ '2026-06-03 00:00:00+00'),
+closed AS (SELECT date, location_id, projected_revenue AS p, actual_revenue AS a
+  FROM {_kept('in_time_flash', 'projected_revenue', 'projected_attendance')} JOIN {_kept('in_time_actuals', 'actual_revenue', 'actual_attendance')} USING (date, location_id)),
+late AS (SELECT date, location_id, projected_revenue AS p, actual_revenue AS a
+  FROM {_kept('may_flash', 'projected_revenue', 'projected_attendance')} JOIN {_kept('may_actuals', 'actual_revenue', 'actual_attendance')} USING (date, location_id)
+  WHERE (date, location_id) NOT IN (SELECT (date, location_id) FROM closed)),
+c AS (SELECT location_id, count(*) AS n, sum(p) AS p, sum(a) AS a FROM closed GROUP BY 1),
+l AS (SELECT location_id, count(*) AS n, sum(p) AS p, sum(a) AS a FROM late GROUP BY 1)
+SELECT id AS location_id, coalesce(c.n, 0) AS closed_days, coalesce(c.p, 0) AS closed_projected_revenue, coalesce(c.a, 0) AS closed_actual_revenue,
+       coalesce(l.n, 0) AS late_days, coalesce(l.p, 0) AS late_projected_revenue, coalesce(l.a, 0) AS late_actual_revenue,
+       31 - coalesce(c.n, 0) - coalesce(l.n, 0) AS open_days
+FROM locations LEFT JOIN c ON c.location_id = id LEFT JOIN l ON l.location_id = id"""
+
+SYSTEMATIC_MISSES_SQL = VARIANCE_CTE + f"""
+, r AS (SELECT city, location_id, isodow(date) AS weekday, projected_revenue AS p, actual_revenue AS a FROM dvx WHERE p IS NOT NULL AND a IS NOT NULL),
+g AS (SELECT 0 AS level, NULL AS city, NULL AS location_id, NULL AS weekday, count(*) AS days, sum(p) AS p, sum(a) AS a FROM r
+  UNION ALL SELECT 0, NULL, NULL, weekday, count(*), sum(p), sum(a) FROM r GROUP BY weekday
+  UNION ALL SELECT 1, city, NULL, NULL, count(*), sum(p), sum(a) FROM r WHERE city IS NOT NULL GROUP BY city
+  UNION ALL SELECT 1, city, NULL, weekday, count(*), sum(p), sum(a) FROM r WHERE city IS NOT NULL GROUP BY city, weekday
+  UNION ALL SELECT 2, any_value(city), location_id, NULL, count(*), sum(p), sum(a) FROM r GROUP BY location_id
+  UNION ALL SELECT 2, any_value(city), location_id, weekday, count(*), sum(p), sum(a) FROM r GROUP BY location_id, weekday),
+q AS (SELECT *, {_pct('CAST(a * 100 AS HUGEINT)', 'CAST(p * 100 AS HUGEINT)')} AS pct FROM g WHERE days >= 10 AND p > 0 AND abs(pct) >= 5)
+SELECT city, location_id, weekday, days, p AS total_projected_revenue, a AS total_actual_revenue, pct AS variance_pct FROM q
+WHERE NOT EXISTS (SELECT 1 FROM q AS b WHERE sign(b.pct) = sign(q.pct)
+  AND (b.level < q.level OR (b.level = q.level AND b.weekday IS NULL AND q.weekday IS NOT NULL))
+  AND (b.city IS NULL OR b.city = q.city) AND (b.location_id IS NULL OR b.location_id = q.location_id) AND (b.weekday IS NULL OR b.weekday = q.weekday))"""
+
+
+def _monthly_factor(measure: str) -> str:
+    pairs = f"FILTER (WHERE next_date = date + 1 AND {measure} IS NOT NULL AND next_{measure} IS NOT NULL)"
+    later, earlier = f"sum(CAST(next_{measure} * 100 AS HUGEINT)) {pairs}", f"sum(CAST({measure} * 100 AS HUGEINT)) {pairs}"
+    millionths = f"(sign({later}) * ((abs({later}) * 2000000 + {earlier}) // nullif(2 * {earlier}, 0)))"
+    return f"CASE WHEN {earlier} > 0 THEN greatest(980000, least(1030000, {millionths})) / 1000000.0 ELSE 1 END"
+
+
+DATED_PLAN_DRIVERS_SQL = f"""
+WITH kf AS {KEPT_FLASH},
+r AS (SELECT location_id, date, date_trunc('month', date) AS month, projected_revenue AS revenue, projected_attendance AS attendance,
+        lead(date) OVER w AS next_date, lead(projected_revenue) OVER w AS next_revenue, lead(projected_attendance) OVER w AS next_attendance
+  FROM kf WHERE location_id IN (SELECT id FROM locations) WINDOW w AS (PARTITION BY location_id, date_trunc('month', date) ORDER BY date))
+SELECT location_id, CAST(month + INTERVAL 1 MONTH AS DATE) AS valid_from, CAST(month + INTERVAL 2 MONTH - INTERVAL 1 DAY AS DATE) AS valid_to,
+       CAST({_monthly_factor('revenue')} AS DOUBLE) AS revenue_factor, CAST({_monthly_factor('attendance')} AS DOUBLE) AS attendance_factor
+FROM r GROUP BY location_id, month"""
+
+MEMBER_CLEANUP_SQL = """
+WITH m AS (SELECT DISTINCT ON (id) id, location_id, join_date, status AS delivered,
+  translate(regexp_replace(status, '^[\\s\\p{Z}\\x{0085}\\x{000B}]+|[\\s\\p{Z}\\x{0085}\\x{000B}]+$', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain FROM members),
+s AS (SELECT *, CASE WHEN plain IN ('active', 'cancelled', 'frozen') THEN plain END AS status FROM m)
+SELECT id, location_id, join_date, status, coalesce(status <> delivered, false) AS repaired,
+       CASE WHEN location_id NOT IN (SELECT id FROM locations) THEN 'unknown_location' WHEN join_date IS NULL THEN 'no_join_date'
+            WHEN status IS NULL THEN 'unclear_status' END AS issue
+FROM s"""

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.ordering import as_timestamp
-from tallyspark.operators import analytics, arrivals, keys, members, projection, quality, reports, variance
+from tallyspark.operators import analytics, arrivals, history, keys, members, patterns, planning, projection, quality, reports, variance
 from tallyspark.operators.quality import DayValidationError
-from tallyspark.plans import daily, loads, refresh
+from tallyspark.plans import closing, daily, loads, refresh
 from tallyspark.session import shared_work_dir
 from tallyspark.sources.feeds import Feeds
 from tallyspark.sources.store import TableStore, new_run_id
@@ -431,3 +431,54 @@ def full_refresh(spark: SparkSession, root: str, start_date=DATA_START, days: in
               "members": loads.member_decisions(fd.members, ids).where(F.col("reason").isNull()).drop("reason"),
               "daily_actuals": outcomes.drop("scenario_id").withColumn("loaded_at", F.col("date").cast("timestamp"))}
     return loads.full_refresh(spark, tables, _fresh_store(spark, "full_refresh"))
+
+
+# --- history, patterns and plans ---------------------------------------------------
+
+def reconciliation_history(spark: SparkSession, root: str) -> DataFrame:
+    fd = Feeds(spark, root)
+    return history.reconciliation_history(fd.daily_flash, fd.daily_actuals, fd.locations)
+
+
+def restatement_impact(spark: SparkSession, root: str, threshold=variance.DEFAULT_THRESHOLD) -> DataFrame:
+    fd = Feeds(spark, root)
+    return history.restatement_impact(fd.daily_flash, fd.daily_actuals, fd.locations, threshold)
+
+
+def month_end_close(spark: SparkSession, root: str, month: str = "2026-05-01", close_at: str = "2026-06-03 00:00:00") -> DataFrame:
+    return closing.close_month(spark, root, _fresh_store(spark, "month_end_close"), month, close_at)
+
+
+def own_variance(spark: SparkSession, root: str, threshold=variance.DEFAULT_THRESHOLD) -> DataFrame:
+    return patterns.own_variance(_variance(spark, root), threshold)
+
+
+def variance_shifts(spark: SparkSession, root: str, min_days: int = 14, penalty=40) -> DataFrame:
+    return patterns.variance_shifts(_variance(spark, root), min_days, penalty)
+
+
+def systematic_misses(spark: SparkSession, root: str, threshold=5, min_days: int = 10) -> DataFrame:
+    fd = Feeds(spark, root)
+    rows = variance.reconcile(fd.daily_flash, fd.daily_actuals, fd.locations, location_columns=("city",))
+    return patterns.systematic_misses(rows, threshold, min_days)
+
+
+def revenue_plan(spark: SparkSession, root: str, start_date="2026-06-01", days: int = 28) -> DataFrame:
+    fd = Feeds(spark, root)
+    return planning.revenue_plan(fd.daily_actuals, fd.locations, start_date, days)
+
+
+def dated_plan_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Store the factors of each month as a table and return it."""
+    fd, store = Feeds(spark, root), TableStore(spark, _fresh_store(spark, "dated_plan_drivers"))
+    store.create(planning.dated_plan_drivers(fd.daily_flash, fd.locations), "dated_plan_drivers")
+    return store.read("dated_plan_drivers")
+
+
+def member_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Store usable members and those with an issue as two tables, and return both."""
+    fd, store = Feeds(spark, root), TableStore(spark, _fresh_store(spark, "member_cleanup"))
+    checked = members.member_cleanup(fd.members, fd.locations).checkpoint()
+    store.create(checked.where("issue is null").drop("issue"), "clean_members")
+    store.create(checked.where("issue is not null"), "members_with_issues")
+    return store.read("clean_members").withColumn("issue", F.lit(None).cast("string")).unionByName(store.read("members_with_issues"))

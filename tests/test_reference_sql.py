@@ -83,6 +83,12 @@ CASES = {
     "backfill_days": ref.BACKFILL_DAYS_SQL,
     "anomaly_alert_latency": ref.ANOMALY_ALERT_LATENCY_SQL,
     "scenario_variance_by_location": ref.SCENARIO_VARIANCE_BY_LOCATION_SQL,
+    "reconciliation_history": ref.RECONCILIATION_HISTORY_SQL,
+    "restatement_impact": ref.RESTATEMENT_IMPACT_SQL,
+    "month_end_close": ref.MONTH_END_CLOSE_SQL,
+    "systematic_misses": ref.SYSTEMATIC_MISSES_SQL,
+    "dated_plan_drivers": ref.DATED_PLAN_DRIVERS_SQL,
+    "member_cleanup": ref.MEMBER_CLEANUP_SQL,
 }
 
 
