@@ -844,3 +844,11 @@ SELECT id, location_id, join_date, status, coalesce(status <> delivered, false)
        CASE WHEN location_id NOT IN (SELECT id FROM locations) THEN 'unknown_location' WHEN join_date IS NULL THEN 'no_join_date'
             WHEN status IS NULL THEN 'unclear_status' END AS issue
 FROM s"""
+
+SILENT_FEED_ALERTS_SQL = """
+WITH r AS (SELECT date, location_id, loaded_at, 'daily_flash' AS feed FROM daily_flash UNION ALL SELECT date, location_id, loaded_at, 'daily_actuals' FROM daily_actuals),
+k AS (SELECT date, location_id, min(loaded_at) AS first_loaded_at, min(loaded_at) + INTERVAL 48 HOUR AS deadline FROM r
+      WHERE location_id IN (SELECT id FROM locations) GROUP BY 1, 2)
+SELECT date, location_id, CASE WHEN min(feed) = 'daily_flash' THEN 'daily_actuals' ELSE 'daily_flash' END AS silent_feed, first_loaded_at, deadline
+FROM k JOIN r USING (date, location_id) WHERE r.loaded_at <= deadline AND deadline < (SELECT max(loaded_at) FROM r)
+GROUP BY ALL HAVING count(DISTINCT feed) = 1"""
