@@ -72,10 +72,10 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of each document without strings of 400 bytes that occur more than once in the corpus."""
-    return repeats.remove_repeats(table(spark, root, "documents"), 400).select(
+    """What is left of each document without strings of 400 bytes that occur more than once in the corpus; ``text`` lacks characters cut in part."""
+    return repeats.as_text(repeats.remove_repeats(table(spark, root, "documents"), 400), keep=True).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"))
+        F.sha2("kept", 256).alias("kept_sha256"), "text")
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -95,17 +95,18 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def domain_rates(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """How often each document should be drawn to reach DOMAIN_SHARES, with domains learnt from the labelled documents."""
+def domain_classifier(docs: DataFrame, labels: DataFrame) -> mixing.Classifier:
+    """The domains of DOMAIN_SHARES, learnt from the labelled documents."""
     known = labels.select(labels["doc_id"].alias("doc_id"), labels["quality"].alias("quality"))
     labelled = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text"), docs["lang"].alias("lang")).join(known, "doc_id").select(
         "doc_id", "text", F.when(F.col("quality") == 0, "poor").otherwise(F.col("lang")).alias("domain"))
-    return mixing.mix(docs, mixing.fit(labelled, list(DOMAIN_SHARES)), DOMAIN_SHARES)
+    return mixing.fit(labelled, list(DOMAIN_SHARES))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Sampling rates of all documents for the target shares of languages and poor text."""
-    return domain_rates(table(spark, root, "documents"), table(spark, root, "labels"))
+    docs = table(spark, root, "documents")
+    return mixing.mix(docs, domain_classifier(docs, table(spark, root, "labels")), DOMAIN_SHARES)
 
 
 def filter_interactions(spark: SparkSession, root: str) -> DataFrame:

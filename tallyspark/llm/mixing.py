@@ -2,14 +2,14 @@
 
 A document rarely belongs to one domain alone. A classifier learnt from a labelled
 table gives each document a probability for every domain, and the rates are chosen so
-that the expected words of each domain match the targets. Of all nonnegative rates that
-do, they are the ones with the least squared distance from 1, so they stay as even as the
-targets allow. Such a rate is 1 plus the document's probabilities times one number for each
-domain, its pull, or 0 if that is negative. Newton's method finds the pulls.
+that the expected words of each domain match the targets: nonnegative least squares by projected
+gradient. Rates start at 1. Each step measures how far every domain is off, moves all
+rates against it, and sets those below 0 to 0. A domain's error counts in proportion to the words it has,
+so scarce domains get there as fast as common ones.
 
 Documents with equal probabilities get equal rates. So probabilities are rounded to
-steps of 1/STEPS and the words of equal documents are added up first; Newton's method then
-runs on these sums, and a document's rate follows from the pulls alone.
+steps of 1/STEPS and the words of equal documents are added up first. The gradient is summed over
+these, and a document's rate follows from the steps taken.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from tallyspark.llm.ordering import stored
 BUCKETS = 4096
 EVIDENCE = 10  # a longer text is no surer of its domain than this many letter groups make it
 STEPS = 32
-FIRM = 1e-9  # keeps the pulls finite where no rates meet the targets
+PATIENCE = 20  # steps without a better result after which no rates come nearer
 TRAIN_ROWS = 20_000
 
 
@@ -92,8 +92,13 @@ def memberships(docs: DataFrame, classifier: Classifier) -> DataFrame:
     return docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]).mapInArrow(run, "doc_id bigint, n_words bigint, steps array<bigint>")
 
 
-def _rates(steps: pa.Array, pull: np.ndarray) -> np.ndarray:
-    return np.maximum(0, 1 + steps.flatten().to_numpy().reshape(-1, len(pull)) / STEPS @ pull)
+def _rates(steps: pa.Array, taken: np.ndarray) -> np.ndarray:
+    """The rates after the steps ``taken``, each a change for every domain."""
+    shares = steps.flatten().to_numpy().reshape(-1, taken.shape[1]) / STEPS
+    rates = np.ones(len(shares))
+    for change in taken:
+        rates = np.maximum(0, rates - shares @ change)
+    return rates
 
 
 def mix(docs: DataFrame, classifier: Classifier, targets: dict[str, float], close: float = 1e-5) -> DataFrame:
@@ -111,47 +116,42 @@ def mix(docs: DataFrame, classifier: Classifier, targets: dict[str, float], clos
     members = stored(memberships(docs, classifier), "memberships")
     cells = stored(members.groupBy("steps").agg(F.sum("n_words").alias("n_words")).where("n_words > 0").coalesce(8), "cells")
     size = len(wanted)
-    pull = np.zeros(size)
 
-    def summed(pull: np.ndarray) -> np.ndarray:
-        """Half the words times their squared rates, expected words by domain, and the sums of products of the shares of documents in use."""
+    def summed(taken: np.ndarray) -> np.ndarray:
+        """Expected words by domain at the present rates, then the sums of products of the shares of documents in use."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                shares, words, rates = batch.column(0).flatten().to_numpy().reshape(-1, size) / STEPS, batch.column(1).to_numpy(), _rates(batch.column(0), pull)
-                sums = [[words @ rates**2 / 2], words * rates @ shares, ((shares.T * (words * (rates > 0))) @ shares).ravel()]
+                shares, words, rates = batch.column(0).flatten().to_numpy().reshape(-1, size) / STEPS, batch.column(1).to_numpy(), _rates(batch.column(0), taken)
+                sums = words * rates @ shares, ((shares.T * words) @ shares).ravel()
                 yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(sums)], pa.list_(pa.float64()))], ["sums"])
 
         parts = cells.select("steps", "n_words").mapInArrow(run, "sums array<double>")
         total = parts.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
         return np.array([n for _, n in sorted(map(tuple, total))])
 
-    now = summed(pull)
+    taken = best = np.zeros((0, size))
+    now = summed(taken)
     if len(now):
-        whole = now[1:size + 1].sum()
-        wanted = np.where(now[1:size + 1] > 0, wanted, 0)
-
-        def measured(pull: np.ndarray, sums: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-            """The function whose lowest point gives the rates, its slope (how far the shares are off) and its curvature."""
-            sums = sums / whole
-            return (sums[0] - wanted @ pull + FIRM * pull @ pull / 2, sums[1:size + 1] - wanted + FIRM * pull,
-                    sums[size + 1:].reshape(size, size) + FIRM * np.eye(size))
-
-        height, slope, curve = measured(pull, now)
-        part = 1.0
-        while np.abs(slope).max() > close and part > 1e-9:
-            step, part = np.linalg.solve(curve, slope), 1.0
-            while part > 1e-9:
-                tried = measured(pull - part * step, summed(pull - part * step))
-                if tried[0] <= height - 1e-4 * part * (slope @ step):
-                    pull, (height, slope, curve) = pull - part * step, tried
-                    break
-                part /= 2
+        whole, least = now[:size].sum(), np.inf
+        wanted = np.where(now[:size] > 0, wanted, 0)
+        products = now[size:].reshape(size, size) / whole
+        scale = np.maximum(products.diagonal(), 1e-12)
+        # In these units every domain weighs alike, and this is the longest step that can't overshoot.
+        length = 1 / np.linalg.eigvalsh(products / np.sqrt(np.outer(scale, scale))).max()
+        while len(taken) < len(best) + PATIENCE:
+            off = now[:size] / whole - wanted
+            if np.abs(off).max() < 0.99 * least:
+                best, least = taken, np.abs(off).max()
+            if least <= close:
+                break
+            taken = np.vstack([taken, length * off / scale])
+            now = summed(taken)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shares = pa.array([[x / STEPS for x in steps] for steps in batch.column(2).to_pylist()], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), shares, pa.array(_rates(batch.column(2), pull))], ["doc_id", "n_words", "memberships", "rate"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), shares, pa.array(_rates(batch.column(2), best))], ["doc_id", "n_words", "memberships", "rate"])
 
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     return (members.mapInArrow(run, "doc_id bigint, n_words bigint, memberships array<double>, rate double")

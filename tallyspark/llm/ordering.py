@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def with_row_ids(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a number for each row that every reading gives anew: a hash of its file and its place there.
+
+    Only a table that doesn't come straight from files is written to some first.
+    """
+    try:
+        return df.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(name))
+    except AnalysisException:
+        return with_row_ids(stored(df, "rows"), name)
+
+
 def with_successors(df: DataFrame, key: str) -> DataFrame:
     """``df`` spread over sorted partitions in which each row is followed by its successor.
 

@@ -35,6 +35,7 @@ GRAM = 8
 FINER = (25, 4, 1)
 CROWDED = 1000  # different stretches under one key
 PER_TASK = 1500  # stretches sorted together
+SHARES = 64  # parts in which the stretches of one key meet a list of keys
 STRETCH = "key bigint, region bigint, start bigint, n_starts bigint, ahead bigint"
 
 
@@ -126,6 +127,8 @@ ANSWER = "root_key bigint, root_region bigint, first bigint, n_starts bigint"
 def _compare(rows: DataFrame, least: int) -> DataFrame:
     """Starts in each stretch whose strings also start in another one under its key. Those with ``several`` copies are only compared with."""
     tasks = rows.count() // PER_TASK + 1
+    # Few bytes, but much to sort: each group gets a partition of its own, up to a number that Spark handles well.
+    parts = min(tasks, 16 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def run(table: pa.Table) -> pa.Table:
         texts, counts = table["text"].to_pylist(), table["n_starts"].to_pylist()
@@ -139,7 +142,8 @@ def _compare(rows: DataFrame, least: int) -> DataFrame:
         return pa.table({"root_key": table["root_key"].take(rows), "root_region": table["root_region"].take(rows),
                          "first": pa.compute.add(table["first"].take(rows), firsts), "n_starts": sizes})
 
-    return rows.groupBy(F.pmod(F.xxhash64("key"), F.lit(tasks))).applyInArrow(run, ANSWER)
+    grouped = rows.withColumn("task", F.pmod(F.xxhash64("key"), F.lit(tasks))).repartition(parts, "task")
+    return grouped.groupBy("task").applyInArrow(run, ANSWER)
 
 
 def _finer(rows: DataFrame, least: int, width: int) -> DataFrame:
@@ -172,8 +176,11 @@ def _resolve(stretches: DataFrame, least: int) -> DataFrame:
         crowded = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWDED).select("key")
         if crowded.isEmpty():
             break
-        answers.append(_compare(rows.join(crowded, "key", "left_anti"), least))
-        cut = stored(_finer(rows.join(crowded, "key", "left_semi"), least, width), "finer")
+        # A crowded key has very many rows, so each share of them meets its own copy of the list.
+        shared = rows.withColumn("share", F.pmod("region", F.lit(SHARES)).cast("int"))
+        listed = crowded.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+        answers.append(_compare(shared.join(listed, ["key", "share"], "left_anti").select(rows.columns), least))
+        cut = stored(_finer(shared.join(listed, ["key", "share"], "left_semi"), least, width), "finer")
         equal = cut.groupBy("key", "region").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("root_key", "root_region", "first")).alias("at"))
         answers.append(cut.where("not several").join(equal.where("n > 1").select("key", "region"), ["key", "region"]).select("root_key", "root_region", "first", "n_starts"))
         partly = equal.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("key")
@@ -208,8 +215,14 @@ def remove_repeats(docs: DataFrame, least: int = 400, id_col: str = "doc_id", te
     source = docs.select(docs[id_col].cast("bigint").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"), F.struct(F.lit(0), *(docs[name] for name in others)).alias("others"))
     source = source.select(F.coalesce("id", F.lit(-1 << 63)).alias("doc"), F.xxhash64("text").alias("mark"), "text", "others", F.col("id").isNull().alias("unnamed"))
     filed = stored(_file(source.select("doc", "mark", "text"), least), "stretches")
-    keys = filed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), (F.min("region") != F.max("region")).alias("partly")).where("n > 1").select("key", "partly")
-    repeated = stored(filed.join(keys, "key"), "repeated")
+    keys = filed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), (F.min("region") != F.max("region")).alias("partly")).where("n > 1")
+    keys = stored(keys, "keys")
+    # Fewer than 1,000 keys can have over a thousandth of all stretches each. They are listed once for each share of their rows.
+    common = [row["key"] for row in keys.where(F.col("n") > filed.count() / 1000).select("key").collect()]
+    is_common = F.col("key").isin(common)
+    listed = keys.select("key", "partly", F.explode(F.sequence(F.lit(0), F.when(is_common, SHARES - 1).otherwise(0))).alias("share"))
+    share = F.when(is_common, F.pmod(F.xxhash64("doc", "start"), F.lit(SHARES)).cast("int")).otherwise(0)
+    repeated = stored(filed.withColumn("share", share).join(listed, ["key", "share"]).drop("share"), "repeated")
     partly = repeated.where("partly")
     resolved = _resolve(stored(_with_text(partly, source.select("doc", "mark", "text"), least), "partly"), least)
     inside = (partly.join(resolved.select(F.col("root_key").alias("key"), F.col("root_region").alias("region"), "first", F.col("n_starts").alias("n")), ["key", "region"])
@@ -242,14 +255,14 @@ def remove_repeats(docs: DataFrame, least: int = 400, id_col: str = "doc_id", te
             .select("doc_id", "n_bytes", "removed", "kept", *(F.col("others")[name].alias(name) for name in others)))
 
 
-def as_text(removed: DataFrame) -> DataFrame:
-    """``removed`` with ``kept`` as the string ``text``, without characters that a cut left in part."""
-    others = [name for name in removed.columns if name != "kept"]
+def as_text(removed: DataFrame, keep: bool = False) -> DataFrame:
+    """``removed`` with ``kept`` as the string ``text``, without characters that a cut left in part; ``keep`` returns ``kept`` too."""
+    others = [name for name in removed.columns if keep or name != "kept"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = pa.array([kept.as_py().decode("utf-8", "ignore") for kept in batch.column(0)], pa.string())
             yield pa.RecordBatch.from_arrays([text, *batch.columns[1:]], ["text", *others])
 
-    ordered = removed.select("kept", *others)
+    ordered = removed.select(F.col("kept").alias("_kept"), *others)
     return ordered.mapInArrow(run, T.StructType([T.StructField("text", T.StringType()), *ordered.schema.fields[1:]]))
