@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, jobs, repeats, simhash, toxicity
-from tallyspark.llm.ordering import stored
+from tallyspark.llm import bpe, jobs, mixing, repeats, simhash, toxicity
+from tallyspark.llm.ordering import stored, with_row_ids
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near-duplicates: the one with the smallest id. Rows may share an id or have none."""
-    rows = stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "rows")
+    rows = with_row_ids(docs.select(COLUMNS), "row")
     found = stored(simhash.near_duplicates(rows, words=3, max_bits=2, id_col="row").select(F.col("doc_id").alias("row"), "component_id"), "groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
     kept = found.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first.alias("row"))
@@ -41,9 +41,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as many times as the target shares of languages and poor text call for."""
-    rates = jobs.domain_rates(docs, jobs.table(spark, sf_dir, "labels")).where("copies <> 1").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    drawn = docs.select(COLUMNS).join(rates, "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1))).where("copies > 0")
+    """Each document as many times as the target shares of languages and poor text call for.
+
+    Rates go by id and text together, so rows that share an id or have none get their own; equal rows share one.
+    """
+    rows = docs.select(COLUMNS).withColumn("row", F.xxhash64("doc_id", "text"))
+    classifier = jobs.domain_classifier(docs, jobs.table(spark, sf_dir, "labels"))
+    found = mixing.mix(rows.select(F.col("row").alias("doc_id"), "text"), classifier, jobs.DOMAIN_SHARES)
+    rates = found.where("copies <> 1").select(F.col("doc_id").alias("row"), "copies").dropDuplicates(["row"])
+    drawn = rows.join(rates, "row", "left").withColumn("copies", F.coalesce("copies", F.lit(1))).where("copies > 0")
     return drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(COLUMNS)
 
 
