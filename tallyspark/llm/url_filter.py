@@ -3,13 +3,15 @@
 Names such as ``cheapcarsonline`` are cut into words with a unigram model: of all
 ways to cut a name, a Viterbi search takes the one with the most probable words. Their
 frequencies come from the pages' own text. A multinomial naive Bayes model then weighs
-the words of host and path. It learns from the addresses that a rule decides, and
-from a list of words that speak for blocking.
+the words of host and path. It learns from the addresses that a rule decides, except for the names
+that the rules themselves ask for, and from a list of words that speak for blocking. All
+evidence counts as a share, so the same address gets the same verdict in a larger table of the same kind.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,10 @@ from tallyspark.llm.ordering import stored
 
 LONGEST = 24  # letters in a word
 BLOCKED_WORDS = ("adult", "casino", "gambling", "porn", "sex", "spam", "viagra", "warez", "xxx")
-WORD_WEIGHT = 1000  # addresses that a blocked word counts for
+BLOCKED_SHARE = 0.5  # of the blocked words, for each word of the list
+EVEN = 0.001  # share that every word has on both sides
+PRIOR = -3.0  # log odds for blocking before any word is read
+UNKNOWN = 10.0  # how improbable a stretch is that is no known word, besides 3 for each letter
 
 
 def host(url: Column) -> Column:
@@ -50,7 +55,7 @@ def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
     """The most probable cut of ``name`` into words. A stretch that is no known word is improbable, more so with each letter."""
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(name) + 1):
-        best.append(max((best[start][0] + (math.log(counts[word] / total) if (word := name[start:end]) in counts else -math.log(total) - 3.0 * (end - start)), start)
+        best.append(max((best[start][0] + (math.log(counts[word] / total) if (word := name[start:end]) in counts else -UNKNOWN - 3.0 * (end - start)), start)
                         for start in range(max(0, end - LONGEST), end)))
     words, end = [], len(name)
     while end:
@@ -75,7 +80,7 @@ def _segmented(names: DataFrame, counts: DataFrame) -> DataFrame:
     inside = F.array_distinct(F.flatten(F.transform(places, lambda at: F.transform(lengths, lambda n: F.substring(F.col("name"), at, n)))))
     known = (names.select("name", F.explode(inside).alias("word")).join(counts, "word")
              .groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("counts")))
-    cut = F.udf(lambda name, counts: segment(name, counts or {}, max(total, 2)), T.ArrayType(T.StringType()))
+    cut = F.udf(lambda name, counts: segment(name, dict(counts or {}), max(total, 2)), T.ArrayType(T.StringType()), useArrow=True)
     return names.join(known, "name", "left").select("name", cut("name", "counts").alias("words"))
 
 
@@ -94,18 +99,18 @@ def judge(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_
     said = F.create_map(*(F.lit(x) for item in rules.items() for x in item))[F.col("rule")] if rules else F.lit(None)
     # Addresses with the same names are judged once.
     kinds = stored(ruled.groupBy("names").agg(F.count_if(said == "allow").alias("allow"), F.count_if(said == "block").alias("block")), "names")
-    each = kinds.select("names", "allow", "block", F.posexplode("names").alias("place", "name"))
+    asked = sorted({name for rule in rules for name in re.findall("[a-z]+", rule.lower())})
+    taught = [F.when(~F.col("name").isin(asked), F.col(side)).otherwise(0).alias(side) for side in ("allow", "block")]
+    each = kinds.select("names", "allow", "block", F.posexplode("names").alias("place", "name")).select("names", "place", "name", *taught)
     cut = stored(_segmented(each.select("name").distinct(), stored(word_counts(pages[text_col], pages), "words")), "segments")
     words = stored(each.join(cut, "name").select("names", "allow", "block", "place", F.explode("words").alias("word")), "words")
-    seeds = kinds.sparkSession.createDataFrame([(word, 0, WORD_WEIGHT) for word in BLOCKED_WORDS], "word string, allow bigint, block bigint")
-    table = words.select("word", "allow", "block").union(seeds).groupBy("word").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
-    allowed, blocked, size = (x or 0 for x in table.agg(F.sum("allow"), F.sum("block"), F.count(F.lit(1))).first())
-    odds = table.select("word", (F.log((F.col("block") + 1) / (blocked + size)) - F.log((F.col("allow") + 1) / (allowed + size))).alias("odds"))
-    n_allow, n_block = (x or 0 for x in kinds.agg(F.sum("allow"), F.sum("block")).first())
-    prior = math.log((n_block + 1) / (n_allow + 1))
+    table = words.groupBy("word").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
+    allowed, blocked = (x or 1 for x in table.agg(F.sum("allow"), F.sum("block")).first())
+    listed = F.when(F.col("word").isin(*BLOCKED_WORDS), BLOCKED_SHARE).otherwise(0.0)
+    odds = table.select("word", F.log((F.col("block") / blocked + listed + EVEN) / (F.col("allow") / allowed + EVEN)).alias("odds"))
     scored = stored(words.join(odds, "word").groupBy("names").agg(
         F.array_sort(F.collect_list(F.struct("place", "word")))["word"].alias("words"), F.sum("odds").alias("odds")), "odds")
-    score = F.coalesce("odds", F.lit(0.0)) + prior
+    score = F.coalesce("odds", F.lit(0.0)) + PRIOR
     return ruled.join(scored, "names", "left").select(
         "page_id", "host", "path", "rule", F.coalesce(said, F.when(score > 0, "block").otherwise("allow")).alias("verdict"),
         F.coalesce("words", F.array().cast("array<string>")).alias("words"), score.alias("score"))

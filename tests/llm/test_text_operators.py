@@ -190,6 +190,32 @@ def test_addresses_by_rule_and_by_words(spark):
     assert all(r.verdict == rules[r.rule] if r.rule else r.verdict in ("allow", "block") for r in out.values())
 
 
+def test_verdicts_do_not_depend_on_the_size_of_the_table(spark, data_dir):
+    pages = jobs.table(spark, f"{data_dir}/sf0.01", "pages").select("page_id", "url", "html")
+    extra = spark.createDataFrame([(-1, "http://casino.org/best/news/today", ""), (-2, "http://news.example.net/en/7", ""), (-3, "http://www.onlinecasino.org/", "online")], "page_id bigint, url string, html string")
+    once = pages.union(extra)
+    many = once.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10)))).drop("copy")
+    found = [{(r.url, r.verdict) for r in url_filter.judge(rows, jobs.URL_RULES).join(rows.select("page_id", "url"), "page_id").select("url", "verdict").distinct().collect()} for rows in (once, many)]
+    assert found[0] == found[1] and len(found[0]) == len({url for url, _ in found[0]})
+    verdicts = dict(found[0])
+    assert [verdicts[url] for url in ("http://casino.org/best/news/today", "http://news.example.net/en/7", "http://www.onlinecasino.org/")] == ["block", "allow", "block"]
+
+
+def test_cuts_match_trying_all():
+    pick = random.Random(8)
+    counts = {"a": 5, "ab": 3, "ba": 4, "aba": 2, "bb": 1}
+
+    def cuts(name):
+        return [[]] if not name else [[name[:n], *rest] for n in range(1, len(name) + 1) for rest in cuts(name[n:])]
+
+    def chance(words):
+        return sum(np.log(counts[w] / 15) if w in counts else -url_filter.UNKNOWN - 3 * len(w) for w in words)
+
+    for _ in range(60):
+        name = "".join(pick.choices("abc", k=pick.randint(1, 9)))
+        assert np.isclose(chance(url_filter.segment(name, counts, 15)), max(map(chance, cuts(name))))
+
+
 def test_words_count_up_to_the_end_of_a_long_name(spark):
     pages = spark.createDataFrame([(1, "http://a.org/" + "cheapcars" * 8 + "casino", "<p>cheap cars casino</p>")], "page_id bigint, url string, html string")
     words = Counter(url_filter.judge(pages, {}).first().words)
