@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.exact import pct_change
-from tallyspark.functions.ordering import as_date, as_timestamp
+from tallyspark.functions.ordering import MICROS_PER_HOUR, as_date, as_timestamp, utc_midnight_micros
 from tallyspark.operators.variance import DEFAULT_THRESHOLD, anomaly_label
 from tallyspark.sources.schemas import FACT_KEY, FACT_MEASURES
 
@@ -80,12 +80,13 @@ def in_month(month) -> Column:
 
 
 def first_reconciled(flash: DataFrame, actuals: DataFrame, locations: DataFrame) -> DataFrame:
-    """``date, location_id``, both first-delivered revenues, and ``complete_at``: when the second side arrived."""
+    """``date, location_id``, both first-delivered revenues with their load times, and ``complete_at``: when the second side arrived."""
     def first(feed: DataFrame, table: str, side: str) -> DataFrame:
         return feed.groupBy(*KEY).agg(F.min(F.struct("loaded_at", _figures(table).alias("figures"))).alias(side))
 
     both = first(flash, "daily_flash", "f").join(first(actuals, "daily_actuals", "a"), KEY).join(_known_clubs(locations), "location_id", "left_semi")
     return both.select(*KEY, F.col("f.figures.revenue").alias("projected_revenue"), F.col("a.figures.revenue").alias("actual_revenue"),
+                       F.col("f.loaded_at").alias("flash_loaded_at"), F.col("a.loaded_at").alias("actual_loaded_at"),
                        F.greatest("f.loaded_at", "a.loaded_at").alias("complete_at"))
 
 
@@ -113,3 +114,17 @@ def month_report(closed: DataFrame, reconciled: DataFrame, locations: DataFrame,
     clubs = locations.select(F.col("id").alias("location_id"))
     return clubs.join(totals, "location_id", "left").select("location_id", *columns).withColumn(
         "open_days", (days - F.col("closed_days") - F.col("late_days")).cast("bigint"))
+
+
+def anomaly_alert_latency(reconciled: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFrame:
+    """For each flagged club-day, when it could first be flagged and how long after the day began.
+
+    ``reconciled`` are :func:`first_reconciled` rows. A club-day can be flagged once the later of the
+    two first deliveries has arrived. ``hours_after_day_start`` counts whole hours from 00:00 UTC of the
+    business day to that moment.
+    """
+    pct = pct_change(F.col("actual_revenue"), F.col("projected_revenue"), row_level=True)
+    since = F.unix_micros("complete_at") - utc_midnight_micros(F.col("date"))
+    return (reconciled.withColumn("anomaly_type", anomaly_label(pct, threshold)).where("anomaly_type is not null")
+            .select(*KEY, "anomaly_type", "flash_loaded_at", "actual_loaded_at", F.col("complete_at").alias("decided_at"),
+                    F.floor(since / F.lit(MICROS_PER_HOUR)).cast("bigint").alias("hours_after_day_start")))

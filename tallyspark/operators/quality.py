@@ -13,9 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.ordering import (
-    MICROS_PER_HOUR, as_date, utc_day, utc_midnight_micros,
-)
+from tallyspark.functions.ordering import MICROS_PER_HOUR, as_date, utc_day, utc_midnight_micros
 from tallyspark.functions.text import iso_day
 from tallyspark.operators.arrivals import keep_first, kept_actuals, kept_flash, unified_facts
 from tallyspark.sources.schemas import DEFAULT_STATUS, FACT_KEY, FACT_MEASURES, MAX_LENGTH
@@ -359,25 +357,6 @@ def quarantine_reasons(feed: DataFrame, table_name: str, location_ids: DataFrame
                           F.col(rev).alias("revenue"), F.col(att).alias("attendance"), "loaded_at", reason.alias("reason"))
 
 
-def anomaly_alert_latency(anomalies: DataFrame, flash: DataFrame, actuals: DataFrame) -> DataFrame:
-    """For each flagged club-day, when it could first be flagged and how long after the day began.
-
-    A club-day is decided by the first delivery of each feed, so it can be
-    flagged once the later of the two first deliveries has arrived.
-    ``hours_after_day_start`` counts whole hours from 00:00 UTC of the
-    business day to that moment.
-    """
-    first_f = flash.groupBy(*FACT_KEY).agg(F.min("loaded_at").alias("flash_loaded_at"))
-    first_a = actuals.groupBy(*FACT_KEY).agg(F.min("loaded_at").alias("actual_loaded_at"))
-    decided = F.greatest("flash_loaded_at", "actual_loaded_at")
-    since = F.unix_micros(decided) - utc_midnight_micros(F.col("date"))
-    return (anomalies.select("date", "location_id", "anomaly_type")
-            .join(first_f, list(FACT_KEY)).join(first_a, list(FACT_KEY))
-            .select("date", "location_id", "anomaly_type", "flash_loaded_at", "actual_loaded_at",
-                    decided.alias("decided_at"),
-                    F.floor(since / F.lit(MICROS_PER_HOUR)).cast("bigint").alias("hours_after_day_start")))
-
-
 # Declared types of the core tables' columns, used to conform caller data.
 CORE_TYPES = {
     "locations": {"id": "bigint", "name": "string", "city": "string"},

@@ -406,8 +406,7 @@ def variance_incremental_merge(spark: SparkSession, root: str, cutoff=MERGE_CUTO
 
 def anomaly_alert_latency(spark: SparkSession, root: str) -> DataFrame:
     fd = Feeds(spark, root)
-    anomalies = variance.flagged_anomalies(_variance(spark, root), ordered=False)
-    return quality.anomaly_alert_latency(anomalies, fd.daily_flash, fd.daily_actuals)
+    return history.anomaly_alert_latency(history.first_reconciled(fd.daily_flash, fd.daily_actuals, fd.locations))
 
 
 def scenario_variance_by_location(spark: SparkSession, root: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from result_compare import as_multiset
-from tallyspark.operators import analytics, projection, reports, variance
+from tallyspark.operators import analytics, arrivals, members, projection, quality, reports, variance
 from tallyspark.plans import jobs, views
 
 FLASH = "date date, location_id bigint, projected_revenue decimal(10,2), projected_attendance int, loaded_at timestamp"
@@ -80,3 +83,57 @@ def test_labels_keep_the_sign_of_small_losses(spark):
     out = reports.kpi_display_labels(kpis).collect()
     assert [r["avg_variance_label"] for r in out] == ["-0.0%", "-0.4%", "0.0%", "0.0%", "nan%", "-0.0%", "-0.2%"]
     assert [r["total_actual_label"] for r in out] == ["$-0", "$-1,234,568", "$0", "$0", "$1,234,568", "$-0", "$0"]
+
+
+CLUBS = [(1, "A", "X"), (2, "B", "X")]
+
+
+@pytest.fixture(scope="module")
+def week(spark):
+    """Club 1 over the turn of a month: +20 %, +30 %, a day without an actual, -20 %, then a day a week later at +10 %."""
+    flash = rows(spark, FLASH, *((d, 1, "100.00", 10, "2026-03-01 00:00:00") for d in ("2026-03-30", "2026-03-31", "2026-04-01", "2026-04-02", "2026-04-08")),
+                 ("2026-03-31", 1, "200.00", 10, "2026-04-05 00:00:00"), ("2026-03-31", 1, "100.00", 10, "2026-04-06 00:00:00"))
+    actuals = rows(spark, ACTUALS, ("2026-03-30", 1, "120.00", 8, "2026-04-01 00:00:00"), ("2026-03-31", 1, "130.00", 9, "2026-04-01 00:00:00"),
+                   ("2026-04-02", 1, "80.00", None, "2026-04-03 00:00:00"), ("2026-04-02", 1, "80.00", None, "2026-04-04 00:00:00"), ("2026-04-08", 1, "110.00", 12, "2026-04-09 00:00:00"))
+    clubs = spark.createDataFrame(CLUBS, "id bigint, name string, city string")
+    return flash, actuals, clubs, variance.daily_variance(flash, actuals, clubs)
+
+
+def by_date(frame, *columns):
+    return {r["date"].isoformat()[5:]: tuple(r[c] for c in columns) for r in frame.collect()}
+
+
+def test_rolling_mean_spans_calendar_days(week):
+    # (20 + 30) / 2 = 25 and (20 + 30 - 20) / 3 = 10; on April 8 the window starts on April 2: (-20 + 10) / 2 = -5
+    assert by_date(analytics.rolling_variance_7d(week[3]), "window_days", "rolling_avg_pct") == {
+        "03-30": (1, Decimal("20")), "03-31": (2, Decimal("25")), "04-02": (3, Decimal("10")), "04-08": (2, Decimal("-5"))}
+
+
+def test_month_to_date_starts_anew(week):
+    # March: 250 against 200. April: 80 against 100, then 190 against 200.
+    assert by_date(analytics.month_to_date_revenue(week[3]), "mtd_projected_revenue", "mtd_actual_revenue", "mtd_variance_pct") == {
+        "03-30": (100, 120, 20), "03-31": (200, 250, 25), "04-02": (100, 80, -20), "04-08": (200, 190, -5)}
+
+
+def test_a_missing_day_ends_a_streak(week):
+    out = analytics.anomaly_streaks(variance.flagged_anomalies(week[3], ordered=False)).collect()
+    assert [tuple(r) for r in out] == [(1, date(2026, 3, 30), date(2026, 3, 31), 2, 2)]
+
+
+def test_restated_values_and_copies(week):
+    # The projection of March 31 went to 200 and back: two versions. The actual of April 2 was only sent twice.
+    out = arrivals.restated_facts(week[0], week[1]).collect()
+    assert [tuple(r) for r in out] == [("daily_flash", date(2026, 3, 31), 1, 2, Decimal("100.00"), Decimal("100.00"), 10, 10)]
+
+
+def test_missing_days_of_both_clubs(week):
+    flash, actuals, clubs, _ = week
+    out = {tuple(r) for r in quality.missing_days(clubs, flash, actuals, "2026-03-31", "2026-04-01").collect()}
+    assert out == {(1, date(2026, 4, 1), True, False), (2, date(2026, 3, 31), False, False), (2, date(2026, 4, 1), False, False)}
+
+
+def test_visits_per_member_follow_joins(spark, week):
+    joined = rows(spark, "id bigint, location_id bigint, join_date date, status string", (1, 1, "2026-03-31", "active"), (1, 1, "2026-03-31", "active"),
+                  (2, 1, "2026-04-08", "active"), (3, 1, "2026-01-01", "frozen"), (4, 2, "2026-01-01", "active"))
+    assert by_date(members.attendance_per_active_member(week[3], joined), "active_members", "visits_per_member") == {
+        "03-30": (0, None), "03-31": (1, 9.0), "04-02": (1, None), "04-08": (2, 6.0)}

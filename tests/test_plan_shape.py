@@ -64,3 +64,8 @@ def test_digest_reconciles_once(spark, data_dir):
     """What is returned counts stored lines: no feed is read again after the numbering."""
     df = jobs.anomaly_digest(spark, f"{data_dir}/sf0.001")
     assert [scans(df, table) for table in ("daily_flash", "daily_actuals", "locations")] == [0, 0, 0]
+
+
+def test_alert_latency_reads_each_feed_once(spark, data_dir):
+    df = jobs.anomaly_alert_latency(spark, f"{data_dir}/sf0.001")
+    assert [scans(df, table) for table in ("daily_flash", "daily_actuals")] == [1, 1]
