@@ -68,9 +68,11 @@ def _done(store: TableStore, table: str, days: list[date]) -> set[tuple[date, st
     return {(r["date"], r["run_id"]) for r in rows.collect()}
 
 
-def run_days(spark: SparkSession, raw_root: str, store_root: str, days: list) -> DataFrame:
+def run_days(spark: SparkSession, raw_root: str, store_root: str, days: list, drivers: DataFrame | None = None) -> DataFrame:
     """Run consecutive business days in one pass; returns one summary row per day.
 
+    ``drivers`` holds the clubs' roll-forward factors, by default those of the raw feed.
+
     Days that an earlier call staged are finished from its staged rows, or, if
     it has logged them, answered from the log. Rows delivered after a day was
     staged come in through the delivery-window ingest.
@@ -91,11 +93,12 @@ def run_days(spark: SparkSession, raw_root: str, store_root: str, days: list) ->
             parts.append(store.read(RUN_LOG, schema=None).where((F.col("run_id") == run_id) & F.col("date").isin(group))
                          .select(*SUMMARY_COLUMNS))
         else:
-            parts.append(_run_group(spark, raw_root, store, group, run_id))
+            parts.append(_run_group(spark, raw_root, store, group, run_id, drivers))
     return functools.reduce(DataFrame.unionByName, parts)
 
 
-def _stage(raw: Feeds, store: TableStore, days: list[date], base: DataFrame, locations: DataFrame, run_id: str) -> None:
+def _stage(raw: Feeds, store: TableStore, days: list[date], base: DataFrame, locations: DataFrame, run_id: str,
+           drivers: DataFrame | None) -> None:
     """Write the new rows of both fact tables, rolled projections included, to the folder of the run."""
     lo, hi = days[0], days[-1]
     in_run = F.col("date").between(as_date(lo), as_date(hi))
@@ -108,7 +111,7 @@ def _stage(raw: Feeds, store: TableStore, days: list[date], base: DataFrame, loc
                .withColumn("rolled", F.lit(False)))
         if table == "daily_flash":
             present = stored_run.select(*FACT_KEY, rev, att).unionByName(new.select(*FACT_KEY, rev, att))
-            rolled = (projection.roll_forward_chain(base, present, raw.plan_drivers, lo, hi)
+            rolled = (projection.roll_forward_chain(base, present, raw.plan_drivers if drivers is None else drivers, lo, hi)
                       .select(*FACT_KEY, rev, att, F.current_timestamp().alias("loaded_at"),
                               F.lit(True).alias("rolled")))
             new = new.unionByName(rolled)
@@ -116,7 +119,8 @@ def _stage(raw: Feeds, store: TableStore, days: list[date], base: DataFrame, loc
     runs.record(store, [d.isoformat() for d in days], run_id)
 
 
-def _run_group(spark: SparkSession, raw_root: str, store: TableStore, days: list[date], run_id: str | None) -> DataFrame:
+def _run_group(spark: SparkSession, raw_root: str, store: TableStore, days: list[date], run_id: str | None,
+               drivers: DataFrame | None) -> DataFrame:
     """Stage the days, unless ``run_id`` has done so, then append, validate, report and log them."""
     lo, hi = days[0], days[-1]
     in_run = F.col("date").between(as_date(lo), as_date(hi))
@@ -127,7 +131,7 @@ def _run_group(spark: SparkSession, raw_root: str, store: TableStore, days: list
     resumed = run_id is not None
     if not resumed:
         run_id = new_run_id()
-        _stage(Feeds(spark, raw_root), store, days, base, locations, run_id)
+        _stage(Feeds(spark, raw_root), store, days, base, locations, run_id, drivers)
 
     per_day = {d: {"f": 0, "a": 0, "r": 0} for d in days}
     for table, key in (("daily_flash", "f"), ("daily_actuals", "a")):
@@ -215,18 +219,23 @@ def run_log(store: TableStore) -> DataFrame:
 
 
 def backfill_days(spark: SparkSession, raw_root: str, store_root: str, start_date, end_date,
-                  chunk_days: int = BACKFILL_CHUNK_DAYS) -> DataFrame:
+                  chunk_days: int = BACKFILL_CHUNK_DAYS, dated_drivers: DataFrame | None = None) -> DataFrame:
     """Run the daily job for each date of ``[start_date, end_date]`` in order, without gating.
 
     Dates are processed in ascending runs of ``chunk_days`` consecutive days,
     each one pass (:func:`run_days`); rolled projections of later days build on
     rows stored or rolled for earlier days. A restart answers finished dates
     from the log and goes on with the staged rows of the run that was stopped,
-    so no date is appended, reported or logged twice. Returns the summaries of
-    the range.
+    so no date is appended, reported or logged twice. With ``dated_drivers`` (rows of
+    :func:`tallyspark.operators.planning.dated_plan_drivers`) each month's missing projections
+    are rolled forward with that month's factors, and no run spans two months. Returns the
+    summaries of the range.
     """
     days = date_range(str(start_date), str(end_date))
-    for at in range(0, len(days), chunk_days):
-        run_days(spark, raw_root, store_root, days[at:at + chunk_days])
+    spans = [days] if dated_drivers is None else [list(month) for _, month in itertools.groupby(days, lambda day: (day.year, day.month))]
+    for span in spans:
+        in_force = None if dated_drivers is None else dated_drivers.where(as_date(span[0]).between(F.col("valid_from"), F.col("valid_to")))
+        for at in range(0, len(span), chunk_days):
+            run_days(spark, raw_root, store_root, span[at:at + chunk_days], in_force)
     return (run_log(TableStore(spark, store_root))
             .where(F.col("date").between(as_date(days[0]), as_date(days[-1]))).orderBy("date"))

@@ -14,8 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import patterns
-from tallyspark.plans import closing, jobs
+from tallyspark.plans import closing, daily, jobs, loads
+from tallyspark.sources import schemas
 from tallyspark.sources.feeds import Feeds
+from tallyspark.sources.store import TableStore
 
 DAY = dt.date(2026, 3, 1)
 VARIANCE = "date date, location_id bigint, revenue_variance_pct decimal(18,2)"
@@ -118,3 +120,22 @@ def test_a_closed_month_stays_closed(spark, data_dir, work_dir):
     other = closing.close_month(spark, root, work_dir, "2026-04-01", "2026-07-20 00:00:00").collect()
     assert sorted(early) == sorted(again) and sum(r["late_days"] for r in early) > 0 == sum(r["late_days"] for r in other)
     assert all(r["closed_days"] + r["late_days"] + r["open_days"] == 31 for r in early)
+
+
+def test_backfill_rolls_forward_with_the_factors_of_the_month(spark, work_dir):
+    """One projection of 100.00 and 100 visits on May 30; May grows by 1 % a day, June shrinks by 1 %."""
+    raw, store = f"{work_dir}/raw", f"{work_dir}/store"
+    sent = dt.datetime(2026, 5, 29, 20)
+    tables = {"locations": ([(1, "A", "X")], schemas.LOCATIONS), "members": ([], schemas.MEMBERS), "daily_actuals": ([], schemas.DAILY_ACTUALS),
+              "daily_flash": ([(dt.date(2026, 5, 30), 1, Decimal("100.00"), 100, sent)], schemas.DAILY_FLASH)}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{raw}/{name}.parquet")
+    loads.history_bulk_load(spark, raw, store)
+    drivers = spark.createDataFrame([(1, dt.date(2026, 5, 1), dt.date(2026, 5, 31), 1.01, 1.01), (1, dt.date(2026, 6, 1), dt.date(2026, 6, 30), 0.99, 0.99)],
+                                    "location_id bigint, valid_from date, valid_to date, revenue_factor double, attendance_factor double")
+    log = daily.backfill_days(spark, raw, store, "2026-05-31", "2026-06-02", dated_drivers=drivers).collect()
+    assert [r["rolled_projections"] for r in log] == [1, 1, 1]
+    stored = TableStore(spark, store).read("daily_flash").orderBy("date").collect()
+    # 100.00 x 1.01 = 101.00, x 0.99 = 99.99, x 0.99 = 98.9901; visits 100, 101, 99.99 and 98.01, cut to whole ones
+    assert [(r["projected_revenue"], r["projected_attendance"]) for r in stored] == [
+        (Decimal("100.00"), 100), (Decimal("101.00"), 101), (Decimal("99.99"), 99), (Decimal("98.99"), 98)]
