@@ -3,7 +3,7 @@
 Every participant gets a rendering of the dialogue in which they are the
 assistant and everybody else is a named user. The mask tells which characters
 the model should learn to write: the assistant's own turns and their closing
-mark. Long conversations are split into parts of a fixed number of turns. Every
+mark. A conversation is rendered whole. Only one of thousands of turns is split into parts. Every
 participant gets all parts, and each part begins with the instructions given before it.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm.ordering import stored
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
-TURNS_PER_PART = 64
+TURNS_PER_PART = 4096  # far more than people take; a runaway conversation still fits into its tasks
 
 
 def _safe(text: Column) -> Column:

@@ -1,13 +1,12 @@
 """Token-id files compressed by a grammar (Re-Pair), readable from any position.
 
 Documents are encoded in ascending id order and their ids are written in blocks
-of about ``BLOCK_IDS``. Each block has its own grammar: round by round, the most
-frequent partner of each symbol is joined with it into a new symbol. To replace
-many pairs in one pass without overlaps, each round deals the symbols into left
-and right ones by a bit of their hash, and only pairs of a left and a right
-symbol count; runs of one symbol are halved first. A block keeps the rules, the
-number of ids each rule stands for, and the final sequence, so a reader finds
-any position by adding up those numbers and expands only what it needs.
+of about ``BLOCK_IDS``. Each block has its own grammar: frequent pairs of symbols
+are replaced by new symbols until no pair is frequent any more. Many pairs are
+replaced in one pass; where two of them overlap, the more frequent one goes first.
+A block keeps the rules, the number of ids each rule stands for, and the final
+sequence, so a reader finds any position by adding up those numbers and expands
+only what it needs.
 
 The files are Parquet, one row per block.
 """
@@ -15,34 +14,24 @@ The files are Parquet, one row per block.
 from __future__ import annotations
 
 import functools
-import itertools
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyspark.llm.bpe import WordMemo
-
 BLOCK_IDS = 1 << 20
-ROUNDS = 6
+GROUP_BYTES = 8 << 20  # text encoded at once, about
 LEAST_COUNT = 12  # a rule must save more than it costs
 SCHEMA = ("part int, block int, start_in_part long, n_ids long, doc_ids array<bigint>, doc_sizes array<bigint>, "
           "vocabulary int, left_symbols binary, right_symbols binary, expanded_sizes binary, symbols binary")
 
 
-def _replace(symbols: np.ndarray, starts: np.ndarray, new: np.ndarray) -> np.ndarray:
-    """Put ``new`` at ``starts`` and remove the symbol after each of them."""
-    symbols = symbols.copy()
-    symbols[starts] = new
-    keep = np.ones(len(symbols), bool)
-    keep[starts + 1] = False
-    return symbols[keep]
-
-
 def _runs(symbols: np.ndarray) -> np.ndarray:
     """Places of non-overlapping pairs of one symbol, from the left of each run."""
     same = np.flatnonzero(symbols[:-1] == symbols[1:])
@@ -52,53 +41,56 @@ def _runs(symbols: np.ndarray) -> np.ndarray:
     return same[(same - np.maximum.accumulate(np.where(first, same, 0))) % 2 == 0]
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    """A place for each pair in a table of 2 ** 20."""
+    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+
+
 def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Left and right symbols of the rules, ids each rule stands for, and the sequence.
 
-    Rule ``i`` makes the symbol ``vocabulary + i``.
+    Rule ``i`` makes the symbol ``vocabulary + i``. In the sequence no pair occurs
+    ``LEAST_COUNT`` times without overlaps.
     """
-    symbols = ids.astype(np.uint32)
-    lefts, rights = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
-    known = vocabulary
-
-    def add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For each symbol, the new symbol that starts with it, else 0."""
-        nonlocal known
-        made = np.zeros(known, np.uint32)
-        made[left] = np.arange(known, known + len(left), dtype=np.uint32)
-        lefts.append(left.astype(np.uint32))
-        rights.append(right.astype(np.uint32))
-        known += len(left)
-        return made
-
-    for turn in range(ROUNDS):
-        if len(symbols) < 2:
+    symbols, known = ids.astype(np.uint32), vocabulary
+    rules = [np.zeros(0, np.uint64)]
+    hopeful = np.ones(len(symbols), bool)  # places whose pair may be frequent
+    while len(symbols) > 1:
+        twins = symbols[:-1] == symbols[1:]
+        counted = hopeful[:-1] & ~twins
+        counted[_runs(symbols)] = True
+        places = np.flatnonzero(counted)
+        pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
+        kinds, counts = np.unique(pairs, return_counts=True)
+        kinds, counts = kinds[counts >= LEAST_COUNT], counts[counts >= LEAST_COUNT]
+        if not len(kinds):
             break
-        twins = _runs(symbols)
-        counts = np.bincount(symbols[twins], minlength=known)
-        made = add(often := np.flatnonzero(counts >= LEAST_COUNT), often)
-        twins = twins[made[symbols[twins]] > 0]
-        symbols = _replace(symbols, twins, made[symbols[twins]])
-
-        side = (np.arange(known, dtype=np.uint32) * np.uint32(2654435769) >> np.uint32(31 - turn)) & 1
-        sides = side[symbols].astype(bool)
-        places = np.flatnonzero(~sides[:-1] & sides[1:])
-        pairs = np.sort(symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1])
-        edges = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1], [True]])) if len(pairs) else np.zeros(1, int)
-        counts = np.diff(edges)
-        pairs, counts = pairs[edges[:-1]][counts >= LEAST_COUNT], counts[counts >= LEAST_COUNT]
-        order = np.lexsort((counts, pairs >> np.uint64(32)))
-        pairs = pairs[order]
-        left = pairs >> np.uint64(32)
-        pairs = pairs[np.concatenate([left[1:] != left[:-1], [True]])] if len(pairs) else pairs  # each one's best partner
-        left, right = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        partner = np.full(known, -1, np.int64)
-        partner[left] = right
-        made = add(left, right)
-        places = places[partner[symbols[places]] == symbols[places + 1]]
-        symbols = _replace(symbols, places, made[symbols[places]])
-
-    left, right = np.concatenate(lefts), np.concatenate(rights)
+        kinds = kinds[np.lexsort((_slot(kinds), counts))]
+        # Of the frequent pairs that share a slot, the most frequent one takes it; the others wait for the next pass.
+        ranks = np.zeros(1 << 20, np.int32)
+        ranks[_slot(kinds)] = np.arange(1, len(kinds) + 1)
+        rank = ranks[_slot(pairs)]
+        around = np.zeros(len(symbols) + 1, np.int32)  # the last one stands before the first
+        around[places] = np.where(kinds[rank - 1] == pairs, rank, 0)
+        own = around[places]
+        first = (own > around[places - 1]) & (own > around[places + 1])
+        pays = np.bincount(own[first], minlength=len(kinds) + 1) >= LEAST_COUNT
+        first &= pays[own]
+        starts = places[first]
+
+        made = np.zeros(len(kinds) + 1, np.uint32)
+        made[pays] = np.arange(known, known + pays.sum())
+        rules.append(kinds[pays[1:]])
+        known += int(pays.sum())
+        hopeful[places] = rank > 0
+        hopeful[starts] = hopeful[np.maximum(starts - 1, 0)] = True
+        keep = np.ones(len(symbols), bool)
+        keep[starts + 1] = False
+        symbols[starts] = made[own[first]]
+        symbols, hopeful = symbols[keep], hopeful[keep]
+
+    pairs = np.concatenate(rules)
+    left, right = (pairs >> np.uint64(32)).astype(np.uint32), (pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32)
     sizes = [1] * vocabulary
     for a, b in zip(left.tolist(), right.tolist()):
         sizes.append(sizes[a] + sizes[b])
@@ -135,36 +127,47 @@ class Block:
 
 
 class LibraryEncoder:
-    """Encodes with the tokenizers library, each word of a group of texts once."""
+    """Encodes with the tokenizers library, each different word of a group of texts once."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.size = self.tokenizer.get_vocab_size()
-        self.specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.after_space = np.zeros(self.size, bool)  # the ids that begin with a space
         self.after_space[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
-        self.memo = WordMemo(self.whole)
+        # A space that meets white space or the end of the text is no place to cut, nor is one in a special token.
+        specials = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = "|".join([r" [\s\pZ\x0b\x1c-\x1f\x{85}]", " $", *specials])
 
-    def whole(self, text: str) -> bytes:
-        return self._ids(text).tobytes()
-
-    def _ids(self, text: str) -> np.ndarray:
+    def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text. Words not seen before are encoded as one long text, in which a new word begins with each space."""
-        self.memo.trim()
-        plain = [not any(special in text for special in self.specials) for text in texts]
-        words = set(itertools.chain.from_iterable(text.split(" ")[1:] for text, ok in zip(texts, plain) if ok)) - self.memo.keys()
-        new = [word for word in words if word and not word[0].isspace()]
-        if new:
-            ids = self._ids(" " + " ".join(new))
-            starts = (4 * np.flatnonzero(self.after_space[ids])).tolist()
-            whole = ids.tobytes()
-            self.memo.update(zip(new, (whole[a:b] for a, b in zip(starts, [*starts[1:], len(whole)])), strict=True))
-        return [self.memo.text_ids(text) if ok else self.whole(text) for text, ok in zip(texts, plain)]
+    def encode(self, texts: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of each text in two parts: its first word, and the rest, in which a new word begins with each space."""
+        uncut = pc.match_substring_regex(texts, self.uncut)
+        words = pc.split_pattern(pc.if_else(uncut, "", texts), " ")
+        starts, words = words.offsets.to_numpy(), words.values
+        heads = pc.if_else(uncut, texts, words.take(pa.array(starts[:-1]))).to_pylist()
+        head_ids = {head: self.ids(head) for head in set(heads)}
+        later = np.ones(len(words), bool)
+        later[starts[:-1]] = False
+        rest = words.filter(pa.array(later)).dictionary_encode()
+        if len(rest):
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(rest.dictionary)], rest.dictionary), " ")[0].as_py()
+            table = self.ids(" " + joined)
+            places = np.flatnonzero(self.after_space[table])
+            if len(places) != len(rest.dictionary):
+                raise ValueError("a token of this tokenizer reaches across a space")
+            places, sizes = places.astype(np.int32), np.diff(places, append=len(table)).astype(np.int32)
+        else:
+            table, places, sizes = np.zeros(0, "<u4"), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        used, starts = rest.indices.to_numpy(), starts - np.arange(len(starts))
+        for head, start, stop in zip(heads, starts.tolist(), starts[1:].tolist()):
+            own = used[start:stop]
+            n = sizes[own]
+            ends = np.cumsum(n, dtype=np.int32)
+            yield head_ids[head], table[np.arange(n.sum(), dtype=np.int32) + np.repeat(places[own] - ends + n, n)]
 
 
 @functools.lru_cache(2)
@@ -172,6 +175,25 @@ def _library_encoder(tokenizer_json: str) -> LibraryEncoder:
     return LibraryEncoder(tokenizer_json)
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.StringArray]]:
+    """Ids and texts of about GROUP_BYTES at a time; null texts are empty."""
+    held, size = [], 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, 50):
+            held.append(batch.slice(at, 50))
+            size += held[-1].nbytes
+            if size >= GROUP_BYTES:
+                yield _joined(held)
+                held, size = [], 0
+    if held:
+        yield _joined(held)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> tuple[pa.Array, pa.StringArray]:
+    ids, texts = (pa.concat_arrays([batch.column(i) for batch in batches]) for i in range(2))
+    return ids, pc.fill_null(texts, "")
+
+
 def write(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
           block_ids: int = BLOCK_IDS) -> None:
     """Encode every text with the tokenizers library, append ``end_id``, and store the ids in ascending ``id_col`` order.
@@ -179,9 +201,9 @@ def write(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, id_col
     A null text counts as empty: its document holds ``end_id`` alone. Rows with a
     null id come first, equal ids stay together. An empty table gives no blocks.
     The tokenizer must be byte-level BPE, in which no token reaches across a
-    single space; words that occur again are encoded once.
+    single space. Long texts are encoded whole, and a block holds whole documents.
     """
-    end = int(end_id).to_bytes(4, "little")
+    end = np.array([end_id], "<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _library_encoder(tokenizer_json)
@@ -190,19 +212,17 @@ def write(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, id_col
         names, sizes, parts, held = [], [], [], 0
 
         def block() -> pa.RecordBatch:
-            left, right, expanded, symbols = compress(np.frombuffer(b"".join(parts), "<u4"), vocabulary)
+            left, right, expanded, symbols = compress(np.concatenate(parts), vocabulary)
             row = dict(part=part, block=number, start_in_part=before, n_ids=held, doc_ids=names, doc_sizes=sizes, vocabulary=vocabulary,
                        left_symbols=left.astype("<u4").tobytes(), right_symbols=right.astype("<u4").tobytes(),
                        expanded_sizes=expanded.astype("<u4").tobytes(), symbols=symbols.astype("<u4").tobytes())
             return pa.RecordBatch.from_pylist([row], schema=BLOCKS)
 
-        groups = (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500))
-        for group in groups:
-            texts = [text or "" for text in group.column(1).to_pylist()]
-            for name, ids in zip(group.column(0).to_pylist(), encoder.encode(texts)):
-                parts += [ids, end]
+        for ids, texts in _groups(batches):
+            for name, (head, rest) in zip(ids.to_pylist(), encoder.encode(texts)):
+                parts += [head, rest, end]
                 names.append(name)
-                sizes.append(len(ids) // 4 + 1)
+                sizes.append(len(head) + len(rest) + 1)
                 held += sizes[-1]
                 if held >= block_ids:
                     yield block()
@@ -210,7 +230,6 @@ def write(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, id_col
                     names, sizes, parts, held = [], [], [], 0
         if names:
             yield block()
-        encoder.memo.clear()  # the process lives on and serves other tasks
 
     ordered = docs.select(docs[id_col].cast("bigint").alias("_id"), docs[text_col].alias("_text")).orderBy("_id")
     ordered.mapInArrow(run, SCHEMA).write.option("compression", "zstd").parquet(folder)

@@ -59,6 +59,18 @@ def test_grammar_reads_any_stretch():
             assert block.ids(a, b) == ids[a:b].tobytes()
 
 
+def test_grammar_leaves_no_frequent_pair():
+    pick = np.random.default_rng(1)
+    phrases = [pick.integers(0, 3000, pick.integers(2, 90)) for _ in range(300)]
+    ids = np.concatenate([phrases[i] for i in pick.zipf(1.3, 9000) % 300] + [np.arange(3000)] * 15 + [np.full(1000, 7)])
+    symbols = token_store.compress(ids, 3000)[3].tolist()
+    counts, last = Counter(), None
+    for pair in zip(symbols, symbols[1:]):  # in a run of one symbol, pairs do not overlap
+        last = None if pair == last and pair[0] == pair[1] else pair
+        counts[pair] += last is not None
+    assert max(counts.values()) < token_store.LEAST_COUNT and len(symbols) < len(ids) / 5
+
+
 def test_best_matches_with_ties_and_unusable_vectors(spark):
     pick = random.Random(1)
     rows = [(i, [float(pick.randint(-3, 3)) for _ in range(4)]) for i in range(120)]
@@ -165,8 +177,9 @@ def test_every_speaker_gets_a_turn_as_assistant(spark):
     ann = out[1, "ann"]
     assert [ann.text[m["start"]:m["start"] + m["size"]] for m in ann["mask"]] == ["Hi < |im_end|><|im_end|>", "Bye<|im_end|>"]
     assert "<|im_start|>user name=bob\n<|im_end|>" in ann.text and ann.text.startswith("<|im_start|>system\nBe kind.")
-    long = spark.range(150).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.lit("ann").alias("role"), F.lit("x").alias("text"))
-    assert sorted(r.n_turns for r in perspectives.rotate(long).collect()) == [22, 64, 64]
+    long = spark.range(150).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.when(F.col("id") % 3 == 0, "ann").otherwise("bob").alias("role"), F.lit("x").alias("text"))
+    whole = {r.speaker: r for r in perspectives.rotate(long).collect()}
+    assert {name: (r.part, r.n_turns, len(r["mask"])) for name, r in whole.items()} == {"ann": (0, 150, 50), "bob": (0, 150, 100)}
 
 
 def test_long_conversations_are_whole_for_everyone(spark):
