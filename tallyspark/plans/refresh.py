@@ -88,14 +88,20 @@ def variance_incremental_merge(spark: SparkSession, raw_root: str, store_root: s
     return store.read(table, schema=None).select(*VARIANCE_COLUMNS)
 
 
+def batch_variance(feeds: Feeds, cutoff) -> DataFrame:
+    """The reconciliation of every date that rows loaded at or after ``cutoff`` touch, from all rows of those dates.
+
+    The touched dates, one per calendar day at most, are looked up first, so
+    the scans of both feeds skip files and row groups without them.
+    """
+    in_batch = F.col("loaded_at") >= as_timestamp(cutoff)
+    flash, actuals = feeds.daily_flash, feeds.daily_actuals
+    dates = flash.where(in_batch).select("date").unionByName(actuals.where(in_batch).select("date")).distinct()
+    touched = F.col("date").isin([row["date"] for row in dates.collect()])
+    return daily_variance(flash.where(touched), actuals.where(touched), feeds.locations)
+
+
 def merge_batch(spark: SparkSession, raw_root: str, store_root: str, cutoff, table: str = "daily_variance") -> None:
     """Merge the rows loaded at or after ``cutoff`` into the stored variance table."""
-    fd = Feeds(spark, raw_root)
-    store = TableStore(spark, store_root)
-    in_batch = F.col("loaded_at") >= as_timestamp(cutoff)
-    flash, actuals = fd.daily_flash, fd.daily_actuals
-    touched = (flash.where(in_batch).select("date")
-               .unionByName(actuals.where(in_batch).select("date")).distinct())
-    redo = daily_variance(flash.join(touched, "date", "left_semi"),
-                          actuals.join(touched, "date", "left_semi"), fd.locations)
-    store.replace_partitions(redo.select(*VARIANCE_COLUMNS), table)
+    redo = batch_variance(Feeds(spark, raw_root), cutoff)
+    TableStore(spark, store_root).replace_partitions(redo.select(*VARIANCE_COLUMNS), table)

@@ -9,7 +9,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.plans import jobs
+from tallyspark.plans import jobs, refresh
+from tallyspark.sources.feeds import Feeds
 
 READ_ONLY = [
     "daily_variance", "flagged_anomalies", "summary_kpis", "kpis_per_location", "monthly_variance_by_location",
@@ -69,3 +70,11 @@ def test_digest_reconciles_once(spark, data_dir):
 def test_alert_latency_reads_each_feed_once(spark, data_dir):
     df = jobs.anomaly_alert_latency(spark, f"{data_dir}/sf0.001")
     assert [scans(df, table) for table in ("daily_flash", "daily_actuals")] == [1, 1]
+
+
+def test_merge_reads_each_feed_once_and_only_touched_dates(spark, data_dir):
+    feeds = Feeds(spark, f"{data_dir}/sf0.001")
+    last = feeds.daily_actuals.agg(F.max("loaded_at")).first()[0]
+    text = plan_text(refresh.batch_variance(feeds, last.strftime("%Y-%m-%d %H:%M:%S")))
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters") and re.search(r"(In|EqualTo)\(date,", line)]
+    assert len(pushed) == 2 == len(re.findall(r"^Location: .*daily_(?:flash|actuals)", text, re.M))
