@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -49,6 +50,16 @@ def test_encoding_decoding_and_files_match_the_tokenizers_library(spark, texts):
     assert bpe.encode(docs.limit(0), source).count() == 0
 
 
+def test_words_are_cut_only_where_the_tokenizers_library_cuts():
+    source, pick = jobs.tokenizer_file(), random.Random(3)
+    library, encoder = Tokenizer.from_str(source), token_store.LibraryEncoder(source)
+    signs = [*"   aZ9.|\n\t\r\x0b\x0c\x1c\x1f\x85\xa0\u2003\u2028\u200b\u3000\ufeff\u0120é日", "the", "'s", "<|endoftext|>"]
+    texts = ["", *("".join(pick.choices(signs, k=pick.randint(0, 14))) for _ in range(5000))]  # made up
+    for group in (texts[:1], texts):
+        found = [[*first.tolist(), *rest.tolist()] for first, rest in encoder.encode(pa.array(group, pa.string()))]
+        assert found == [library.encode(text, add_special_tokens=False).ids for text in group]
+
+
 def test_grammar_reads_any_stretch():
     pick = np.random.default_rng(0)
     for ids in ([], [5], [5] * 999, pick.integers(0, 40, 5000), np.repeat(pick.integers(0, 9, 500), pick.integers(1, 9, 500))):
