@@ -72,7 +72,7 @@ def test_alert_latency_reads_each_feed_once(spark, data_dir):
     assert [scans(df, table) for table in ("daily_flash", "daily_actuals")] == [1, 1]
 
 
-def test_merge_reads_each_feed_once_and_only_touched_dates(spark, data_dir):
+def test_merge_recomputes_from_touched_dates_alone(spark, data_dir):
     feeds = Feeds(spark, f"{data_dir}/sf0.001")
     last = feeds.daily_actuals.agg(F.max("loaded_at")).first()[0]
     text = plan_text(refresh.batch_variance(feeds, last.strftime("%Y-%m-%d %H:%M:%S")))
