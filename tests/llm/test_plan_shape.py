@@ -7,7 +7,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from tallyspark.llm import simhash
+from tallyspark.llm import simhash, topk
 from tallyspark.llm.ordering import stored
 
 
@@ -21,3 +21,9 @@ def plan_text(df) -> str:
 def test_visits_to_anchors_are_not_broadcast(spark):
     plan = plan_text(simhash.links(stored(spark.range(100).select(F.col("id").alias("bits")), "bits"), 2))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_copies_of_queries_are_not_broadcast(spark):
+    vectors = stored(spark.range(100).select("id", F.array(F.col("id").cast("double")).alias("v")), "vectors")
+    plan = plan_text(topk.search(vectors, F.col("id") % 20 == 0, 5, "id", "v"))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
