@@ -22,3 +22,14 @@ def test_results_independent_of_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_larger_feeds_are_read_by_more_tasks(spark, work_dir):
+    """Twelve files count as 48 MB at least, which a single task could take by Spark's own limit."""
+    spark.range(1200).selectExpr("id", "'a' name", "'b' city").repartition(12).write.parquet(f"{work_dir}/locations.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert Feeds(spark, work_dir).locations.rdd.getNumPartitions() >= 3
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
