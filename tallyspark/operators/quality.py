@@ -346,7 +346,8 @@ def quarantine_reasons(feed: DataFrame, table_name: str, location_ids: DataFrame
              .select("location_id", F.explode(F.sequence(F.lit(0), F.lit(CLUB_SHARES - 1))).alias("_share"),
                      F.lit(True).alias("_known")))
     same = [F.col(c) == F.col(f"_{c}") for c in cols[:-1]] + [F.col("loaded_at").eqNullSafe(F.col("_loaded_at"))]
-    checked = (counted.join(first, same, "left").select(*cols, "_n", F.col("_date").isNotNull().alias("_first"))
+    # Each task looks its rows up in a table of first deliveries, one per key, so neither side needs sorting.
+    checked = (counted.join(first.hint("shuffle_hash"), same, "left").select(*cols, "_n", F.col("_date").isNotNull().alias("_first"))
                .withColumn("_share", F.pmod(F.xxhash64("date", rev, att, "loaded_at"), F.lit(CLUB_SHARES)).cast("int"))
                .join(known, ["location_id", "_share"], "left")
                .select(*cols, "_first", "_known", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy")))

@@ -52,23 +52,22 @@ def member_decisions(members: DataFrame, location_ids: DataFrame) -> DataFrame:
     """Raw members with ``reason`` (NULL when kept); identical copies after the first are refused.
 
     Identical rows are grouped and counted first (partial aggregation drops
-    re-sent copies before the shuffle, however many there are); the first of
-    each set is checked against the rules and the kept locations, and the
-    other copies are regenerated from the count as ``duplicate_copy`` rows.
+    re-sent copies before the shuffle, however many there are); each set meets
+    the kept locations once and is given back as often as it was delivered: the
+    first row checked against the rules, the others as ``duplicate_copy``.
     """
     cols = ["id", "location_id", "join_date", "status"]
     sets = members.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     known = location_ids.select("location_id", F.lit(True).alias("_known"))
     has_null = F.col("id").isNull() | F.col("location_id").isNull() | F.col("join_date").isNull() \
         | F.col("status").isNull()
-    reason = (F.when(has_null, F.lit("null_value"))
+    reason = (F.when(F.col("_copy") > 1, F.lit("duplicate_copy"))
+              .when(has_null, F.lit("null_value"))
               .when(_too_long("members", "status"), F.lit("too_long"))
               .when(F.col("_known").isNull(), F.lit("unknown_location")))
-    firsts = sets.join(known, "location_id", "left").select(*cols, reason.alias("reason"))
-    copies = (sets.where(F.col("_n") > 1)
-              .select(*cols, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy"))
-              .select(*cols, F.lit("duplicate_copy").alias("reason")))
-    return firsts.unionByName(copies)
+    return (sets.join(known, "location_id", "left")
+            .select(*cols, "_known", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
+            .select(*cols, reason.alias("reason")))
 
 
 def fact_decisions(feed: DataFrame, table_name: str, location_ids: DataFrame) -> DataFrame:

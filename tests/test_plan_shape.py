@@ -9,7 +9,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.plans import jobs, refresh
+from tallyspark.operators import quality
+from tallyspark.plans import jobs, loads, refresh
 from tallyspark.sources.feeds import Feeds
 
 READ_ONLY = [
@@ -78,3 +79,15 @@ def test_merge_recomputes_from_touched_dates_alone(spark, data_dir):
     text = plan_text(refresh.batch_variance(feeds, last.strftime("%Y-%m-%d %H:%M:%S")))
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters") and re.search(r"(In|EqualTo)\(date,", line)]
     assert len(pushed) == 2 == len(re.findall(r"^Location: .*daily_(?:flash|actuals)", text, re.M))
+
+
+def test_members_are_read_once_for_all_decisions(spark, data_dir):
+    ids = spark.range(100).withColumnRenamed("id", "location_id")
+    text = plan_text(loads.member_decisions(Feeds(spark, f"{data_dir}/sf0.001").members, ids))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
+
+
+def test_fact_decisions_do_not_sort_to_find_first_deliveries(spark, data_dir):
+    ids = spark.range(100).withColumnRenamed("id", "location_id")
+    text = plan_text(quality.quarantine_reasons(Feeds(spark, f"{data_dir}/sf0.1").daily_flash, "daily_flash", ids))
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
