@@ -95,11 +95,13 @@ def trend_projection(drivers: DataFrame, start_date, days: int = 120) -> DataFra
     """Per club and offset ``k`` in ``0 .. days - 1``: base times ``1 + k / days * drift``.
 
     The factor is kept as the exact fraction ``(days + k * drift) / days``.
-    Clubs with a NULL drift produce no rows.
+    Clubs with a NULL drift produce no rows. A club is few bytes but gives ``days`` rows,
+    so the clubs are dealt over all shuffle partitions first.
     """
+    tasks = int(drivers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scale = 10**18
     drift_units = (shortest_decimal(F.col("drift")) * F.lit(scale)).cast("decimal(38,0)")
-    rows = (drivers.where(F.col("drift").isNotNull())
+    rows = (drivers.where(F.col("drift").isNotNull()).repartition(tasks, "location_id")
             .select("location_id", "base_revenue", "base_attendance", drift_units.alias("_drift"),
                     F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("k")))
     den = F.lit(str(days * scale)).cast("decimal(38,0)")
