@@ -97,10 +97,16 @@ def run_days(spark: SparkSession, raw_root: str, store_root: str, days: list, dr
     return functools.reduce(DataFrame.unionByName, parts)
 
 
-def _stage(raw: Feeds, store: TableStore, days: list[date], base: DataFrame, locations: DataFrame, run_id: str,
+def _stage(raw: Feeds, store: TableStore, days: list[date], locations: DataFrame, run_id: str,
            drivers: DataFrame | None) -> None:
-    """Write the new rows of both fact tables, rolled projections included, to the folder of the run."""
+    """Write the new rows of both fact tables, rolled projections included, to the folder of the run.
+
+    Each club's newest earlier projection is written there first and the incoming rows before the rolled ones,
+    so that the stored history and the raw feeds are read only once.
+    """
     lo, hi = days[0], days[-1]
+    latest = f"runs/{run_id}/{LATEST_SNAPSHOT}"
+    store.create(latest_before(store, lo, locations, store.read("daily_flash")), latest)
     in_run = F.col("date").between(as_date(lo), as_date(hi))
     kept_ids = locations.select(F.col("id").alias("location_id")).distinct()
     for table in FACT_TABLES:
@@ -108,14 +114,17 @@ def _stage(raw: Feeds, store: TableStore, days: list[date], base: DataFrame, loc
         stored_run = store.read(table).where(in_run)
         incoming = first_valid_arrivals(raw.table(table).where(in_run), table, kept_ids)
         new = (incoming.join(stored_run.select(*FACT_KEY), list(FACT_KEY), "left_anti")
-               .withColumn("rolled", F.lit(False)))
+               .select(*FACT_KEY, rev, att, "loaded_at", F.lit(False).alias("rolled")))
+        staged = f"runs/{run_id}/{table}"
+        store.create(new, staged)
         if table == "daily_flash":
-            present = stored_run.select(*FACT_KEY, rev, att).unionByName(new.select(*FACT_KEY, rev, att))
-            rolled = (projection.roll_forward_chain(base, present, raw.plan_drivers if drivers is None else drivers, lo, hi)
+            present = stored_run.select(*FACT_KEY, rev, att).unionByName(
+                store.read(staged, schema=None).select(*FACT_KEY, rev, att))
+            rolled = (projection.roll_forward_chain(store.read(latest, schema=None), present,
+                                                    raw.plan_drivers if drivers is None else drivers, lo, hi)
                       .select(*FACT_KEY, rev, att, F.current_timestamp().alias("loaded_at"),
                               F.lit(True).alias("rolled")))
-            new = new.unionByName(rolled)
-        store.create(new, f"runs/{run_id}/{table}")
+            store.append(rolled, staged)
     runs.record(store, [d.isoformat() for d in days], run_id)
 
 
@@ -127,11 +136,10 @@ def _run_group(spark: SparkSession, raw_root: str, store: TableStore, days: list
     locations = store.read("locations")
     if locations.isEmpty():
         raise ValueError("no locations are stored: load locations before running a day")
-    base = latest_before(store, lo, locations, store.read("daily_flash"))
     resumed = run_id is not None
     if not resumed:
         run_id = new_run_id()
-        _stage(Feeds(spark, raw_root), store, days, base, locations, run_id, drivers)
+        _stage(Feeds(spark, raw_root), store, days, locations, run_id, drivers)
 
     per_day = {d: {"f": 0, "a": 0, "r": 0} for d in days}
     for table, key in (("daily_flash", "f"), ("daily_actuals", "a")):
@@ -145,10 +153,13 @@ def _run_group(spark: SparkSession, raw_root: str, store: TableStore, days: list
 
     flash_run = store.read("daily_flash").where(in_run)
     actuals_run = store.read("daily_actuals").where(in_run)
-    save_latest(store, hi, base, flash_run)
+    save_latest(store, hi, store.read(f"runs/{run_id}/{LATEST_SNAPSHOT}", schema=None), flash_run)
     statuses = {r["date"]: r["status"]
                 for r in validate_days(flash_run, actuals_run, locations, date_frame(spark, days)).collect()}
-    anomalies = flagged_anomalies(daily_variance(flash_run, actuals_run, locations), ordered=False)
+    # The digest and the counts take several passes over the anomalies, so they are written once.
+    flagged = f"runs/{run_id}/anomalies-{new_run_id()}"
+    store.create(flagged_anomalies(daily_variance(flash_run, actuals_run, locations), ordered=False), flagged)
+    anomalies = store.read(flagged, schema=None)
     reported = _done(store, DIGESTS, days)
     unreported = [d for d in days if (d, run_id) not in reported]
     if unreported:

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import quality
-from tallyspark.plans import jobs, loads, refresh
-from tallyspark.sources.feeds import Feeds
+from tallyspark.plans import daily, jobs, loads, refresh
+from tallyspark.sources import schemas
+from tallyspark.sources.feeds import Feeds, feed_path
+from tallyspark.sources.store import TableStore
 
 READ_ONLY = [
     "daily_variance", "flagged_anomalies", "summary_kpis", "kpis_per_location", "monthly_variance_by_location",
@@ -91,3 +95,32 @@ def test_fact_decisions_do_not_sort_to_find_first_deliveries(spark, data_dir):
     ids = spark.range(100).withColumnRenamed("id", "location_id")
     text = plan_text(quality.quarantine_reasons(Feeds(spark, f"{data_dir}/sf0.1").daily_flash, "daily_flash", ids))
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_daily_job_reads_each_raw_feed_once(spark, work_dir, monkeypatch):
+    day, sent = dt.date(2026, 6, 2), dt.datetime(2026, 6, 2, 5)
+    before = day - dt.timedelta(days=1)
+    raw = {"daily_flash": [(day, 1, D("100.00"), 10, sent)], "daily_actuals": [(day, 1, D("90.00"), 9, sent)],
+           "plan_drivers": [(2, D("200.00"), 20, 0.0, 1.5, 1.0)]}
+    stored = {"locations": [(1, "North", "Bonn"), (2, "South", "Bonn")], "daily_flash": [(before, 2, D("200.00"), 20, sent)],
+              "daily_actuals": [(before, 2, D("200.00"), 20, sent)]}
+    for name, rows in raw.items():
+        spark.createDataFrame(rows, schemas.FEEDS[name]).write.parquet(feed_path(f"{work_dir}/raw", name))
+    store = TableStore(spark, f"{work_dir}/store")
+    for name, rows in stored.items():
+        store.replace(spark.createDataFrame(rows, schemas.FEEDS[name]), name)
+
+    written = []
+    for method in ("create", "append"):
+        def write(self, df, name, *args, _write=getattr(TableStore, method), **kwargs):
+            written.append(plan_text(df))
+            _write(self, df, name, *args, **kwargs)
+        monkeypatch.setattr(TableStore, method, write)
+    daily.run_days(spark, f"{work_dir}/raw", store.root, [day])
+
+    def scans(path: str) -> int:
+        return sum(re.search(rf"^Location: .*{path}", line) is not None for text in written for line in text.splitlines())
+
+    assert scans("/raw/daily_flash.parquet") == scans("/raw/daily_actuals.parquet") == 1
+    new = store.read("daily_flash").where(F.col("date") == F.lit(day)).orderBy("location_id").collect()
+    assert [(r["location_id"], r["projected_revenue"]) for r in new] == [(1, D("100.00")), (2, D("300.00"))]
