@@ -60,6 +60,23 @@ def test_words_are_cut_only_where_the_tokenizers_library_cuts():
         assert found == [library.encode(text, add_special_tokens=False).ids for text in group]
 
 
+def test_pieces_are_encoded_once():
+    encoder, asked = token_store.LibraryEncoder(jobs.tokenizer_file()), []
+    library = encoder.tokenizer
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recorder()
+    texts = pa.array(["a few words, made up", "more  words\nand white space "])
+    first = [[*a, *b] for a, b in encoder.encode(texts)]
+    assert any(asked)
+    asked.clear()
+    assert [[*a, *b] for a, b in encoder.encode(texts)] == first and not any(asked)
+
+
 def test_grammar_reads_any_stretch():
     pick = np.random.default_rng(0)
     for ids in ([], [5], [5] * 999, pick.integers(0, 40, 5000), np.repeat(pick.integers(0, 9, 500), pick.integers(1, 9, 500))):
