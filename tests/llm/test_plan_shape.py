@@ -39,3 +39,9 @@ def test_mixing_moves_no_texts(spark):
     mixed = corpus_pipeline.mix_domains(spark, docs, folder)
     assert mixed.columns == corpus_pipeline.COLUMNS and mixed.join(docs, docs.columns, "left_anti").isEmpty()
     assert "Join" not in plan_text(mixed) and "Exchange" not in plan_text(mixed)
+
+
+def test_passages_are_cut_out_in_one_python_step(spark):
+    """A task with two such steps starts two Python processes, which stay and take memory from the steps after it."""
+    docs = stored(spark.range(4).selectExpr("id doc_id", "repeat('made up ', 100) text", "'en' lang", "'made up' source", "800L n_chars"), "documents")
+    assert plan_text(corpus_pipeline.drop_repeated_passages(spark, docs, "")).count("MapInArrow") == 1
